@@ -1,0 +1,459 @@
+"""Seasonal ARIMA per series as grouped Arrow jobs.
+
+Spark shuffles the panel once by series key; each Python worker receives one series as
+an Arrow batch, fits it, and returns one model row. Scale comes from the number of
+series: every series is fitted in parallel, and a failure stays in its own row
+(``status``, ``error``) instead of stopping the job.
+
+Numerics (NumPy only)
+---------------------
+* Model: (1-B)^d (1-B^m)^D y_t = w_t and phi(B) Phi(B^m) w_t = theta(B) Theta(B^m) e_t,
+  no constant (d + D = 2 here).
+* Fitting minimizes the conditional sum of squares, started from a Hannan-Rissanen
+  regression and refined by Levenberg-Marquardt. Every candidate of one series is
+  scored on the same observations, so AIC values compare.
+* Roots on or near the unit circle are rejected (non-stationary AR, non-invertible MA).
+* Order search is stepwise on AIC (Hyndman and Khandakar, 2008): start from
+  (0,0)(0,0), (1,0)(1,0), (0,1)(0,1) and the caller's start, then move to the best
+  neighbour (each order +/-1, and p,q or P,Q together) while AIC improves.
+* Intervals use psi-weights: the h-step variance is sigma2 * sum_{j<h} psi_j^2.
+"""
+
+from __future__ import annotations
+
+import time
+from statistics import NormalDist
+
+import numpy as np
+import pandas as pd
+
+# Model table columns after the series keys.
+MODEL_FIELDS = (
+    "p int, d int, q int, sp int, sd int, sq int, m int, ar array<double>, "
+    "ma array<double>, sar array<double>, sma array<double>, y_tail array<double>, "
+    "resid_tail array<double>, sigma2 double, aic double, n_obs bigint, "
+    "min_train_date date, max_train_date date, status string, error string, "
+    "fit_seconds double"
+)
+
+
+# Polynomials -----------------------------------------------------------------------
+
+def _poly_mul(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    return np.convolve(a, b)
+
+
+def _lag_poly(coefs, step: int, sign: float) -> np.ndarray:
+    """1 + sign * sum c_i B^(i*step) as a coefficient vector in powers of B."""
+    out = np.zeros(len(coefs) * step + 1)
+    out[0] = 1.0
+    for i, c in enumerate(coefs, start=1):
+        out[i * step] = sign * c
+    return out
+
+
+def ar_polynomial(ar, sar, m: int) -> np.ndarray:
+    """phi(B) Phi(B^m) = 1 - ... as coefficients."""
+    return _poly_mul(_lag_poly(ar, 1, -1.0), _lag_poly(sar, m, -1.0))
+
+
+def ma_polynomial(ma, sma, m: int) -> np.ndarray:
+    """theta(B) Theta(B^m) = 1 + ... as coefficients."""
+    return _poly_mul(_lag_poly(ma, 1, 1.0), _lag_poly(sma, m, 1.0))
+
+
+def difference(y: np.ndarray, d: int, sd: int, m: int) -> np.ndarray:
+    w = np.asarray(y, dtype=float)
+    for _ in range(d):
+        w = w[1:] - w[:-1]
+    for _ in range(sd):
+        w = w[m:] - w[:-m]
+    return w
+
+
+def _roots_ok(poly: np.ndarray, margin: float = 1.001) -> bool:
+    """All roots of the lag polynomial lie outside the circle of radius ``margin``."""
+    nz = np.nonzero(np.abs(poly) > 0)[0]
+    if len(nz) <= 1:
+        return True
+    coefs = poly[: nz[-1] + 1]
+    roots = np.roots(coefs[::-1])
+    return bool(np.all(np.abs(roots) > margin))
+
+
+# Conditional sum of squares ----------------------------------------------------------
+
+def residuals(w: np.ndarray, ar_poly: np.ndarray, ma_poly: np.ndarray, start: int) -> np.ndarray:
+    """Innovations e_t for t >= start; earlier innovations are taken as zero."""
+    n = len(w)
+    u = w.copy()
+    for lag in np.nonzero(ar_poly[1:])[0] + 1:
+        u[lag:] += ar_poly[lag] * w[:-lag]
+    e = np.zeros(n)
+    ma_lags = [int(lag) for lag in np.nonzero(ma_poly[1:])[0] + 1]
+    if not ma_lags:
+        e[start:] = u[start:]
+        return e
+    coefs = [float(ma_poly[lag]) for lag in ma_lags]
+    ev = [0.0] * n
+    uv = u.tolist()
+    pairs = list(zip(ma_lags, coefs))
+    for t in range(start, n):
+        s = uv[t]
+        for lag, c in pairs:
+            j = t - lag
+            if j >= start:
+                s -= c * ev[j]
+        ev[t] = s
+    e[:] = ev
+    return e
+
+
+class _Spec:
+    def __init__(self, p, q, sp, sq, m):
+        self.p, self.q, self.sp, self.sq, self.m = p, q, sp, sq, m
+
+    @property
+    def k(self):
+        return self.p + self.q + self.sp + self.sq
+
+    def split(self, beta):
+        i = 0
+        ar = beta[i:i + self.p]; i += self.p
+        ma = beta[i:i + self.q]; i += self.q
+        sar = beta[i:i + self.sp]; i += self.sp
+        sma = beta[i:i + self.sq]
+        return ar, ma, sar, sma
+
+    def polys(self, beta):
+        ar, ma, sar, sma = self.split(beta)
+        return ar_polynomial(ar, sar, self.m), ma_polynomial(ma, sma, self.m)
+
+
+def _lstsq(X, y):
+    coef, *_ = np.linalg.lstsq(X, y, rcond=None)
+    return coef
+
+
+def _initial(spec: _Spec, w: np.ndarray, start: int) -> np.ndarray:
+    """Hannan-Rissanen: a long autoregression estimates the innovations, then one
+    regression on lagged values and lagged innovations (seasonal cross terms left out)."""
+    if spec.k == 0:
+        return np.zeros(0)
+    n = len(w)
+    long_p = int(min(max(spec.p + spec.m * spec.sp, spec.q + spec.m * spec.sq) + spec.m, n // 3))
+    long_p = max(long_p, 1)
+    X = np.column_stack([w[long_p - i - 1: n - i - 1] for i in range(long_p)])
+    phi = _lstsq(X, w[long_p:])
+    ehat = np.zeros(n)
+    ehat[long_p:] = w[long_p:] - X @ phi
+    ar_lags = list(range(1, spec.p + 1)) + [spec.m * j for j in range(1, spec.sp + 1)]
+    ma_lags = list(range(1, spec.q + 1)) + [spec.m * j for j in range(1, spec.sq + 1)]
+    t0 = max([start, long_p + max(ma_lags, default=0), max(ar_lags, default=0)])
+    if n - t0 < spec.k + 2:
+        return np.zeros(spec.k)
+    cols = [w[t0 - lag: n - lag] for lag in ar_lags] + [ehat[t0 - lag: n - lag] for lag in ma_lags]
+    coef = _lstsq(np.column_stack(cols), w[t0:])
+    np_, nq = spec.p, spec.q
+    ar = coef[:np_]
+    sar = coef[np_: np_ + spec.sp]
+    ma = coef[np_ + spec.sp: np_ + spec.sp + nq]
+    sma = coef[np_ + spec.sp + nq:]
+    beta = np.concatenate([ar, ma, sar, sma])
+    return np.clip(beta, -0.9, 0.9)
+
+
+def _css(spec, beta, w, start):
+    ar_p, ma_p = spec.polys(beta)
+    e = residuals(w, ar_p, ma_p, start)[start:]
+    return e, float(e @ e)
+
+
+def fit_css(spec: _Spec, w: np.ndarray, start: int, max_iter: int = 25):
+    """Minimize the conditional sum of squares by Levenberg-Marquardt."""
+    beta = _initial(spec, w, start)
+    e, css = _css(spec, beta, w, start)
+    if spec.k == 0 or not np.isfinite(css):
+        return beta, e, css
+    lam = 1e-2
+    for _ in range(max_iter):
+        J = np.empty((len(e), spec.k))
+        for i in range(spec.k):
+            step = 1e-6 * max(1.0, abs(beta[i]))
+            b2 = beta.copy()
+            b2[i] += step
+            J[:, i] = (_css(spec, b2, w, start)[0] - e) / step
+        g = J.T @ e
+        A = J.T @ J
+        improved = False
+        for _ in range(8):
+            try:
+                delta = np.linalg.solve(A + lam * np.diag(np.diag(A) + 1e-12), -g)
+            except np.linalg.LinAlgError:
+                lam *= 10
+                continue
+            cand = beta + delta
+            e2, css2 = _css(spec, cand, w, start)
+            if np.isfinite(css2) and css2 < css:
+                rel = (css - css2) / max(css, 1e-300)
+                beta, e, css = cand, e2, css2
+                lam = max(lam / 10, 1e-9)
+                improved = True
+                break
+            lam *= 10
+        if not improved or rel < 1e-8:
+            break
+    return beta, e, css
+
+
+def _aic(css: float, n_eff: int, k: int) -> float:
+    sigma2 = max(css / n_eff, 1e-300)
+    return n_eff * np.log(sigma2) + 2.0 * (k + 1)
+
+
+def _evaluate(spec, w, start):
+    beta, e, css = fit_css(spec, w, start)
+    ar_p, ma_p = spec.polys(beta)
+    n_eff = len(w) - start
+    if not (_roots_ok(ar_p) and _roots_ok(ma_p)) or not np.isfinite(css):
+        return None
+    return {"spec": spec, "beta": beta, "css": css, "aic": _aic(css, n_eff, spec.k),
+            "sigma2": css / n_eff}
+
+
+def stepwise_search(w: np.ndarray, m: int = 12, max_p=5, max_q=5, max_sp=5, max_sq=5,
+                    max_order=5, start_order=(0, 0, 0, 0)):
+    """Stepwise AIC search over (p, q, P, Q); returns the best fit dict."""
+    n = len(w)
+    # Keep enough observations after conditioning: the longest AR lag of any candidate
+    # may take at most a third of the differenced series.
+    while max_sp > 0 and max_p + m * max_sp > n // 3:
+        max_sp -= 1
+    while max_p > 0 and max_p + m * max_sp > n // 3:
+        max_p -= 1
+    start = max_p + m * max_sp
+    tried: dict[tuple, dict | None] = {}
+
+    def ok(order):
+        p, q, sp, sq = order
+        return (0 <= p <= max_p and 0 <= q <= max_q and 0 <= sp <= max_sp and 0 <= sq <= max_sq
+                and p + q + sp + sq <= max_order)
+
+    def score(order):
+        if order not in tried:
+            tried[order] = _evaluate(_Spec(order[0], order[1], order[2], order[3], m), w, start)
+        return tried[order]
+
+    seeds = [tuple(start_order), (0, 0, 0, 0), (1, 0, 1, 0), (0, 1, 0, 1)]
+    best = None
+    for o in seeds:
+        if ok(o):
+            r = score(o)
+            if r is not None and (best is None or r["aic"] < best["aic"]):
+                best = r
+    if best is None:
+        raise ValueError("no candidate model could be fitted")
+    while True:
+        s = best["spec"]
+        cur = (s.p, s.q, s.sp, s.sq)
+        moves = []
+        for i in range(4):
+            for dlt in (-1, 1):
+                o = list(cur)
+                o[i] += dlt
+                moves.append(tuple(o))
+        for dlt in (-1, 1):
+            moves.append((cur[0] + dlt, cur[1] + dlt, cur[2], cur[3]))
+            moves.append((cur[0], cur[1], cur[2] + dlt, cur[3] + dlt))
+        improved = None
+        for o in moves:
+            if ok(o) and o not in tried:
+                r = score(o)
+                if r is not None and r["aic"] < best["aic"] - 1e-9:
+                    if improved is None or r["aic"] < improved["aic"]:
+                        improved = r
+        if improved is None:
+            return best
+        best = improved
+
+
+# Forecasting -------------------------------------------------------------------------
+
+def integrated_ar(ar, sar, d: int, sd: int, m: int) -> np.ndarray:
+    """phi(B) Phi(B^m) (1-B)^d (1-B^m)^D, the AR polynomial of the undifferenced series."""
+    poly = ar_polynomial(ar, sar, m)
+    for _ in range(d):
+        poly = _poly_mul(poly, np.array([1.0, -1.0]))
+    for _ in range(sd):
+        seas = np.zeros(m + 1)
+        seas[0], seas[m] = 1.0, -1.0
+        poly = _poly_mul(poly, seas)
+    return poly
+
+
+def psi_weights(ar_full: np.ndarray, ma_poly: np.ndarray, n: int) -> np.ndarray:
+    psi = np.zeros(n)
+    for j in range(n):
+        v = ma_poly[j] if j < len(ma_poly) else 0.0
+        for i in range(1, min(j, len(ar_full) - 1) + 1):
+            v -= ar_full[i] * psi[j - i]
+        psi[j] = v
+    return psi
+
+
+def forecast_model(row: dict, horizon: int, level: float = 0.95):
+    """Point forecasts and bounds for ``horizon`` steps from a stored model row."""
+    m, d, sd = int(row["m"]), int(row["d"]), int(row["sd"])
+    ar_full = integrated_ar(np.asarray(row["ar"]), np.asarray(row["sar"]), d, sd, m)
+    ma_poly = ma_polynomial(np.asarray(row["ma"]), np.asarray(row["sma"]), m)
+    y = list(np.asarray(row["y_tail"], dtype=float))
+    e = list(np.asarray(row["resid_tail"], dtype=float))
+    n_y, n_e = len(y), len(e)
+    preds = []
+    for h in range(1, horizon + 1):
+        v = 0.0
+        for i in range(1, len(ar_full)):
+            v -= ar_full[i] * y[n_y + h - 1 - i]
+        for j in range(1, len(ma_poly)):
+            idx = n_e + h - 1 - j
+            if 0 <= idx < n_e:
+                v += ma_poly[j] * e[idx]
+        y.append(v)
+        preds.append(v)
+    psi = psi_weights(ar_full, ma_poly, horizon)
+    var = float(row["sigma2"]) * np.cumsum(psi ** 2)
+    half = NormalDist().inv_cdf(0.5 + level / 2) * np.sqrt(var)
+    preds = np.asarray(preds)
+    return preds, preds - half, preds + half
+
+
+def in_sample(row: dict, y: np.ndarray) -> np.ndarray:
+    """One-step-ahead fitted values y_t - e_t (NaN where the model conditions)."""
+    m, d, sd = int(row["m"]), int(row["d"]), int(row["sd"])
+    ar_p = ar_polynomial(np.asarray(row["ar"]), np.asarray(row["sar"]), m)
+    ma_p = ma_polynomial(np.asarray(row["ma"]), np.asarray(row["sma"]), m)
+    w = difference(y, d, sd, m)
+    start = max(len(ar_p) - 1, 0)
+    e = residuals(w, ar_p, ma_p, start)
+    lead = d + m * sd
+    out = np.full(len(y), np.nan)
+    out[lead + start:] = y[lead + start:] - e[start:]
+    return out
+
+
+# The per-series function run by Spark ------------------------------------------------
+
+def fit_series(y: np.ndarray, *, m: int = 12, d: int = 1, sd: int = 1, order=None,
+               max_p=5, max_q=5, max_sp=5, max_sq=5, max_order=5) -> dict:
+    """Fit one series: a pinned ``order=(p, q, P, Q)`` or a stepwise search."""
+    w = difference(y, d, sd, m)
+    if len(w) < 1:
+        raise ValueError(f"series too short: {len(y)} observations, need more than {d + m * sd}")
+    if order is not None:
+        spec = _Spec(*order, m)
+        start = spec.p + m * spec.sp
+        if len(w) - start < max(spec.k + 1, 1):
+            raise ValueError("series too short for the requested order")
+        best = _evaluate(spec, w, start)
+        if best is None:
+            raise ValueError("fitted model is not stationary or not invertible")
+    else:
+        if np.allclose(w, 0):
+            spec = _Spec(0, 0, 0, 0, m)
+            best = {"spec": spec, "beta": np.zeros(0), "css": 0.0, "aic": float("-inf"),
+                    "sigma2": 0.0}
+        else:
+            best = stepwise_search(w, m, max_p, max_q, max_sp, max_sq, max_order)
+    spec = best["spec"]
+    ar, ma, sar, sma = spec.split(best["beta"])
+    ar_p, ma_p = spec.polys(best["beta"])
+    start = max(len(ar_p) - 1, 0)
+    e = residuals(w, ar_p, ma_p, start)
+    n_eff = len(w) - start
+    sigma2 = float(e[start:] @ e[start:]) / n_eff if n_eff > 0 else float("nan")
+    ar_full = integrated_ar(ar, sar, d, sd, m)
+    n_y = len(ar_full) - 1
+    n_e = len(ma_p) - 1
+    return {
+        "p": spec.p, "d": d, "q": spec.q, "sp": spec.sp, "sd": sd, "sq": spec.sq, "m": m,
+        "ar": [float(x) for x in ar], "ma": [float(x) for x in ma],
+        "sar": [float(x) for x in sar], "sma": [float(x) for x in sma],
+        "y_tail": [float(x) for x in y[len(y) - n_y:]] if n_y else [],
+        "resid_tail": [float(x) for x in e[len(e) - n_e:]] if n_e else [],
+        "sigma2": sigma2, "aic": float(_aic(sigma2 * n_eff, n_eff, spec.k)) if sigma2 > 0 else None,
+    }
+
+
+def fit_group(keys: list[str], value: str = "sum_sales", **options):
+    """Build the ``applyInPandas`` function: one model row per series group."""
+
+    def run(pdf: pd.DataFrame) -> pd.DataFrame:
+        pdf = pdf.sort_values("day")
+        y = pdf[value].astype(float).to_numpy()
+        out = {k: pdf[k].iloc[0] for k in keys}
+        out.update(n_obs=len(pdf), min_train_date=pdf["day"].iloc[0],
+                   max_train_date=pdf["day"].iloc[-1], error=None)
+        t0 = time.perf_counter()
+        try:
+            out.update(fit_series(y, **options))
+            out["status"] = "ok"
+        except Exception as exc:  # a failed series must not stop the others
+            m = options.get("m", 12)
+            out.update(p=None, d=options.get("d", 1), q=None, sp=None, sd=options.get("sd", 1),
+                       sq=None, m=m, ar=None, ma=None, sar=None, sma=None, y_tail=None,
+                       resid_tail=None, sigma2=None, aic=None, status="failed",
+                       error=f"{type(exc).__name__}: {exc}")
+        out["fit_seconds"] = time.perf_counter() - t0
+        return pd.DataFrame([out])
+
+    return run
+
+
+def predict_batches(keys: list[str], horizon: int, level: float, clip: bool):
+    """Build the ``mapInPandas`` function: forecasts for every model row of a batch."""
+    import datetime as dt
+
+    def run(batches):
+        for pdf in batches:
+            rows = []
+            for rec in pdf.to_dict("records"):
+                if rec.get("status") != "ok":
+                    continue
+                try:
+                    pred, lo, hi = forecast_model(rec, horizon, level)
+                except Exception:  # a failed forecast skips only its series
+                    continue
+                last = rec["max_train_date"]
+                if isinstance(last, pd.Timestamp):
+                    last = last.date()
+                for h in range(horizon):
+                    r = {k: rec[k] for k in keys}
+                    r.update(day=last + dt.timedelta(days=h + 1),
+                             forecast=max(pred[h], 0.0) if clip else pred[h],
+                             confint_lower=lo[h], confint_upper=hi[h])
+                    rows.append(r)
+            cols = [*keys, "day", "forecast", "confint_lower", "confint_upper"]
+            yield pd.DataFrame(rows, columns=cols)
+
+    return run
+
+
+def in_sample_groups(keys: list[str], value: str = "sum_sales"):
+    """Build the cogroup function: one-step-ahead fitted values per series."""
+
+    def run(panel: pd.DataFrame, model: pd.DataFrame) -> pd.DataFrame:
+        cols = [*keys, "day", "actual", "fitted"]
+        if panel.empty or model.empty:
+            return pd.DataFrame(columns=cols)
+        rec = model.iloc[0].to_dict()
+        if rec.get("status") != "ok":
+            return pd.DataFrame(columns=cols)
+        panel = panel.sort_values("day")
+        y = panel[value].astype(float).to_numpy()
+        fitted = in_sample(rec, y)
+        out = panel[[*keys, "day"]].copy()
+        out["actual"] = y
+        out["fitted"] = fitted
+        return out[~np.isnan(out["fitted"].to_numpy())][cols]
+
+    return run
