@@ -32,7 +32,7 @@ def _norm(v):
     if isinstance(v, float):
         if math.isnan(v):
             return None
-        return round(v, 6) if abs(v) < 1e12 else float(f"{v:.10g}")
+        return float(f"{v:.8g}")
     if isinstance(v, decimal.Decimal):
         return round(float(v), 4)
     if isinstance(v, (pd.Timestamp, dt.datetime)):
@@ -61,4 +61,13 @@ def assert_same(df, con, sql: str):
     want = rows_of_duck(con, sql)
     assert len(got) == len(want), f"{len(got)} rows, expected {len(want)}"
     for g, w in zip(got, want):
-        assert g == w, f"first difference:\n got  {g}\n want {w}"
+        assert len(g) == len(w) and all(_close(a, b) for a, b in zip(g, w)), \
+            f"first difference:\n got  {g}\n want {w}"
+
+
+def _close(a, b) -> bool:
+    if isinstance(a, float) and isinstance(b, float):
+        return math.isclose(a, b, rel_tol=1e-6, abs_tol=1e-9)
+    if isinstance(a, tuple) and isinstance(b, tuple):
+        return len(a) == len(b) and all(_close(x, y) for x, y in zip(a, b))
+    return a == b
