@@ -6,10 +6,6 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Feed timestamps are written like 2021-03-01T05:06:07, on the feed's own clock.
-FEED_TS_FORMAT = "yyyy-MM-dd'T'HH:mm:ss"
-
-
 def col(name: str) -> Column:
     """A column reference that survives dots, spaces and Cyrillic in the name."""
     return F.col(f"`{name}`")
@@ -45,14 +41,9 @@ def sale_type(sale_id: Column) -> Column:
     )
 
 
-def parse_feed_ts(c: Column) -> Column:
-    """Parse ``yyyy-mm-ddThh:mm:ss`` text as a zone-less timestamp; bad text gives NULL."""
-    return F.try_to_timestamp(c, F.lit(FEED_TS_FORMAT)).cast("timestamp_ntz")
-
-
 def text_day(c: Column) -> Column:
     """The date written in the first ten characters of a text value, or NULL."""
-    return F.try_to_date(F.substring(c, 1, 10), F.lit("yyyy-MM-dd"))
+    return F.try_to_date(F.substring(c, 1, 10), "yyyy-MM-dd")
 
 
 def to_bool(c: Column) -> Column:
