@@ -16,7 +16,6 @@ TS_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"
 _OPTIONS = {
     "header": "true",
     "nullValue": NULL_TOKEN,
-    "emptyValue": "",
     "quoteAll": "false",
     "escape": '"',
     "multiLine": "true",
