@@ -27,6 +27,7 @@ joins as one row per day.
 from __future__ import annotations
 
 import datetime as dt
+from decimal import Decimal
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -101,6 +102,22 @@ def _ratio(num: Column, den: Column) -> Column:
     return F.try_divide(num.cast("double"), den.cast("double"))
 
 
+def _exact_amount_sum(cond: Column, q: Column | None, money: Column) -> Column:
+    """Sum of ``q * money`` (or of ``money`` when ``q`` is None) over lines where
+    ``cond`` holds, with 0 for the other lines, as an exact decimal(38,4).
+
+    Money has four decimals, so money * 10^4 is an integer; summing integers as bigint
+    is exact and several times faster than wide-decimal arithmetic, and the decimal
+    rebuilt from it is the same value a decimal sum gives. Under ANSI mode an overflow
+    (beyond 9.2e14 per group) raises instead of wrapping. NULL terms are skipped and a
+    sum of only NULL terms is NULL, as with a decimal sum.
+    """
+    unscaled = (money * F.lit(10000)).cast("bigint")
+    term = unscaled if q is None else q * unscaled
+    total = F.sum(F.when(cond, term).otherwise(F.lit(0).cast("bigint")))
+    return (total.cast("decimal(38,0)") * F.lit(Decimal("0.0001"))).cast("decimal(38,4)")
+
+
 def daily_sales_returns(sales: DataFrame) -> DataFrame:
     """Sales and returns per SKU key and calendar day of ``date``.
 
@@ -113,13 +130,13 @@ def daily_sales_returns(sales: DataFrame) -> DataFrame:
     n_plus = F.sum(plus_only(plus, F.lit(1)))
     aggs = []
     for name, src in PRICE_MEASURES:
-        aggs.append(_ratio(F.sum(plus_only(plus, F.col(src))), n_plus).alias(f"avg_{name}"))
+        aggs.append(_ratio(_exact_amount_sum(plus, None, F.col(src)), n_plus).alias(f"avg_{name}"))
     aggs.append(F.sum(plus_only(plus, q)).alias("sum_sales"))
     aggs.append(F.abs(F.sum(plus_only(minus, q))).alias("sum_returned"))
     for name, src in PRICE_MEASURES:
-        aggs.append(F.sum(plus_only(plus, q * F.col(src))).alias(f"sum_q_{name}"))
+        aggs.append(_exact_amount_sum(plus, q, F.col(src)).alias(f"sum_q_{name}"))
     for name, src in PRICE_MEASURES:
-        aggs.append(F.abs(F.sum(plus_only(minus, q * F.col(src)))).alias(f"sum_q_{name}_returned"))
+        aggs.append(F.abs(_exact_amount_sum(minus, q, F.col(src))).alias(f"sum_q_{name}_returned"))
     return (
         sales.withColumn("day", day_of("date"))
         .groupBy(*SKU_KEY, "day")
@@ -136,7 +153,7 @@ def daily_orders(purchases: DataFrame) -> DataFrame:
         .groupBy(*SKU_KEY, "day")
         .agg(
             F.sum(plus_only(q > 0, q)).alias("sum_q_purchased"),
-            _ratio(F.sum(plus_only(price > 0, price)), F.sum(plus_only(price > 0, F.lit(1))))
+            _ratio(_exact_amount_sum(price > 0, None, price), F.sum(plus_only(price > 0, F.lit(1))))
             .alias("avg_totalPrice_purchased"),
         )
     )
@@ -154,7 +171,8 @@ def daily_stock(stock: DataFrame) -> DataFrame:
             c = c.cast("int")
         aggs.append(F.sum(c).cast("bigint").alias(f"sum_{m}_storage"))
     for m in ("Price", "Discount"):
-        aggs.append(_ratio(F.sum(F.col(m)), F.count(F.col(m))).alias(f"avg_{m}_storage"))
+        aggs.append(_ratio(_exact_amount_sum(F.lit(True), None, F.col(m)), F.count(F.col(m)))
+                    .alias(f"avg_{m}_storage"))
     aggs.append(F.sum("quantity").alias("sum_q_supplies"))
     return (
         stock.withColumn("day", day_of("lastChangeDate"))
@@ -176,10 +194,12 @@ def daily_deliveries(supplies: DataFrame) -> DataFrame:
 def sku_universe(sales: DataFrame, purchases: DataFrame, stock: DataFrame) -> DataFrame:
     """Distinct SKU keys over sales, orders and stock (not deliveries). NULL is a value;
     text compares exactly."""
+    # One distinct over the union: the partial (map-side) distinct folds each table's
+    # repeated keys before the single shuffle.
     return (
-        sales.select(*SKU_KEY).distinct()
-        .unionByName(purchases.select(*SKU_KEY).distinct())
-        .unionByName(stock.select(*SKU_KEY).distinct())
+        sales.select(*SKU_KEY)
+        .unionByName(purchases.select(*SKU_KEY))
+        .unionByName(stock.select(*SKU_KEY))
         .distinct()
     )
 
@@ -262,17 +282,20 @@ def daily_sales(
         active.append((a4, stock_keys))
     if keep_order_only_days:
         active.append((a2, sales_keys))
-    parts = []
-    for agg, keys in active:
-        days = agg.select(*keys, "day").distinct()
-        if sku:
-            days = days.select(*[F.col(k).alias(f"_a_{k}") for k in keys], "day")
+    if sku:
+        parts = []
+        for agg, keys in active:
+            days = agg.select(*[F.col(k).alias(f"_a_{k}") for k in keys], "day").distinct()
             cond = reduce(lambda a, b: a & b,
                           [F.col(k).eqNullSafe(F.col(f"_a_{k}")) for k in keys])
             parts.append(universe.join(days, cond, "inner").select(*SKU_KEY, "day"))
-        else:
-            parts.append(universe.join(days, keys, "inner").select(*SKU_KEY, "day"))
-    calendar = reduce(DataFrame.unionByName, parts).distinct()
+        calendar = reduce(DataFrame.unionByName, parts).distinct()
+    else:
+        # Distinct active (article, size, day) triples, joined once to the universe: the
+        # universe is distinct, so every (key, day) pair comes out exactly once.
+        days = reduce(DataFrame.unionByName,
+                      [agg.select(*ARTICLE_SIZE, "day") for agg, _ in active]).distinct()
+        calendar = universe.join(days, ARTICLE_SIZE, "inner").select(*SKU_KEY, "day")
 
     mart = _attach(calendar, a1, sales_keys, SALES_MEASURES, sku, "s")
     mart = _attach(mart, a2, sales_keys, ["sum_q_purchased"], sku, "o")

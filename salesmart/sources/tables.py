@@ -63,7 +63,8 @@ def work_root(spark: SparkSession) -> str:
         spark.conf.set("spark.checkpoint.dir", root)
     if root.startswith("file:"):
         root = root[len("file:"):]
-    spark.sparkContext.setCheckpointDir(root)
+    if spark.sparkContext.getCheckpointDir() is None:
+        spark.sparkContext.setCheckpointDir(root)
     return root
 
 
