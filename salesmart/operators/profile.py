@@ -33,14 +33,29 @@ def _num(name: str):
     return _q(name).cast("double")
 
 
-def column_profile(df: DataFrame) -> DataFrame:
-    """Per column: rows, NULLs, distinct non-NULL values, and for numeric columns min,
-    max, mean and sample standard deviation as double."""
-    numeric = set(numeric_columns(df))
+def _value_text(df: DataFrame, name: str):
+    """A column's value as text that is equal exactly when the values are equal
+    (floating -0.0 is folded into 0.0 first, as Spark's own distinct does)."""
+    dtype = df.schema[name].dataType
+    c = _q(name)
+    if isinstance(dtype, (T.DoubleType, T.FloatType)):
+        c = c + F.lit(0.0)
+    return c.cast("string")
+
+
+def unpivot_values(df: DataFrame, columns: list[str] | None = None) -> DataFrame:
+    """(column_name, value) rows for every non-NULL value, values as exact text."""
+    columns = columns if columns is not None else df.columns
+    entries = [F.struct(F.lit(c).alias("column_name"), _value_text(df, c).alias("value"))
+               for c in columns]
+    return df.select(F.inline(F.array(*entries))).where(F.col("value").isNotNull())
+
+
+def _numeric_summary(df: DataFrame, numeric: list[str]) -> DataFrame:
+    """One pass: rows, non-NULL counts, and min, max, mean, sample stddev of numerics."""
     aggs = [F.count(F.lit(1)).alias("_rows")]
     for i, c in enumerate(df.columns):
         aggs.append(F.count(_q(c)).alias(f"_nn{i}"))
-        aggs.append(F.count_distinct(_q(c)).alias(f"_nd{i}"))
         if c in numeric:
             aggs += [F.min(_num(c)).alias(f"_min{i}"), F.max(_num(c)).alias(f"_max{i}"),
                      F.avg(_num(c)).alias(f"_avg{i}"), F.stddev_samp(_num(c)).alias(f"_sd{i}")]
@@ -53,7 +68,6 @@ def column_profile(df: DataFrame) -> DataFrame:
             F.lit(c).alias("column_name"),
             F.col("_rows").alias("n_rows"),
             (F.col("_rows") - F.col(f"_nn{i}")).alias("n_missing"),
-            F.col(f"_nd{i}").alias("n_distinct"),
             (F.col(f"_min{i}") if isnum else null).alias("min_value"),
             (F.col(f"_max{i}") if isnum else null).alias("max_value"),
             (F.col(f"_avg{i}") if isnum else null).alias("mean"),
@@ -62,24 +76,53 @@ def column_profile(df: DataFrame) -> DataFrame:
     return wide.select(F.inline(F.array(*entries)))
 
 
-def approx_column_profile(df: DataFrame, rsd: float = 0.01, accuracy: int = 10000) -> DataFrame:
-    """Per column: HyperLogLog++ distinct estimate, and for numeric columns approximate
-    quartiles (rank error at most 1/accuracy of the count)."""
+def column_profile(df: DataFrame) -> DataFrame:
+    """Per column: rows, NULLs, distinct non-NULL values, and for numeric columns min,
+    max, mean and sample standard deviation as double.
+
+    The summary is one aggregation pass. Distinct counts come from one distinct over
+    (column, value) pairs, so the plan has a single shuffle of distinct values instead
+    of one expanded copy of the table per column.
+    """
     numeric = set(numeric_columns(df))
-    aggs = []
-    for i, c in enumerate(df.columns):
-        aggs.append(F.approx_count_distinct(_q(c), rsd).alias(f"_d{i}"))
-        if c in numeric:
-            aggs.append(F.percentile_approx(_num(c), [0.25, 0.5, 0.75], accuracy).alias(f"_p{i}"))
-    wide = df.agg(*aggs)
+    summary = _numeric_summary(df, numeric)
+    distinct = (unpivot_values(df).distinct().groupBy("column_name")
+                .agg(F.count(F.lit(1)).alias("n_distinct")))
+    return summary.join(distinct, "column_name", "left").select(
+        "column_name", "n_rows", "n_missing",
+        F.coalesce("n_distinct", F.lit(0)).cast("bigint").alias("n_distinct"),
+        "min_value", "max_value", "mean", "stddev")
+
+
+def approx_column_profile(df: DataFrame, rsd: float = 0.01, accuracy: int = 10000) -> DataFrame:
+    """Per column: HyperLogLog++ distinct estimate (relative standard deviation ``rsd``),
+    and for numeric columns approximate quartiles (rank error at most 1/accuracy of the
+    count).
+
+    Sketches are grouped by column over (column, value) rows, so the plan carries one
+    sketch buffer, not one per column; partial aggregation folds each partition into
+    one sketch per column before anything shuffles.
+    """
+    numeric = numeric_columns(df)
+    distinct = unpivot_values(df).groupBy("column_name").agg(
+        F.approx_count_distinct("value", rsd).alias("approx_distinct"))
     null = F.lit(None).cast("double")
-    entries = []
-    for i, c in enumerate(df.columns):
-        q = (lambda k, i=i: F.col(f"_p{i}")[k]) if c in numeric else (lambda k: null)
-        entries.append(F.struct(
-            F.lit(c).alias("column_name"), F.col(f"_d{i}").alias("approx_distinct"),
-            q(0).alias("approx_p25"), q(1).alias("approx_median"), q(2).alias("approx_p75")))
-    return wide.select(F.inline(F.array(*entries)))
+    if numeric:
+        wide = df.agg(*[F.percentile_approx(_num(c), [0.25, 0.5, 0.75], accuracy).alias(f"_p{i}")
+                        for i, c in enumerate(numeric)])
+        quart = wide.select(F.inline(F.array(*[
+            F.struct(F.lit(c).alias("column_name"), F.col(f"_p{i}")[0].alias("approx_p25"),
+                     F.col(f"_p{i}")[1].alias("approx_median"), F.col(f"_p{i}")[2].alias("approx_p75"))
+            for i, c in enumerate(numeric)])))
+    else:
+        quart = df.sparkSession.createDataFrame(
+            [], "column_name string, approx_p25 double, approx_median double, approx_p75 double")
+    names = df.sparkSession.createDataFrame([(c,) for c in df.columns], "column_name string")
+    return names.join(distinct, "column_name", "left").join(quart, "column_name", "left").select(
+        "column_name", F.coalesce("approx_distinct", F.lit(0)).cast("bigint").alias("approx_distinct"),
+        F.coalesce("approx_p25", null).alias("approx_p25"),
+        F.coalesce("approx_median", null).alias("approx_median"),
+        F.coalesce("approx_p75", null).alias("approx_p75"))
 
 
 def unpivot_text(df: DataFrame, columns: list[str]) -> DataFrame:
