@@ -113,3 +113,29 @@ where s.lo is not null and (s.w > 0 or b.i = 0)"""
 
 
 COLUMN_HISTOGRAMS_SQL = " union all ".join(_hist(c) for c in _NUMERIC)
+
+# Weekly settlement report totals, copies of a line counted once.
+SETTLEMENT_BY_REPORT_SQL = """
+select realizationreport_id, count(*) as n_lines,
+  min(try_strptime(substr(rr_dt, 1, 10), '%Y-%m-%d')::date) as first_day,
+  max(try_strptime(substr(rr_dt, 1, 10), '%Y-%m-%d')::date) as last_day,
+  cast(coalesce(sum(delivery_amount), 0) as bigint) as deliveries,
+  cast(coalesce(sum(return_amount), 0) as bigint) as returns,
+  sum(retail_amount) as retail_amount, sum(ppvz_for_pay) as for_pay,
+  sum(delivery_rub) as delivery_rub, sum(ppvz_vw) as commission
+from (select distinct * from settlement) group by realizationreport_id
+"""
+
+# Daily ordered and cancelled units per subject from the latest version of each order
+# line in order history.
+ORDER_CANCELLATIONS_SQL = """
+with d as (select distinct * from purchases where odid is not null),
+r as (select *, rank() over (partition by odid order by lastChangeDate desc nulls last) as rk from d)
+select subject, cast(date as date) as day,
+  cast(sum(case when quantity > 0 then quantity else 0 end) as bigint) as ordered_units,
+  cast(sum(case when quantity > 0 and coalesce(isCancel, false) then quantity else 0 end) as bigint)
+    as cancelled_units,
+  cast(sum(case when quantity > 0 and coalesce(isCancel, false) then quantity else 0 end) as double)
+    / nullif(sum(case when quantity > 0 then quantity else 0 end), 0) as cancelled_share
+from r where rk = 1 and subject is not null group by subject, cast(date as date)
+"""

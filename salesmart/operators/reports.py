@@ -64,3 +64,41 @@ def history_forecast(mart: DataFrame, forecast: DataFrame,
     ahead = forecast.where(F.col("subject") == subject).drop("subject")
     return hist.join(ahead, "day", "full").select(
         "day", "sum_sales", "avg_forPay", "forecast", "confint_lower", "confint_upper")
+
+
+def settlement_by_report(settlement: DataFrame) -> DataFrame:
+    """Totals of each weekly settlement report: lines, sold and returned units, retail
+    amount, payout for goods, delivery cost and the marketplace's commission, and the
+    report's first and last operation day. Exact copies of a line count once, since a
+    report line (rrd_id) is delivered again on every refetch."""
+    lines = settlement.distinct()
+    day = F.try_to_date(F.substring("rr_dt", 1, 10), "yyyy-MM-dd")
+    return lines.groupBy("realizationreport_id").agg(
+        F.count(F.lit(1)).alias("n_lines"),
+        F.min(day).alias("first_day"),
+        F.max(day).alias("last_day"),
+        F.coalesce(F.sum("delivery_amount"), F.lit(0)).cast("bigint").alias("deliveries"),
+        F.coalesce(F.sum("return_amount"), F.lit(0)).cast("bigint").alias("returns"),
+        F.sum("retail_amount").alias("retail_amount"),
+        F.sum("ppvz_for_pay").alias("for_pay"),
+        F.sum("delivery_rub").alias("delivery_rub"),
+        F.sum("ppvz_vw").alias("commission"),
+    )
+
+
+def order_cancellations(latest_orders: DataFrame) -> DataFrame:
+    """Daily ordered and cancelled units per subject from the latest version of each
+    order line, and the cancelled share. The mart counts cancelled orders as ordered;
+    this view shows how much of that demand was cancelled."""
+    q = F.col("quantity")
+    ordered = F.sum(F.when(q > 0, q).otherwise(0))
+    cancelled = F.sum(F.when((q > 0) & F.coalesce(F.col("isCancel"), F.lit(False)), q).otherwise(0))
+    return (
+        latest_orders.where(F.col("subject").isNotNull())
+        .groupBy("subject", F.to_date("date").alias("day"))
+        .agg(ordered.cast("bigint").alias("ordered_units"),
+             cancelled.cast("bigint").alias("cancelled_units"))
+        .select("subject", "day", "ordered_units", "cancelled_units",
+                F.try_divide(F.col("cancelled_units").cast("double"),
+                             F.col("ordered_units").cast("double")).alias("cancelled_share"))
+    )

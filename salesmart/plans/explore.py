@@ -4,7 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from salesmart.operators import explore, profile
+from salesmart import schemas
+from salesmart.operators import explore, history, profile, reports
 from salesmart.plans.common import tables
 
 RAW_TABLES = ["sales_feed", "purchases", "stock", "supplies", "settlement"]
@@ -92,3 +93,15 @@ def column_histograms(spark: SparkSession, folder: str) -> DataFrame:
 
 def column_associations(spark: SparkSession, folder: str) -> DataFrame:
     return profile.associations(_sales(spark, folder), ASSOC_NUMERIC, ASSOC_CATEGORICAL)
+
+
+def settlement_by_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Totals per weekly settlement report."""
+    return reports.settlement_by_report(tables(spark, folder, "settlement")[0])
+
+
+def order_cancellations(spark: SparkSession, folder: str) -> DataFrame:
+    """Daily ordered and cancelled units per subject, latest version of each line."""
+    orders = tables(spark, folder, "purchases")[0]
+    latest = history.latest_versions(orders, "odid", schemas.PURCHASES, drop_null_key=True)
+    return reports.order_cancellations(latest)

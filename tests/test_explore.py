@@ -20,6 +20,8 @@ CASES = [
     ("column_profile", "COLUMN_PROFILE_SQL"),
     ("column_top_values", "COLUMN_TOP_VALUES_SQL"),
     ("column_histograms", "COLUMN_HISTOGRAMS_SQL"),
+    ("settlement_by_report", "SETTLEMENT_BY_REPORT_SQL"),
+    ("order_cancellations", "ORDER_CANCELLATIONS_SQL"),
 ]
 
 
