@@ -14,6 +14,8 @@ import datetime as dt
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from salesmart.sources.tables import cut_lineage
+
 
 def subject_units(mart: DataFrame, keys=("subject",)) -> DataFrame:
     """Daily units sold per series key (returns not netted). NULL keys form a group."""
@@ -59,6 +61,9 @@ def training_panel(mart: DataFrame, subjects=None, keys=("subject",)) -> DataFra
         rows = rows.where(F.col(k).isNotNull())
     rows = keep_subjects(rows, subjects)
     units = rows.groupBy(*keys, "day").agg(F.sum("sum_sales").cast("double").alias("sum_sales"))
+    # The range bounds are two scalars; materialize the (small) units table first so
+    # the mart behind it runs once, not once for the bounds and again for the panel.
+    units = cut_lineage(units)
     lo, hi = date_bounds(units)
     spark = mart.sparkSession
     schema = ", ".join(f"{k} string" for k in keys) + ", day date, sum_sales double"

@@ -110,8 +110,10 @@ def dashboard_subject_matrix(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def dashboard_history_forecast(spark: SparkSession, folder: str) -> DataFrame:
-    mart = build_daily_sales(spark, folder)
-    models = fc.fixed_order_models(_panel(spark, folder), DEFAULT_CALCDATE)
+    """The forecast subject's history beside its forecast; the mart is computed once and
+    feeds both sides."""
+    mart = cut_lineage(build_daily_sales(spark, folder))
+    models = fc.fixed_order_models(series.training_panel(mart), DEFAULT_CALCDATE)
     return reports.history_forecast(mart, fc.fixed_order_forecast(models))
 
 

@@ -153,7 +153,7 @@ def refresh_history(spark: SparkSession, landed: DataFrame, store: SnapshotStore
             after, n_records = before, 0
         else:
             batch = payloads.type_records(
-                payloads.records(landed, feed), schema).drop("payload_id")
+                payloads.records(classified, feed), schema).drop("payload_id")
             batch = batch.cache()
             n_records = batch.count()
             if table == "settlement":

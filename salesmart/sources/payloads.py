@@ -46,24 +46,31 @@ def typed_value(raw: Column, name: str, dtype: T.DataType) -> Column:
     return F.trim(raw).try_cast(dtype)
 
 
-def reason(payloads: DataFrame) -> Column:
-    """Why a response is not usable, or NULL when it is. Tested in order: status,
-    empty body, invalid JSON, JSON that is not an array of records."""
+def reason(parsed: Column) -> Column:
+    """Why a response is not usable, or NULL when it is, given its body parsed as an
+    array of records. Tested in order: status, empty body, invalid JSON, JSON that is
+    not an array of records. A body that parses as records is valid JSON, so it is
+    recognised before the (more expensive) general validity test runs."""
     body = F.col("body")
     trimmed = F.trim(F.coalesce(body, F.lit("")))
     valid_json = F.from_json(F.concat(F.lit("["), body, F.lit("]")), "array<string>").isNotNull()
-    records = F.from_json(body, RECORDS)
     return (
         F.when(F.coalesce(F.col("http_status"), F.lit(-1)) != 200, F.lit("http_status"))
         .when(trimmed == "", F.lit("empty"))
+        .when(parsed.isNotNull(), F.lit(None).cast("string"))
         .when(~F.coalesce(valid_json, F.lit(False)), F.lit("malformed"))
-        .when(records.isNull(), F.lit("not_array"))
+        .otherwise(F.lit("not_array"))
     )
 
 
 def classify(payloads: DataFrame) -> DataFrame:
-    """Payload rows with ``reason`` (NULL for usable ones)."""
-    return payloads.withColumn("reason", reason(payloads))
+    """Payload rows with ``reason`` (NULL for usable ones) and ``records``, the body
+    parsed once as an array of records (NULL for unusable ones)."""
+    parsed = payloads.withColumn("_parsed", F.from_json("body", RECORDS))
+    why = reason(F.col("_parsed"))
+    return parsed.select(
+        *payloads.columns, why.alias("reason"),
+        F.when(why.isNull(), F.col("_parsed")).alias("records"))
 
 
 def quarantine(payloads: DataFrame) -> DataFrame:
@@ -73,16 +80,20 @@ def quarantine(payloads: DataFrame) -> DataFrame:
 
 
 def usable(payloads: DataFrame) -> DataFrame:
+    """Usable responses, each with its parsed ``records``."""
     return classify(payloads).where(F.col("reason").isNull()).drop("reason")
 
 
 def records(payloads: DataFrame, feed: str | None = None) -> DataFrame:
-    """One row per record of the usable responses: payload columns plus ``rec``."""
-    use = usable(payloads)
+    """One row per record of the usable responses: payload columns plus ``rec``.
+    ``payloads`` may be raw or already classified (then it is not parsed again)."""
+    use = payloads if "records" in payloads.columns else usable(payloads)
+    if "reason" in use.columns:
+        use = use.where(F.col("reason").isNull())
     if feed is not None:
         use = use.where(F.col("feed") == feed)
     return use.select("payload_id", "feed", "fetched_at", "date_from", "flag",
-                      F.explode(F.from_json("body", RECORDS)).alias("rec"))
+                      F.explode("records").alias("rec"))
 
 
 def type_records(recs: DataFrame, schema: T.StructType, keep_extra: bool = False) -> DataFrame:

@@ -47,7 +47,7 @@ def _ingest_batch(root: str):
         batch.where(F.col("reason").isNotNull()).select(
             "payload_id", "feed", "http_status", "reason"
         ).write.mode("overwrite").parquet(_batch_dir(root, "payload_quarantine", batch_id))
-        used = batch.where(F.col("reason").isNull()).drop("reason")
+        used = batch.where(F.col("reason").isNull())
         logs = []
         for feed, table in schemas.FEED_TABLES.items():
             schema = schemas.FEED_SCHEMAS[feed]
