@@ -20,7 +20,7 @@ from salesmart.functions.columns import day_of, text_day
 from salesmart.operators import history
 from salesmart.plans.common import HISTORY_END, HISTORY_START, tables
 from salesmart.sources import csv_io, payloads
-from salesmart.sources.tables import SnapshotStore, new_run_dir, read_table
+from salesmart.sources.tables import SnapshotStore, cut_lineage, new_run_dir, read_table
 
 HISTORY_TABLES = ["sales_feed", "purchases", "stock", "supplies"]
 
@@ -132,7 +132,9 @@ def refresh_history(spark: SparkSession, landed: DataFrame, store: SnapshotStore
     Returns one status row per feed.
     """
     initial = initial or {}
-    classified = payloads.classify(landed).cache()
+    # Parse every body once into a reliable checkpoint (parsed records, no raw bodies);
+    # the quarantine, the counts and each feed's batch all read it.
+    classified = cut_lineage(payloads.classify(landed).drop("body"))
     per_feed = {r["feed"]: r for r in classified.groupBy("feed").agg(
         F.count_if(F.col("reason").isNull()).alias("used"),
         F.count_if(F.col("reason").isNotNull()).alias("rejected")).collect()}
@@ -154,7 +156,6 @@ def refresh_history(spark: SparkSession, landed: DataFrame, store: SnapshotStore
         else:
             batch = payloads.type_records(
                 payloads.records(classified, feed), schema).drop("payload_id")
-            batch = batch.cache()
             n_records = batch.count()
             if table == "settlement":
                 if n_records > 0:
@@ -165,9 +166,7 @@ def refresh_history(spark: SparkSession, landed: DataFrame, store: SnapshotStore
             else:
                 path = store.publish(table, history.merge_history(current, batch, schema))
                 after = spark.read.parquet(path).count()
-            batch.unpersist()
         status.append((feed, used, rejected_n, n_records, before, after))
-    classified.unpersist()
     return spark.createDataFrame(
         status, "feed string, payloads_used bigint, payloads_rejected bigint, "
                 "records_read bigint, rows_before bigint, rows_after bigint")
@@ -202,7 +201,8 @@ def incremental_load(spark: SparkSession, landed: DataFrame, store: SnapshotStor
     Returns the rows appended per feed and window day by this and earlier runs.
     """
     initial = initial or {}
-    daily = payloads.usable(landed).where(F.col("flag") == 1)
+    # Bodies are parsed once; every feed reads the parsed records from the checkpoint.
+    daily = cut_lineage(payloads.usable(landed).drop("body").where(F.col("flag") == 1))
     ledger = store.read("load_ledger")
     if ledger is not None:
         daily = daily.join(ledger.select("payload_id"), "payload_id", "left_anti")
@@ -215,7 +215,7 @@ def incremental_load(spark: SparkSession, landed: DataFrame, store: SnapshotStor
             *[payloads.typed_value(F.col("rec")[f.name], f.name, f.dataType)
               .cast(f.dataType).alias(f.name) for f in schema.fields],
             "payload_id")
-        kept = typed.where(F.coalesce(_window_filter(feed), F.lit(False))).cache()
+        kept = cut_lineage(typed.where(F.coalesce(_window_filter(feed), F.lit(False))))
         done = (daily.where(F.col("feed") == feed)
                 .select("payload_id", F.lit(feed).alias("feed"),
                         F.to_date("date_from").alias("window_day")))
@@ -223,10 +223,8 @@ def incremental_load(spark: SparkSession, landed: DataFrame, store: SnapshotStor
         entries = done.join(counts, "payload_id", "left").select(
             "payload_id", "feed", "window_day",
             F.coalesce("rows", F.lit(0)).cast("bigint").alias("rows_appended"))
-        entries = entries.cache()
+        entries = cut_lineage(entries)
         if entries.isEmpty():
-            kept.unpersist()
-            entries.unpersist()
             continue
         current = store.read(table, schema)
         if current is None:
@@ -236,8 +234,6 @@ def incremental_load(spark: SparkSession, landed: DataFrame, store: SnapshotStor
         store.publish(table, new_table)
         old = store.read("load_ledger")
         store.publish("load_ledger", entries if old is None else old.unionByName(entries))
-        kept.unpersist()
-        entries.unpersist()
     ledger = store.read("load_ledger")
     if ledger is None:
         return spark.createDataFrame([], "feed string, window_day date, rows_appended bigint")
