@@ -139,3 +139,45 @@ select subject, cast(date as date) as day,
     / nullif(sum(case when quantity > 0 then quantity else 0 end), 0) as cancelled_share
 from r where rk = 1 and subject is not null group by subject, cast(date as date)
 """
+
+_ASSOC_N = ["quantity", "totalPrice", "discountPercent", "promoCodeDiscount", "spp",
+            "forPay", "finishedPrice", "priceWithDisc"]
+_ASSOC_C = ["subject", "category", "brand", "techSize", "warehouseName", "countryName",
+            "regionName"]
+
+
+def _pearson(a: str, b: str) -> str:
+    x, y = f"cast({a} as double)", f"cast({b} as double)"
+    return (f"select '{a}' as col_a, '{b}' as col_b, 'pearson' as kind, "
+            f"case when var_pop({x}) = 0 or var_pop({y}) = 0 then null else corr({x}, {y}) end as value "
+            f"from sales_feed where {a} is not null and {b} is not null")
+
+
+def _entropy(counts: str) -> str:
+    return f"(select ln(sum(n)) - sum(n * ln(n)) / sum(n) from {counts})"
+
+
+def _uncertainty(a: str, b: str) -> str:
+    j = f"(select {a}, {b}, count(*)::double as n from sales_feed where {a} is not null and {b} is not null group by {a}, {b})"
+    ha = _entropy(f"(select sum(n) as n from {j} group by {a})")
+    hb = _entropy(f"(select sum(n) as n from {j} group by {b})")
+    hab = _entropy(j)
+    return (f"select '{a}' as col_a, '{b}' as col_b, 'uncertainty' as kind, "
+            f"case when {ha} > 1e-12 then greatest(0.0, {ha} + {hb} - {hab}) / {ha} end as value")
+
+
+def _ratio(a: str, b: str) -> str:
+    x = f"cast({a} as double)"
+    rows = f"(select {b} as g, {x} as x from sales_feed where {a} is not null and {b} is not null)"
+    return (f"select '{a}' as col_a, '{b}' as col_b, 'correlation_ratio' as kind, "
+            f"case when t.ss > 0 then sqrt(greatest(0.0, 1 - w.ss / t.ss)) end as value "
+            f"from (select count(*) * var_pop(x) as ss from {rows}) t, "
+            f"(select sum(c * v) as ss from (select count(*) as c, var_pop(x) as v from {rows} group by g)) w")
+
+
+# Pairwise associations between sales columns over rows where both are non-NULL.
+COLUMN_ASSOCIATIONS_SQL = " union all ".join(
+    [_pearson(a, b) for i, a in enumerate(_ASSOC_N) for b in _ASSOC_N[i + 1:]]
+    + [_uncertainty(a, b) for a in _ASSOC_C for b in _ASSOC_C if a != b]
+    + [_ratio(a, b) for a in _ASSOC_N for b in _ASSOC_C]
+)

@@ -133,3 +133,80 @@ with c as (
 bad as (select table_name from c group by table_name, label having count(*) > 1)
 select * from c where table_name not in (select table_name from bad)
 """
+
+_USABLE = f"select *, {_REASON} as reason from feed_payloads"
+
+# Per feed: usable responses and their records, as the ingest stream appends them.
+STREAMING_FEED_INGEST_SQL = f"""
+select feed, count(*) as payloads_used, cast(sum(json_array_length(body)) as bigint) as records_appended
+from ({_USABLE}) where reason is null group by feed
+"""
+
+_FEEDS = " union all ".join(
+    f"select '{feed}' as feed, '{table}' as table_name, (select count(*) from {table}) as rows_before"
+    for feed, table in schemas.FEED_TABLES.items())
+
+
+def _after(feed: str) -> str:
+    table = schemas.FEED_TABLES[feed]
+    if feed == "report":
+        return "case when s.records_read > 0 then s.records_read else f.rows_before end"
+    return (f"case when s.payloads_used > 0 then (select count(*) from ({merge_sql(feed)})) "
+            f"else f.rows_before end")
+
+
+# Status of a full refresh over every landed response, starting from the tables.
+FULL_HISTORY_REFRESH_SQL = f"""
+with f as ({_FEEDS}),
+s as (select feed, count(*) filter (where reason is null) as payloads_used,
+        count(*) filter (where reason is not null) as payloads_rejected,
+        coalesce(sum(case when reason is null then json_array_length(body) end), 0) as records_read
+      from ({_USABLE}) group by feed)
+select f.feed, coalesce(s.payloads_used, 0) as payloads_used,
+  coalesce(s.payloads_rejected, 0) as payloads_rejected,
+  cast(coalesce(s.records_read, 0) as bigint) as records_read, f.rows_before,
+  case f.feed {" ".join(f"when '{feed}' then {_after(feed)}" for feed in schemas.FEED_TABLES)} end
+    as rows_after
+from f left join s on f.feed = s.feed
+"""
+
+
+def _window_rows(feed: str) -> str:
+    schema = schemas.FEED_SCHEMAS[feed]
+    typed = {f.name: _typed(f.name, f.dataType) for f in schema.fields}
+    if feed in ("sales", "orders"):
+        keep = f"cast({typed['date']} as date) = d"
+    elif feed in ("stocks", "incomes"):
+        keep = f"cast({typed['lastChangeDate']} as date) >= d"
+    else:
+        keep = "try_strptime(substr(json_extract_string(rec, '$.rr_dt'), 1, 10), '%Y-%m-%d')::date >= d"
+    return f"""
+select '{feed}' as feed, d as window_day, count(*) filter (where {keep}) as rows_appended
+from (select cast(date_from as date) as d, unnest(from_json(body, '["JSON"]')) as rec
+      from ({_USABLE}) where reason is null and flag = 1 and feed = '{feed}')
+group by d"""
+
+
+# Rows the daily load appends per feed and window day (days with a used response whose
+# body is empty report 0).
+DAILY_INCREMENTAL_LOAD_SQL = f"""
+with r as ({" union all ".join(_window_rows(f) for f in schemas.FEED_TABLES)}),
+w as (select distinct feed, cast(date_from as date) as window_day from ({_USABLE})
+      where reason is null and flag = 1)
+select w.feed, w.window_day, cast(coalesce(r.rows_appended, 0) as bigint) as rows_appended
+from w left join r on r.feed = w.feed and r.window_day = w.window_day
+"""
+
+RAW_BACKUP_EXPORT_SQL = " union all ".join(
+    f"select '{t}' as table_name, count(*) as rows_written, true as ok from {t}"
+    for t in ("sales_feed", "purchases", "stock", "supplies"))
+
+# Each distinct sales row once.
+STREAMING_HISTORY_DEDUP_SQL = "select distinct * from sales_feed"
+
+STREAMING_SUBJECT_DAILY_UNITS_SQL = """
+select subject, cast(date as date) as day,
+  cast(sum(case when quantity > 0 then quantity else 0 end) as bigint) as units,
+  cast(abs(sum(case when quantity < 0 then quantity else 0 end)) as bigint) as returned
+from sales_feed where subject is not null group by subject, cast(date as date)
+"""

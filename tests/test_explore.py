@@ -22,6 +22,7 @@ CASES = [
     ("column_histograms", "COLUMN_HISTOGRAMS_SQL"),
     ("settlement_by_report", "SETTLEMENT_BY_REPORT_SQL"),
     ("order_cancellations", "ORDER_CANCELLATIONS_SQL"),
+    ("column_associations", "COLUMN_ASSOCIATIONS_SQL"),
 ]
 
 

@@ -20,9 +20,23 @@ CASES = [
     ("order_latest_version_upsert", "ORDER_LATEST_VERSION_UPSERT_SQL"),
     ("settlement_capped_extract", "SETTLEMENT_CAPPED_EXTRACT_SQL"),
     ("relabel_columns", "RELABEL_COLUMNS_SQL"),
+    ("full_history_refresh", "FULL_HISTORY_REFRESH_SQL"),
+    ("daily_incremental_load", "DAILY_INCREMENTAL_LOAD_SQL"),
+    ("raw_backup_export", "RAW_BACKUP_EXPORT_SQL"),
 ]
 
 
 @pytest.mark.parametrize("job, sql", CASES)
 def test_ingest_jobs_match_sql(spark, sf001, job, sql):
     assert_same(getattr(ingest, job)(spark, sf001), duck(sf001), getattr(payloads_sql, sql))
+
+
+@pytest.mark.parametrize("job, sql", [
+    ("streaming_feed_ingest", "STREAMING_FEED_INGEST_SQL"),
+    ("streaming_history_dedup", "STREAMING_HISTORY_DEDUP_SQL"),
+    ("streaming_subject_daily_units", "STREAMING_SUBJECT_DAILY_UNITS_SQL"),
+])
+def test_stream_jobs_match_sql(spark, sf001, job, sql):
+    from salesmart.plans import streams
+
+    assert_same(getattr(streams, job)(spark, sf001), duck(sf001), getattr(payloads_sql, sql))
