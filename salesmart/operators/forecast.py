@@ -229,9 +229,9 @@ def save_model_set(models: DataFrame, root: str) -> None:
 
 def load_model_set(spark, root: str, calcdate=None) -> DataFrame:
     """Load the set saved under ``calcdate``, or the newest one. Raises when none exists."""
-    import os
+    from salesmart.sources import fs
 
-    if not os.path.isdir(root) or not any(e.startswith("calcdate=") for e in os.listdir(root)):
+    if not any(e.startswith("calcdate=") for e in fs.list_names(spark, root)):
         raise FileNotFoundError(f"no saved model set under {root}")
     models = spark.read.parquet(root)
     if calcdate is None:
@@ -258,8 +258,10 @@ def latest_version(models: DataFrame) -> DataFrame:
 def ship_package(spark) -> None:
     """Make ``salesmart`` importable on every Python worker (once per session)."""
     import os
+    import tempfile
     import zipfile
 
+    from salesmart.sources import fs
     from salesmart.sources.tables import new_run_dir
 
     sc = spark.sparkContext
@@ -267,15 +269,21 @@ def ship_package(spark) -> None:
         return
     pkg = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
     folder = new_run_dir(spark, "pyfiles")
-    os.makedirs(folder, exist_ok=True)
-    target = os.path.join(folder, "salesmart.zip")
-    with zipfile.ZipFile(target, "w") as zf:
+    # The archive is built next to the driver's copy of the package, then copied to the
+    # shared folder, from which every executor fetches it.
+    build = tempfile.mkdtemp(prefix="salesmart-pyfiles-")
+    local = os.path.join(build, "salesmart.zip")
+    with zipfile.ZipFile(local, "w") as zf:
         for base, _, files in os.walk(pkg):
             for f in files:
-                if f.endswith(".py") or f.endswith(".sql"):
+                if f.endswith(".py"):
                     full = os.path.join(base, f)
                     zf.write(full, os.path.relpath(full, os.path.dirname(pkg)))
+    target = folder + "/salesmart.zip"
+    fs.copy_from_local(spark, local, target)
     sc.addPyFile(target)
+    os.remove(local)
+    os.rmdir(build)
     sc._salesmart_shipped = True
 
 

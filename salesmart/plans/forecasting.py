@@ -12,7 +12,7 @@ from salesmart.operators import forecast as fc
 from salesmart.operators import reports, series
 from salesmart.plans.common import warehouse
 from salesmart.plans.marts import build_daily_sales, publish_daily_sales
-from salesmart.sources import csv_io
+from salesmart.sources import csv_io, fs
 from salesmart.sources.tables import cut_lineage
 
 # The date a pinned-order model set is saved under unless the caller gives one.
@@ -156,7 +156,7 @@ def latest_model_version(spark: SparkSession, folder: str, model_root: str | Non
     """The newest saved model set with its last training day; trains a pinned-order set
     first when none has been saved yet."""
     root = model_root or os.path.join(warehouse(spark, folder).root, "models_fixed_order")
-    if not os.path.isdir(root):
+    if not fs.exists(spark, root):
         fixed_order_model_set(spark, folder, model_root=root)
     return fc.latest_version(spark.read.parquet(root))
 

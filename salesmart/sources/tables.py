@@ -17,6 +17,7 @@ from datetime import datetime, timezone
 from pyspark.sql import DataFrame, SparkSession
 
 from salesmart import schemas
+from salesmart.sources import fs
 
 
 def table_path(folder: str, name: str) -> str:
@@ -71,7 +72,7 @@ def work_root(spark: SparkSession) -> str:
 def new_run_dir(spark: SparkSession, purpose: str) -> str:
     """A folder that no other run uses, under the shared work root."""
     stamp = datetime.now(timezone.utc).strftime("%Y%m%dT%H%M%S")
-    return os.path.join(work_root(spark), "salesmart", purpose, f"{stamp}-{uuid.uuid4().hex[:8]}")
+    return "/".join([work_root(spark).rstrip("/"), "salesmart", purpose, f"{stamp}-{uuid.uuid4().hex[:8]}"])
 
 
 class SnapshotStore:
@@ -87,14 +88,14 @@ class SnapshotStore:
         self.spark = spark
         self.root = root
 
+    def _path(self, *parts: str) -> str:
+        return "/".join([self.root.rstrip("/"), *parts])
+
     def _versions(self, table: str) -> list[int]:
-        base = os.path.join(self.root, table)
-        if not os.path.isdir(base):
-            return []
         found = []
-        for entry in os.listdir(base):
+        for entry in fs.list_names(self.spark, self._path(table)):
             m = self._VERSION.match(entry)
-            if m and os.path.exists(os.path.join(base, entry, "_SUCCESS")):
+            if m and fs.exists(self.spark, self._path(table, entry, "_SUCCESS")):
                 found.append(int(m.group(1)))
         return sorted(found)
 
@@ -102,7 +103,7 @@ class SnapshotStore:
         versions = self._versions(table)
         if not versions:
             return None
-        return os.path.join(self.root, table, f"v={versions[-1]:08d}")
+        return self._path(table, f"v={versions[-1]:08d}")
 
     def exists(self, table: str) -> bool:
         return self.current_path(table) is not None
@@ -116,12 +117,11 @@ class SnapshotStore:
 
     def publish(self, table: str, df: DataFrame) -> str:
         """Write ``df`` as the next complete snapshot of ``table`` and return its path."""
-        base = os.path.join(self.root, table)
-        os.makedirs(base, exist_ok=True)
         versions = self._versions(table)
-        taken = {int(m.group(1)) for e in os.listdir(base) if (m := self._VERSION.match(e))}
+        taken = {int(m.group(1)) for e in fs.list_names(self.spark, self._path(table))
+                 if (m := self._VERSION.match(e))}
         nxt = max([0, *versions, *taken]) + 1
-        path = os.path.join(base, f"v={nxt:08d}")
+        path = self._path(table, f"v={nxt:08d}")
         df.write.mode("errorifexists").parquet(path)
         return path
 

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from salesmart import schemas
 from salesmart.functions.columns import day_of
-from salesmart.sources import payloads
+from salesmart.sources import fs, payloads
 
 
 def read_stream(spark: SparkSession, folder: str, table: str, schema, files_per_batch: int = 1) -> DataFrame:
@@ -82,7 +82,7 @@ def start_feed_ingest(spark: SparkSession, landed_folder: str, root: str, *,
 def appended_rows(spark: SparkSession, root: str, table: str) -> DataFrame | None:
     """Rows the ingest stream appended to ``table`` so far."""
     path = os.path.join(root, table)
-    if not os.path.isdir(path):
+    if not fs.exists(spark, path):
         return None
     return spark.read.schema(schemas.TABLE_SCHEMAS[table]).parquet(path)
 
@@ -90,7 +90,7 @@ def appended_rows(spark: SparkSession, root: str, table: str) -> DataFrame | Non
 def ingest_status(spark: SparkSession, root: str) -> DataFrame:
     """Per feed: usable responses applied and records appended."""
     path = os.path.join(root, "ingest_log")
-    if not os.path.isdir(path):
+    if not fs.exists(spark, path):
         return spark.createDataFrame([], "feed string, payloads_used bigint, records_appended bigint")
     log = spark.read.parquet(path)
     return log.groupBy("feed").agg(
@@ -146,7 +146,7 @@ def start_subject_daily_units(spark: SparkSession, folder: str, root: str, *,
 def subject_daily_totals(spark: SparkSession, root: str) -> DataFrame:
     """Current totals: for each subject and day, the row of the latest batch."""
     path = os.path.join(root, "updates")
-    if not os.path.isdir(path):
+    if not fs.exists(spark, path):
         return spark.createDataFrame([], "subject string, day date, units bigint, returned bigint")
     updates = spark.read.parquet(path)
     latest = updates.groupBy("subject", "day").agg(
