@@ -165,8 +165,10 @@ def _initial(spec: _Spec, w: np.ndarray, start: int) -> np.ndarray:
 
 def _css(spec, beta, w, start):
     ar_p, ma_p = spec.polys(beta)
-    e = residuals(w, ar_p, ma_p, start)[start:]
-    return e, float(e @ e)
+    with np.errstate(over="ignore", invalid="ignore"):
+        e = residuals(w, ar_p, ma_p, start)[start:]
+        css = float(e @ e)
+    return e, css if np.isfinite(css) else float("inf")
 
 
 def fit_css(spec: _Spec, w: np.ndarray, start: int, max_iter: int = 25):
@@ -183,6 +185,8 @@ def fit_css(spec: _Spec, w: np.ndarray, start: int, max_iter: int = 25):
             b2 = beta.copy()
             b2[i] += step
             J[:, i] = (_css(spec, b2, w, start)[0] - e) / step
+        if not np.all(np.isfinite(J)):
+            break  # the residual recursion diverges near this point; keep the best so far
         g = J.T @ e
         A = J.T @ J
         improved = False
