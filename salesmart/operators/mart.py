@@ -14,14 +14,18 @@ How the mart is planned
 -----------------------
 The mart's rule is: take every key and every day of the range, attach the day's
 aggregates whose article, size and day match, and keep rows where a sales, supply or
-stock measure is non-zero. A calendar day without any sales or stock aggregate can
-therefore never survive, so instead of the dense key x day product (millions of rows
-that are almost all filtered out) the plan joins the key universe to the *distinct
-active (article, size, day)* triples. The result is identical, row for row and with
-the same multiplicities, and the only shuffles are the aggregations and the
-aggregate-to-calendar joins, all on (article, size, day). Aggregation happens before
-any join, so a hot barcode is folded by the map-side partial aggregate and reaches the
-joins as one row per day.
+stock measure is non-zero. A day without any sales or stock aggregate can never
+survive, and on the remaining days the left joins from the calendar produce, per key
+and day, the product of the matching rows of each aggregate (one NULL row where an
+aggregate has none). That product is a full outer join of the aggregates on
+(article, size, day), joined to the key universe on (article, size). So the plan never
+builds the dense key x day calendar (millions of rows that are almost all filtered
+out): it aggregates each feed once, full-outer-joins the small daily aggregates, and
+joins the universe last. Results are identical row for row, with the same
+multiplicities; the tests compare against the dense form written in SQL.
+
+Aggregation happens before any join, so a barcode holding a large share of the rows
+is folded by the map-side partial aggregate and reaches the joins as one row per day.
 """
 
 from __future__ import annotations
@@ -34,6 +38,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from salesmart.functions.columns import day_of, plus_only
+from salesmart.sources.tables import cut_lineage
 from salesmart.schemas import DAILY_SALES_COLUMNS, SKU_KEY, STOCK_KEY
 
 ARTICLE_SIZE = ["supplierArticle", "techSize"]
@@ -232,6 +237,71 @@ def _attach(base: DataFrame, agg: DataFrame, keys: list[str], measures: list[str
     return joined.drop(*[f"_{tag}_{k}" for k in [*keys, "day"]])
 
 
+def _article_size_product(universe, a1, a2, a3, a4, keep_order_only_days, materialize):
+    """Every universe key paired with every combination of its (article, size, day)
+    aggregate rows, on days where a sales or stock aggregate exists.
+
+    Left joins from a calendar of active days give, per key and day, the product of the
+    matching rows of each aggregate, with one NULL row for an aggregate that has none.
+    That is exactly a full outer join of the aggregates on (article, size, day), so each
+    aggregate is read once, and the universe is joined last on (article, size).
+    """
+    keys = [*ARTICLE_SIZE, "day"]
+    sales = a1.select(*keys, *SALES_MEASURES)
+    orders = a2.select(*keys, "sum_q_purchased")
+    if a4 is None:
+        # Stock is attached twice, once for its measures and once for the supplied
+        # units, so each day pairs every matching stock row with every other. The pairs
+        # come from one stock aggregate joined to itself; it is materialized so that
+        # both sides read it instead of aggregating stock twice.
+        stock = cut_lineage(a3) if materialize else a3
+        left = stock.select(*keys, *STORAGE_MEASURES)
+        right = stock.select(*[F.col(k).alias(f"_r_{k}") for k in keys], "sum_q_supplies")
+        cond = reduce(lambda x, y: x & y, [left[k] == right[f"_r_{k}"] for k in keys])
+        facts = [left.join(right, cond, "inner").select(*keys, *STORAGE_MEASURES, "sum_q_supplies")]
+    else:
+        facts = [a3.select(*keys, *STORAGE_MEASURES), a4.select(*keys, "sum_q_supplies")]
+    active = sales
+    for f in facts:
+        active = active.join(f, keys, "full")
+    active = active.join(orders, keys, "full" if keep_order_only_days else "left")
+    return universe.join(active, ARTICLE_SIZE, "inner")
+
+
+def _null_safe_join(left: DataFrame, right: DataFrame, keys: list[str], how: str) -> DataFrame:
+    """Join on ``keys`` with NULL equal to NULL, keeping one copy of each key column
+    (for a full join, the value of whichever side is present)."""
+    tagged = right.select(*[F.col(k).alias(f"_j_{k}") for k in keys],
+                          *[c for c in right.columns if c not in keys])
+    cond = reduce(lambda a, b: a & b, [F.col(k).eqNullSafe(F.col(f"_j_{k}")) for k in keys])
+    joined = left.join(tagged, cond, how)
+    if how == "full":
+        joined = joined.withColumns({k: F.coalesce(F.col(k), F.col(f"_j_{k}")) for k in keys})
+    return joined.drop(*[f"_j_{k}" for k in keys])
+
+
+def _full_key_product(universe, a1, a2, a3, a4, keep_order_only_days, materialize):
+    """Universe keys on days with activity, each aggregate attached on its own full key
+    (NULL equal to NULL); every key and day has at most one row.
+
+    Sales and order keys are universe keys already, so only stock, keyed by article,
+    size and barcode, is expanded to the universe keys it belongs to. A full outer join
+    of sales with that expanded stock then yields every active key and day once, and
+    each aggregate is read once.
+    """
+    keys = [*SKU_KEY, "day"]
+    stock_cols = [*STORAGE_MEASURES] + (["sum_q_supplies"] if a4 is None else [])
+    stock = _null_safe_join(universe, a3.select(*STOCK_KEY, "day", *stock_cols), STOCK_KEY, "inner")
+    active = _null_safe_join(a1.select(*keys, *SALES_MEASURES), stock.select(*keys, *stock_cols),
+                             keys, "full")
+    if a4 is not None:
+        delivered = _null_safe_join(universe, a4.select(*STOCK_KEY, "day", "sum_q_supplies"),
+                                    STOCK_KEY, "inner")
+        active = _null_safe_join(active, delivered.select(*keys, "sum_q_supplies"), keys, "full")
+    orders = a2.select(*keys, "sum_q_purchased")
+    return _null_safe_join(active, orders, keys, "full" if keep_order_only_days else "left")
+
+
 def daily_sales(
     sales: DataFrame,
     purchases: DataFrame,
@@ -242,6 +312,7 @@ def daily_sales(
     join_on: str = "article_size",
     keep_order_only_days: bool = False,
     supplies: DataFrame | None = None,
+    materialize: bool = True,
 ) -> DataFrame:
     """Build ``daily_sales`` (33 columns) for the days ``start``..``end``.
 
@@ -254,7 +325,8 @@ def daily_sales(
 
     ``keep_order_only_days`` also keeps rows whose only activity is ordered units.
     ``supplies`` takes ``sum_q_supplies`` from the deliveries table instead of stock.
-    ``end`` defaults to today.
+    ``end`` defaults to today. ``materialize`` writes an aggregate that the plan reads
+    twice to the checkpoint folder first (``False`` keeps one lazy plan).
     """
     if join_on not in ("article_size", "sku"):
         raise ValueError("join_on must be 'article_size' or 'sku'")
@@ -270,37 +342,12 @@ def daily_sales(
     if supplies is not None:
         a4 = daily_deliveries(supplies.where(_in_range("lastChangeDate", start, end)))
     else:
-        a4 = a3.select(*STOCK_KEY, "day", "sum_q_supplies")
-
+        a4 = None
     sku = join_on == "sku"
-    sales_keys = SKU_KEY if sku else ARTICLE_SIZE
-    stock_keys = STOCK_KEY if sku else ARTICLE_SIZE
-
-    # Sparse calendar: the universe keys on days some activity aggregate can match.
-    active = [(a1, sales_keys), (a3, stock_keys)]
-    if supplies is not None:
-        active.append((a4, stock_keys))
-    if keep_order_only_days:
-        active.append((a2, sales_keys))
     if sku:
-        parts = []
-        for agg, keys in active:
-            days = agg.select(*[F.col(k).alias(f"_a_{k}") for k in keys], "day").distinct()
-            cond = reduce(lambda a, b: a & b,
-                          [F.col(k).eqNullSafe(F.col(f"_a_{k}")) for k in keys])
-            parts.append(universe.join(days, cond, "inner").select(*SKU_KEY, "day"))
-        calendar = reduce(DataFrame.unionByName, parts).distinct()
+        mart = _full_key_product(universe, a1, a2, a3, a4, keep_order_only_days, materialize)
     else:
-        # Distinct active (article, size, day) triples, joined once to the universe: the
-        # universe is distinct, so every (key, day) pair comes out exactly once.
-        days = reduce(DataFrame.unionByName,
-                      [agg.select(*ARTICLE_SIZE, "day") for agg, _ in active]).distinct()
-        calendar = universe.join(days, ARTICLE_SIZE, "inner").select(*SKU_KEY, "day")
-
-    mart = _attach(calendar, a1, sales_keys, SALES_MEASURES, sku, "s")
-    mart = _attach(mart, a2, sales_keys, ["sum_q_purchased"], sku, "o")
-    mart = _attach(mart, a3, stock_keys, STORAGE_MEASURES, sku, "k")
-    mart = _attach(mart, a4, stock_keys, ["sum_q_supplies"], sku, "d")
+        mart = _article_size_product(universe, a1, a2, a3, a4, keep_order_only_days, materialize)
 
     measures = list(ACTIVITY_MEASURES)
     if keep_order_only_days:
