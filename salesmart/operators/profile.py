@@ -133,7 +133,7 @@ def unpivot_text(df: DataFrame, columns: list[str]) -> DataFrame:
 
 
 def top_values(df: DataFrame, columns: list[str] | None = None, k: int = 10,
-               salt_buckets: int = 64) -> DataFrame:
+               salt_buckets: int | None = None) -> DataFrame:
     """The ``k`` most frequent non-NULL values of each column; ties by value ascending.
 
     Counting is one map-side-combined aggregation. The top-k then runs in two stages: a
@@ -141,6 +141,9 @@ def top_values(df: DataFrame, columns: list[str] | None = None, k: int = 10,
     candidates, so no single task ever sorts all distinct values of a column.
     """
     columns = columns if columns is not None else string_columns(df)
+    if salt_buckets is None:
+        # Enough buckets that every shuffle partition gets a share of each column.
+        salt_buckets = max(64, int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")))
     counts = unpivot_text(df, columns).groupBy("column_name", "value").agg(
         F.count(F.lit(1)).alias("count"))
     order = [F.col("count").desc(), F.col("value").asc()]

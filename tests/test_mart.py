@@ -120,3 +120,30 @@ def test_mart_has_no_python_or_cartesian(spark, sf001):
         .executedPlan().toString()
     assert "Cartesian" not in plan and "BroadcastNestedLoop" not in plan
     assert "Python" not in plan
+
+
+def test_mart_ignores_partitioning(spark, sf001):
+    from oracle import rows_of_spark
+
+    s, p, k = feeds(spark, sf001)
+    base = rows_of_spark(mart.daily_sales(s, p, k, "2021-01-01", "2023-12-31"))
+    shuffled = mart.daily_sales(s.repartition(7), p.repartition(3), k.repartition(5),
+                                "2021-01-01", "2023-12-31", materialize=False)
+    assert rows_of_spark(shuffled) == base
+
+
+def test_unique_keys_keep_units(spark):
+    """With one key per article and size, the mart's units equal the raw units."""
+    import datetime as dt
+    from decimal import Decimal
+
+    rows = [("A", "S", "1", "Subj", dt.datetime(2021, 5, d), q, Decimal("10")) for d, q in
+            [(1, 2), (1, 3), (2, -1), (3, 4)]]
+    sales = spark.createDataFrame(
+        [_row(SALES, supplierArticle=a, techSize=t, barcode=b, subject=su, date=ts, lastChangeDate=ts,
+              quantity=q, totalPrice=pr) for a, t, b, su, ts, q, pr in rows], SALES)
+    empty_p = spark.createDataFrame([], PURCHASES)
+    empty_k = spark.createDataFrame([], STOCK)
+    m = mart.daily_sales(sales, empty_p, empty_k, "2021-01-01", "2021-12-31")
+    got = m.agg(F.sum("sum_sales"), F.sum("sum_returned")).first()
+    assert tuple(got) == (9, 1)
