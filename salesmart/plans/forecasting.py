@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from salesmart.operators import forecast as fc
 from salesmart.operators import reports, series
 from salesmart.plans.common import warehouse
+from salesmart.schemas import PANEL
 from salesmart.plans.marts import build_daily_sales, publish_daily_sales
 from salesmart.sources import csv_io, fs
 from salesmart.sources.tables import cut_lineage
@@ -124,11 +125,16 @@ def _model_root(spark, folder):
 
 
 def train_subject_models(spark: SparkSession, folder: str, subjects=None, calcdate=None,
-                         model_root: str | None = None, **options) -> DataFrame:
+                         model_root: str | None = None, panel_path: str | None = None,
+                         **options) -> DataFrame:
     """Fit one seasonal ARIMA per subject by stepwise search, isolate failures, and save
-    the set under the run date with its training bounds."""
+    the set under the run date with its training bounds. ``panel_path`` trains from a
+    panel exported to CSV instead of building it from the mart."""
     calcdate = calcdate or dt.date.today().isoformat()
-    panel = _panel(spark, folder, subjects)
+    if panel_path is not None:
+        panel = series.keep_subjects(csv_io.read_csv(spark, panel_path, PANEL), subjects)
+    else:
+        panel = _panel(spark, folder, subjects)
     models = fc.fit_sarima_models(panel, calcdate, **options)
     root = model_root or _model_root(spark, folder)
     fc.save_model_set(models, root)

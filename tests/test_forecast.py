@@ -141,3 +141,56 @@ def test_model_set_versions(spark, scratch):
         ("2024-01-01", "b"), ("2024-02-01", "a")]
     assert [r.subject for r in fc.load_model_set(spark, root).collect()] == ["a"]
     assert str(fc.latest_version(all_sets).first().calcdate) == "2024-02-01"
+
+
+def test_searched_in_sample_matches_closed_form_when_pinned(spark):
+    panel = panel_of(spark, {"a": GOLDEN, "b": [float(x) * 2 for x in GOLDEN]})
+    models = fc.fit_sarima_models(panel, "2024-01-01", order=(0, 0, 0, 0))
+    got = {(r.subject, r.day): r.fitted for r in fc.sarima_in_sample(panel, models).collect()}
+    want = {(r.subject, r.day): r.fitted for r in fc.fixed_order_in_sample(panel).collect()}
+    assert set(got) == set(want)
+    for key, v in want.items():
+        assert got[key] == pytest.approx(v)
+    ahead = {(r.subject, r.day): r for r in fc.sarima_forecast(models).collect()}
+    closed = {(r.subject, r.day): r for r in
+              fc.fixed_order_forecast(fc.fixed_order_models(panel, "2024-01-01")).collect()}
+    assert set(ahead) == set(closed)
+    for key, r in closed.items():
+        assert ahead[key].forecast == pytest.approx(r.forecast)
+        assert ahead[key].confint_upper == pytest.approx(r.confint_upper)
+
+
+def test_forward_fill(spark):
+    from salesmart.operators.series import forward_fill
+
+    rows = [("k", dt.date(2021, 1, d), v) for d, v in [(1, None), (2, "x"), (3, None), (4, "y"), (5, None)]]
+    df = spark.createDataFrame(rows, "key string, day date, subject string")
+    got = [r.subject for r in forward_fill(df, "subject", "key").orderBy("day").collect()]
+    assert got == [None, "x", "x", "y", "y"]
+
+
+def test_panel_csv_round_trip_trains_the_same(spark, sf001, scratch):
+    import os
+
+    from salesmart.plans import forecasting
+    from salesmart.schemas import PANEL
+    from salesmart.sources import csv_io
+
+    full = forecasting.training_panel(spark, sf001)
+    subjects = [r.subject for r in full.select("subject").distinct().orderBy("subject").limit(2).collect()]
+    # The range of a filtered panel is taken from the kept subjects, so export that panel.
+    path = os.path.join(scratch, "panel.csv")
+    panel = forecasting.training_panel(spark, sf001, subjects=subjects, export_path=path)
+    back = csv_io.read_csv(spark, path, PANEL)
+    key = lambda r: (r.subject, r.day)
+    assert sorted(back.collect(), key=key) == sorted(panel.collect(), key=key)
+    a = forecasting.train_subject_models(spark, sf001, subjects=subjects, calcdate="2024-01-01",
+                                         model_root=os.path.join(scratch, "m1"), order=(1, 0, 0, 0))
+    b = forecasting.train_subject_models(spark, sf001, subjects=subjects, calcdate="2024-01-01",
+                                         model_root=os.path.join(scratch, "m2"), panel_path=path,
+                                         order=(1, 0, 0, 0))
+    ka = {r.subject: r.ar for r in a.collect()}
+    kb = {r.subject: r.ar for r in b.collect()}
+    assert set(ka) == set(kb) == set(subjects)
+    for s_ in subjects:
+        assert ka[s_] == pytest.approx(kb[s_])
