@@ -159,12 +159,14 @@ def sarima_forecast(spark: SparkSession, folder: str, horizon: int = 30) -> Data
 
 
 def latest_model_version(spark: SparkSession, folder: str, model_root: str | None = None) -> DataFrame:
-    """The newest saved model set with its last training day; trains a pinned-order set
-    first when none has been saved yet."""
+    """The newest saved model set, chosen by the date it was saved under, one row per
+    series with its training bounds (``max_train_date`` is the last training day).
+
+    The pinned-order set is (re)saved under its date first, so there is always a set to
+    load; sets saved under other dates are kept and the greatest date wins."""
     root = model_root or os.path.join(warehouse(spark, folder).root, "models_fixed_order")
-    if not fs.exists(spark, root):
-        fixed_order_model_set(spark, folder, model_root=root)
-    return fc.latest_version(spark.read.parquet(root))
+    fixed_order_model_set(spark, folder, model_root=root)
+    return fc.load_model_set(spark, root).select("subject", *fc.MODEL_COLUMNS)
 
 
 def forecast_refresh(spark: SparkSession, folder: str, calcdate=None, horizon: int = 30,
