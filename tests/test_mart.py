@@ -147,3 +147,24 @@ def test_unique_keys_keep_units(spark):
     m = mart.daily_sales(sales, empty_p, empty_k, "2021-01-01", "2021-12-31")
     got = m.agg(F.sum("sum_sales"), F.sum("sum_returned")).first()
     assert tuple(got) == (9, 1)
+
+
+def test_filters_reach_the_scans(spark, sf001):
+    from salesmart.plans import explore
+
+    s, p, k = feeds(spark, sf001)
+    plan = mart.daily_sales(s, p, k, "2021-01-01", "2023-12-31", materialize=False) \
+        ._jdf.queryExecution().executedPlan().toString()
+    assert "GreaterThanOrEqual(date,2021-01-01T00:00)" in plan
+    assert "LessThan(date,2024-01-01T00:00)" in plan
+    assert "GreaterThanOrEqual(lastChangeDate,2021-01-01T00:00)" in plan
+    # each raw feed is read for its aggregate and once for the key universe
+    assert plan.count("sales_feed.parquet") == 2
+    old = spark.conf.get("spark.sql.maxMetadataStringLength")
+    spark.conf.set("spark.sql.maxMetadataStringLength", "10000")
+    try:
+        drill = explore.raw_sales_drilldown(spark, sf001)._jdf.queryExecution() \
+            .executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.maxMetadataStringLength", old)
+    assert "EqualTo(barcode,2040000000017)" in drill
