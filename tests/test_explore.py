@@ -70,3 +70,25 @@ def test_associations_shape(spark, sf01):
 def test_item_units_rejects_other_kinds(spark, sf001):
     with pytest.raises(ValueError):
         jobs.item_units_prices_by_day(spark, sf001, kind="other")
+
+
+def test_approx_quartiles_within_one_percent_of_rank(spark, sf01):
+    from pyspark.sql import functions as F
+
+    from salesmart.operators import profile
+    from salesmart.sources.tables import read_table
+
+    sales = read_table(spark, sf01, "sales_feed")
+    approx = {r.column_name: r for r in profile.approx_column_profile(sales).collect()}
+    for c in profile.numeric_columns(sales):
+        v = F.col(c).cast("double")
+        n = sales.where(v.isNotNull()).count()
+        for q, name in [(0.25, "approx_p25"), (0.5, "approx_median"), (0.75, "approx_p75")]:
+            x = getattr(approx[c], name)
+            below, upto = sales.agg(F.count_if(v < x), F.count_if(v <= x)).first()
+            target = q * n
+            # the value's rank range [below+1, upto] must come within 1% of n of the target
+            assert below + 1 - 0.01 * n <= target + 1 and upto + 0.01 * n >= target, (c, q)
+    for c in sales.columns:
+        if c not in profile.numeric_columns(sales):
+            assert approx[c].approx_median is None
