@@ -92,3 +92,20 @@ def test_approx_quartiles_within_one_percent_of_rank(spark, sf01):
     for c in sales.columns:
         if c not in profile.numeric_columns(sales):
             assert approx[c].approx_median is None
+
+
+def test_sample_draws_pairs_uniformly(spark):
+    from collections import Counter
+
+    from salesmart.operators import explore
+
+    # A small table with five pairs, one with NULLs and one heavily repeated.
+    rows = [("a", "S")] * 50 + [("a", "M"), ("b", "S"), (None, "S"), ("c", None)]
+    df = spark.createDataFrame(rows, "subject string, techSize string")
+    seen = Counter()
+    for seed in range(150):
+        (r,) = explore.sample_pairs(df, 1, seed).collect()
+        seen[(r.subject, r.techSize)] += 1
+    assert len(seen) == 5
+    # expected 30 each; repetition of a pair must not raise its chance
+    assert all(12 <= c <= 48 for c in seen.values()), seen
