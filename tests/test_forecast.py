@@ -194,3 +194,24 @@ def test_panel_csv_round_trip_trains_the_same(spark, sf001, scratch):
     assert set(ka) == set(kb) == set(subjects)
     for s_ in subjects:
         assert ka[s_] == pytest.approx(kb[s_])
+
+
+def test_forecast_refresh_publishes_every_table(spark, sf001):
+    from salesmart.operators import reports
+    from salesmart.plans import forecasting
+    from salesmart.plans.common import warehouse
+
+    status = {r.table_name: r.rows for r in forecasting.forecast_refresh(spark, sf001).collect()}
+    assert set(status) == {"daily_sales", "daily_sales_forecasts_long", "daily_sales_forecasts",
+                           "all_subjects_daily_sales", "subject_history_forecast", "models"}
+    assert all(n > 0 for n in status.values())
+    store = warehouse(spark, sf001)
+    ahead = store.read("daily_sales_forecasts_long")
+    assert ahead.where("forecast < 0").count() == 0
+    wide = store.read("daily_sales_forecasts")
+    listed = [s for s in reports.DASHBOARD_SUBJECTS
+              if f"{s}_forecast" in wide.columns]
+    back = fc.from_wide(wide, listed)
+    key = lambda r: (r.subject, r.day)
+    assert sorted(back.collect(), key=key) == sorted(
+        ahead.where(ahead.subject.isin(listed)).collect(), key=key)
