@@ -54,12 +54,3 @@ def to_bool(c: Column) -> Column:
         .when(s.isin("false", "0"), F.lit(False))
         .otherwise(F.lit(None).cast("boolean"))
     )
-
-
-def null_safe_key_equal(left, right, keys: list[str]) -> Column:
-    """Equality on several key columns with NULL equal to NULL."""
-    cond = None
-    for k in keys:
-        term = left[k].eqNullSafe(right[k])
-        cond = term if cond is None else cond & term
-    return cond

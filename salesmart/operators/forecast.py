@@ -20,6 +20,8 @@ from statistics import NormalDist
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from salesmart.functions.columns import clip_at_zero
+
 MODEL_COLUMNS = [
     "p", "d", "q", "sp", "sd", "sq", "m", "n_obs", "min_train_date", "max_train_date",
     "sigma2", "y_tail", "status", "calcdate",
@@ -117,7 +119,7 @@ def fixed_order_forecast(models: DataFrame, keys=("subject",), horizon: int = 30
         F.date_add("max_train_date", h).alias("day"),
         raw.alias("_raw"), half.alias("_half"),
     )
-    point = F.when(F.col("_raw") < 0, F.lit(0.0)).otherwise(F.col("_raw")) if clip else F.col("_raw")
+    point = clip_at_zero(F.col("_raw")) if clip else F.col("_raw")
     return out.select(
         *keys, "day", point.alias("forecast"),
         (F.col("_raw") - F.col("_half")).alias("confint_lower"),

@@ -219,24 +219,6 @@ def sku_calendar(keys: DataFrame, start, end) -> DataFrame:
     return keys.select(*SKU_KEY, F.explode(days).alias("day"))
 
 
-def _prefixed(df: DataFrame, keys: list[str], prefix: str) -> DataFrame:
-    return df.select(*[F.col(k).alias(prefix + k) for k in keys],
-                     *[c for c in df.columns if c not in keys])
-
-
-def _attach(base: DataFrame, agg: DataFrame, keys: list[str], measures: list[str],
-            null_safe: bool, tag: str) -> DataFrame:
-    """Left-join ``agg[measures]`` to ``base`` on ``keys`` (+ day)."""
-    right = _prefixed(agg.select(*keys, "day", *measures), [*keys, "day"], f"_{tag}_")
-    cond = None
-    for k in [*keys, "day"]:
-        lk, rk = base[k], right[f"_{tag}_{k}"]
-        term = lk.eqNullSafe(rk) if null_safe and k != "day" else lk == rk
-        cond = term if cond is None else cond & term
-    joined = base.join(right, cond, "left")
-    return joined.drop(*[f"_{tag}_{k}" for k in [*keys, "day"]])
-
-
 def _article_size_product(universe, a1, a2, a3, a4, keep_order_only_days, materialize):
     """Every universe key paired with every combination of its (article, size, day)
     aggregate rows, on days where a sales or stock aggregate exists.
