@@ -21,6 +21,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from salesmart.functions.columns import clip_at_zero
+from salesmart.sources.package import ship_package
 
 MODEL_COLUMNS = [
     "p", "d", "q", "sp", "sd", "sq", "m", "n_obs", "min_train_date", "max_train_date",
@@ -257,38 +258,6 @@ def latest_version(models: DataFrame) -> DataFrame:
 
 # Searched orders: grouped Arrow jobs --------------------------------------------------
 
-def ship_package(spark) -> None:
-    """Make ``salesmart`` importable on every Python worker (once per session)."""
-    import os
-    import tempfile
-    import zipfile
-
-    from salesmart.sources import fs
-    from salesmart.sources.tables import new_run_dir
-
-    sc = spark.sparkContext
-    if getattr(sc, "_salesmart_shipped", False):
-        return
-    pkg = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
-    folder = new_run_dir(spark, "pyfiles")
-    # The archive is built next to the driver's copy of the package, then copied to the
-    # shared folder, from which every executor fetches it.
-    build = tempfile.mkdtemp(prefix="salesmart-pyfiles-")
-    local = os.path.join(build, "salesmart.zip")
-    with zipfile.ZipFile(local, "w") as zf:
-        for base, _, files in os.walk(pkg):
-            for f in files:
-                if f.endswith(".py"):
-                    full = os.path.join(base, f)
-                    zf.write(full, os.path.relpath(full, os.path.dirname(pkg)))
-    target = folder + "/salesmart.zip"
-    fs.copy_from_local(spark, local, target)
-    sc.addPyFile(target)
-    os.remove(local)
-    os.rmdir(build)
-    sc._salesmart_shipped = True
-
-
 def fit_sarima_models(panel: DataFrame, calcdate, keys=("subject",), value: str = "sum_sales",
                       partitions: int | None = None, **options) -> DataFrame:
     """Fit one seasonal ARIMA per series (stepwise search unless ``order`` is given).

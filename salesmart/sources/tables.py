@@ -51,21 +51,21 @@ def conform(df: DataFrame, schema) -> DataFrame:
 
 
 def work_root(spark: SparkSession) -> str:
-    """Shared folder for lineage cuts and published tables.
+    """Shared folder for lineage cuts and published tables: the session's ``spark.checkpoint.dir``.
 
-    This is the cluster's ``spark.checkpoint.dir``. Only when the session has none (a
-    local test) is a fresh folder created and registered.
+    A session on one machine may have none and then gets a fresh folder. On a cluster that
+    is an error, since executors can't see a folder of the driver's machine.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        root = spark.sparkContext.getCheckpointDir()
+    sc = spark.sparkContext
+    root = spark.conf.get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
     if not root:
+        if not re.fullmatch(r"local(\[[^\]]*\])?", sc.master):
+            raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
         root = tempfile.mkdtemp(prefix="salesmart-")
-        spark.conf.set("spark.checkpoint.dir", root)
     if root.startswith("file:"):
         root = root[len("file:"):]
-    if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(root)
+    if sc.getCheckpointDir() is None:
+        sc.setCheckpointDir(root)
     return root
 
 
