@@ -8,27 +8,41 @@ concatenation of its words' ids. The result is what the tokenizer gives for the
 from __future__ import annotations
 
 import os
-import re
 from functools import lru_cache
 
 import numpy as np
 
-# A space beside other white space belongs to a longer run, which is encoded as a whole.
-_WIDE_SPACE = re.compile(r"\s | \s|^ | $")
 
 
-class _WordIds(dict):
-    """Word to little-endian 32-bit ids; emptied when it holds ``limit`` words."""
+_MARKS = ".,;:!?*#$%&|()\"'"
 
-    def __init__(self, encode, limit: int):
-        super().__init__()
-        self.encode, self.limit = encode, limit
 
-    def learn(self, words: set[str]) -> None:
-        if len(self) > self.limit:
-            self.clear()
-        new = list(words.difference(self))
-        self.update(zip(new, self.encode(new)))
+class _WordIds:
+    """Word to little-endian 32-bit ids, kept for recent texts.
+
+    When ``limit`` words are held, they become the older half, from which words in use return.
+    """
+
+    def __init__(self, encode, limit: int):
+        self.encode, self.limit, self.ids, self.older = encode, limit, {}, {}
+
+    def learn(self, words: set[str]) -> dict[str, bytes]:
+        """The table of ids after adding all ``words``."""
+        if len(self.ids) > self.limit:
+            self.ids, self.older = {}, self.ids
+        ids, older = self.ids, self.older
+        new = [w for w in words if w not in ids]
+        ids.update([(w, older[w]) for w in new if w in older])
+        # A space beside other white space belongs to a longer run, which only the whole text shows.
+        ids.update([(w, None) for w in new if not w or w[0].isspace() or w[-1].isspace()])
+        # Marks after a letter are always separate tokens, so the word is encoded without them.
+        marked = {w: bare for w in new if w not in ids and (bare := w.rstrip(_MARKS)) != w and bare[-1:].isalpha()}
+        plain = list({w for w in [*new, *marked.values()] if w not in ids and w not in marked})
+        ids.update(zip(plain, self.encode(plain)))
+        ends = list({w[len(bare):] for w, bare in marked.items()})
+        ends = dict(zip(ends, self.encode(ends, False)))
+        ids.update([(w, ids[bare] + ends[w[len(bare):]]) for w, bare in marked.items()])
+        return ids
 
 
 class WordTokenizer:
@@ -39,29 +53,34 @@ class WordTokenizer:
     tokenizer. Strings of special tokens inside a text are ordinary text.
     """
 
-    def __init__(self, path: str, limit: int = 400_000):
+    def __init__(self, path: str, limit: int = 600_000):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.encode_special_tokens = True
         self.first = _WordIds(self._encode, limit // 4)
-        self.later = _WordIds(lambda ws: self._encode([" " + w for w in ws]), limit)
+        self.later = _WordIds(self._encode_later, limit)
+
+    def _encode_later(self, words: list[str], spaced: bool = True) -> list[bytes]:
+        return self._encode([" " + w for w in words] if spaced else words)
 
-    def _encode(self, texts: list[str]) -> list[bytes]:
+    def _encode(self, texts: list[str], spaced: bool = False) -> list[bytes]:
         done = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
         return [np.array(e.ids, "<u4").tobytes() for e in done]
 
     def encode_batch(self, texts: list[str | None]) -> list[bytes]:
         """Ids of each text as little-endian unsigned 32-bit integers; null gives none."""
-        split = [None if t and _WIDE_SPACE.search(t) else (t or "").split(" ") for t in texts]
-        self.first.learn({ws[0] for ws in split if ws})
-        self.later.learn({w for ws in split if ws for w in ws[1:]})
-        first, later = self.first.__getitem__, self.later.__getitem__
-        return [
-            self._encode([text])[0] if ws is None else first(ws[0]) + b"".join(map(later, ws[1:]))
-            for text, ws in zip(texts, split)
-        ]
+        split = [t.split(" ") if t else [] for t in texts]
+        first = self.first.learn({ws[0] for ws in split if ws})
+        later = self.later.learn({w for ws in split for w in ws[1:]}).__getitem__
+        out = []
+        for text, ws in zip(texts, split):
+            try:
+                out.append(b"".join([first[ws[0]], *map(later, ws[1:])]) if ws else b"")
+            except TypeError:  # a word without ids of its own
+                out += self._encode([text])
+        return out
 
 
 @lru_cache(maxsize=2)

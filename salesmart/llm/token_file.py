@@ -33,40 +33,44 @@ BLOCK = 4096
 _FILE = "part int, doc_id long, local_start long, n_tokens long, offsets array<int>, words binary"
 
 
-def encode_ids(ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Code ids below 2**60 into words; returns (words, first word of each block of ids)."""
-    n = len(ids)
-    if not n:
-        return np.zeros(0, "<u8"), np.zeros(0, np.int32)
+def encode_ids(ids: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Code the ids (below 2**60) of consecutive documents of the given sizes.
+
+    Returns all words, the first word of each block, and the number of blocks of each document. A
+    word never reaches into the next block, nor a block into the next document.
+    """
+    n, sizes = len(ids), np.asarray(sizes, np.int64)
+    blocks = -(-sizes // BLOCK)
+    # Where each block begins: its document's start plus whole blocks.
+    inner = np.arange(blocks.sum()) - np.repeat(np.cumsum(blocks) - blocks, blocks)
+    begins = np.repeat(np.cumsum(sizes) - sizes, blocks) + inner * BLOCK
     values = ids.astype(np.uint64)
-    # For each start, the selector that packs most ids: the widest id of the next k decides.
+    room = np.repeat(np.append(begins[1:], n), np.diff(np.append(begins, n))) - np.arange(n)
+    # For each start, the selector that packs most ids: the widest id of the next ones decides.
     best = np.full(n, len(LAYOUTS) - 1, np.int8)
-    room = BLOCK - np.arange(n) % BLOCK
-    np.minimum(room, n - np.arange(n), out=room)
     for selector in range(len(LAYOUTS) - 2, -1, -1):
         count, bits = LAYOUTS[selector]
-        if n < count:
-            break
         wide = np.concatenate([[0], np.cumsum(values >> np.uint64(bits) > 0)])
-        fits = wide[count:] == wide[:-count]
-        if not fits.any():
+        at = np.flatnonzero((wide[count:] == wide[:-count]) & (room[: max(0, n - count + 1)] >= count))
+        if not len(at):
             break
-        at = np.flatnonzero(fits & (room[: n - count + 1] >= count))
         best[at] = selector
     steps = np.array([c for c, _ in LAYOUTS])[best].tolist()
     starts, at = [], 0
     while at < n:
         starts.append(at)
         at += steps[at]
-    starts = np.array(starts)
+    starts = np.array(starts, np.int64)
     chosen = best[starts]
     words = chosen.astype(np.uint64) << np.uint64(60)
     for selector in np.unique(chosen):
         count, bits = LAYOUTS[selector]
         mine = np.flatnonzero(chosen == selector)
+        packed = np.zeros(len(mine), np.uint64)
         for k in range(count):
-            words[mine] |= values[starts[mine] + k] << np.uint64(k * bits)
-    return words.astype("<u8"), np.searchsorted(starts, np.arange(0, n, BLOCK)).astype(np.int32)
+            packed |= values[starts[mine] + k] << np.uint64(k * bits)
+        words[mine] |= packed
+    return words.astype("<u8"), np.searchsorted(starts, begins), blocks
 
 
 def decode_ids(words: np.ndarray) -> np.ndarray:
@@ -95,16 +99,18 @@ def write_token_files(docs: DataFrame, path: str, tokenizer: str, end_id: int =
         coder, end, done = word_tokenizer(tokenizer), np.array([end_id], "<u4").tobytes(), 0
         part = TaskContext.get().partitionId()
         for batch in text_slices(batches):
-            ids = [np.frombuffer(b + end, "<u4") for b in coder.encode_batch(batch.column(1).to_pylist())]
-            sizes = np.array([len(x) for x in ids], np.int64)
-            coded = [encode_ids(x) for x in ids]
+            ids = [b + end for b in coder.encode_batch(batch.column(1).to_pylist())]
+            sizes = np.array([len(b) // 4 for b in ids], np.int64)
+            words, offsets, blocks = encode_ids(np.frombuffer(b"".join(ids), "<u4"), sizes)
+            last = np.cumsum(blocks)
+            first_words = offsets[last - blocks]
             yield pa.record_batch([
                 pa.array([part] * len(ids), pa.int32()),
                 batch.column(0),
                 pa.array(done + np.cumsum(sizes) - sizes),
                 pa.array(sizes),
-                pa.array([offsets for _, offsets in coded], pa.list_(pa.int32())),
-                pa.array([words.tobytes() for words, _ in coded], pa.binary()),
+                pa.array([offsets[a:b] - offsets[a] for a, b in zip(last - blocks, last)], pa.list_(pa.int32())),
+                pa.array([words[a:b].tobytes() for a, b in zip(first_words, [*first_words[1:], len(words)])], pa.binary()),
             ], names=["part", "doc_id", "local_start", "n_tokens", "offsets", "words"])
             done += int(sizes.sum())
 
@@ -122,8 +128,10 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches):
-            ids = [decode_ids(np.frombuffer(w, "<u8")).astype("<u4").tobytes() for w in batch.column(3).to_pylist()]
-            yield pa.record_batch([*batch.columns[:3], pa.array(ids, pa.binary())],
+            ids = decode_ids(np.frombuffer(b"".join(batch.column(3).to_pylist()), "<u8")).astype("<u4")
+            ends = np.cumsum(batch.column(2).to_numpy())
+            parts = [ids[a:b].tobytes() for a, b in zip([0, *ends[:-1]], ends)]
+            yield pa.record_batch([*batch.columns[:3], pa.array(parts, pa.binary())],
                                   names=["doc_id", "start", "n_tokens", "ids"])
 
     files = spark.read.schema(_FILE).parquet(path)
