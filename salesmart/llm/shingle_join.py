@@ -27,6 +27,7 @@ from salesmart.sources.tables import cut_lineage, new_run_dir
 
 COUNTERS = 1 << 20   # of the shingle sketch
 BITMAP = 16          # 64-bit words of a document's bitmap
+STARS = 2            # rounds of comparing each node with one other before all pairs left are compared
 MEMBERS = 1 << 22    # bits of the filter for nodes that a pair names
 
 _ODD = [np.uint64(x) for x in (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0x27D4EB2F165667C5)]
@@ -173,12 +174,13 @@ def near_copies(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame
     tiles = cut_lineage(entries.join(shared.select("key"), "key", "left_semi").select(
         "key", F.explode(F.array(band, band + 1)).alias("band"), "node", "size"))
 
-    centres = tiles.groupBy("key", "band").agg(F.min("node").alias("a"))
-    stars = tiles.join(centres, ["key", "band"]).where("a < node").select("a", F.col("node").alias("b")).distinct()
-    links = _similar_pairs(docs, nodes, stars, width, percent)
-
-    groups = connected_components(links)
-    grouped = tiles.join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
+    # Each node is first compared with one node per round, whatever the size of its tiles.
+    links, grouped = None, tiles.withColumn("component", F.col("node"))
+    for turn in range(STARS):
+        found = _similar_pairs(docs, nodes, _one_partner_each(grouped, turn), width, percent)
+        links = found if links is None else links.unionByName(found)
+        groups = connected_components(links)
+        grouped = tiles.join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
     links = links.unionByName(_similar_pairs(docs, nodes, _pairs_between_groups(grouped, percent), width, percent))
 
     groups = connected_components(links)
@@ -189,6 +191,15 @@ def near_copies(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame
         "doc_id", F.col("size").alias("n_shingles"), F.coalesce("component_id", "doc_id").alias("component_id"))
 
 
+def _one_partner_each(tiles: DataFrame, turn: int) -> DataFrame:
+    """For each node at most one node of another group in one of its tiles, a different one each turn."""
+    order = F.xxhash64("node", F.lit(turn))
+    centres = tiles.groupBy("key", "band").agg(F.min(F.struct(order.alias("order"), "node", "component")).alias("centre"))
+    other = tiles.join(centres, ["key", "band"]).where(F.col("component") != F.col("centre.component"))
+    return other.groupBy("node").agg(F.min("centre").alias("centre")).select(
+        F.least("node", "centre.node").alias("a"), F.greatest("node", "centre.node").alias("b")).distinct()
+
+
 def _pairs_between_groups(tiles: DataFrame, percent: int) -> DataFrame:
     """Pairs of nodes of similar size in one tile but in different groups so far.
 
