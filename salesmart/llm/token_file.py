@@ -40,6 +40,8 @@ def encode_ids(ids: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarr
     word never reaches into the next block, nor a block into the next document.
     """
     n, sizes = len(ids), np.asarray(sizes, np.int64)
+    if not n:
+        return np.zeros(0, "<u8"), np.zeros(0, np.int64), np.zeros(len(sizes), np.int64)
     blocks = -(-sizes // BLOCK)
     # Where each block begins: its document's start plus whole blocks.
     inner = np.arange(blocks.sum()) - np.repeat(np.cumsum(blocks) - blocks, blocks)
