@@ -31,7 +31,6 @@ is folded by the map-side partial aggregate and reaches the joins as one row per
 from __future__ import annotations
 
 import datetime as dt
-from decimal import Decimal
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -109,18 +108,10 @@ def _ratio(num: Column, den: Column) -> Column:
 
 def _exact_amount_sum(cond: Column, q: Column | None, money: Column) -> Column:
     """Sum of ``q * money`` (or of ``money`` when ``q`` is None) over lines where
-    ``cond`` holds, with 0 for the other lines, as an exact decimal(38,4).
-
-    Money has four decimals, so money * 10^4 is an integer; summing integers as bigint
-    is exact and several times faster than wide-decimal arithmetic, and the decimal
-    rebuilt from it is the same value a decimal sum gives. Under ANSI mode an overflow
-    (beyond 9.2e14 per group) raises instead of wrapping. NULL terms are skipped and a
-    sum of only NULL terms is NULL, as with a decimal sum.
-    """
-    unscaled = (money * F.lit(10000)).cast("bigint")
-    term = unscaled if q is None else q * unscaled
-    total = F.sum(F.when(cond, term).otherwise(F.lit(0).cast("bigint")))
-    return (total.cast("decimal(38,0)") * F.lit(Decimal("0.0001"))).cast("decimal(38,4)")
+    ``cond`` holds, with 0 for the other lines, as an exact decimal(38,4). NULL terms are skipped
+    and a sum of only NULL terms is NULL."""
+    term = money if q is None else q.cast("decimal(19,0)") * money
+    return F.sum(F.when(cond, term).otherwise(F.lit(0).cast("decimal(18,4)"))).cast("decimal(38,4)")
 
 
 def daily_sales_returns(sales: DataFrame) -> DataFrame:

@@ -235,8 +235,8 @@ def associations(df: DataFrame, numeric: list[str], categorical: list[str]) -> D
 
         def entropy(counts: DataFrame, name: str) -> DataFrame:
             return counts.groupBy("pair").agg(
-                F.sum("n").alias("_N"), F.sum(F.col("n") * F.log("n")).alias("_S")
-            ).select("pair", (F.log("_N") - F.col("_S") / F.col("_N")).alias(name))
+                F.sum("n").alias("_N"), F.sum(F.col("n") * F.log("n")).alias("_S"), F.count(F.lit(1)).alias(f"{name}_values")
+            ).select("pair", f"{name}_values", (F.log("_N") - F.col("_S") / F.col("_N")).alias(name))
 
         h_ab = entropy(joint, "h_ab")
         h_a = entropy(joint.groupBy("pair", "va").agg(F.sum("n").alias("n")), "h_a")
@@ -247,7 +247,8 @@ def associations(df: DataFrame, numeric: list[str], categorical: list[str]) -> D
         mutual = F.col("h_a") + F.col("h_b") - F.col("h_ab")
 
         def coef(h):
-            return F.when(F.col(h) > 1e-15, F.greatest(F.lit(0.0), mutual) / F.col(h))
+            # A column with one value has no entropy to explain.
+            return F.when(F.col(f"{h}_values") > 1, F.greatest(F.lit(0.0), mutual) / F.col(h))
 
         out.append(hs.select(F.col("_names.a").alias("col_a"), F.col("_names.b").alias("col_b"),
                              F.lit("uncertainty").alias("kind"), coef("h_a").alias("value")))

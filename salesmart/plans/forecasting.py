@@ -98,7 +98,7 @@ def wide_forecast_table(spark: SparkSession, folder: str) -> DataFrame:
 
 def wide_forecast_to_long(spark: SparkSession, folder: str) -> DataFrame:
     """Long rows read back from the wide forecast table."""
-    return fc.from_wide(wide_forecast_table(spark, folder), reports.DASHBOARD_SUBJECTS)
+    return fc.from_wide(wide_forecast_table(spark, folder))
 
 
 def dashboard_subject_matrix(spark: SparkSession, folder: str) -> DataFrame:

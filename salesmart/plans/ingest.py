@@ -189,6 +189,17 @@ def _window_filter(feed: str) -> F.Column:
     return text_day(F.col("rr_dt")) >= d
 
 
+def _loaded(store: SnapshotStore) -> DataFrame | None:
+    """Ledger entries whose table snapshot was completed."""
+    ledger = store.read("load_ledger")
+    if ledger is None:
+        return None
+    done = F.lit(False)
+    for feed, table in schemas.FEED_TABLES.items():
+        done = done | ((F.col("feed") == feed) & (F.col("version") <= store.last_version(table)))
+    return ledger.where(done)
+
+
 def incremental_load(spark: SparkSession, landed: DataFrame, store: SnapshotStore,
                      initial: dict[str, DataFrame] | None = None) -> DataFrame:
     """Append each window day's records to the five tables, without deduplication.
@@ -196,14 +207,15 @@ def incremental_load(spark: SparkSession, landed: DataFrame, store: SnapshotStor
     Window days are the ``date_from`` of usable one-day responses (``flag`` = 1). Sales
     and orders keep records of that calendar day; stock and deliveries records changed
     on or after it; the report lines dated on or after it. A ledger of processed
-    responses lives in the store, so a rerun or a restart after a failure appends
-    nothing twice: a response is recorded only after its feed's append is published.
+    responses lives in the store, so a rerun appends nothing twice. It is written first and names the
+    table snapshot that will hold the rows: after a stop between the two, that snapshot is
+    missing, so the entries don't count and the responses are loaded again.
     Returns the rows appended per feed and window day by this and earlier runs.
     """
     initial = initial or {}
     # Bodies are parsed once; every feed reads the parsed records from the checkpoint.
     daily = cut_lineage(payloads.usable(landed).drop("body").where(F.col("flag") == 1))
-    ledger = store.read("load_ledger")
+    ledger = _loaded(store)
     if ledger is not None:
         daily = daily.join(ledger.select("payload_id"), "payload_id", "left_anti")
     for feed, table in schemas.FEED_TABLES.items():
@@ -231,10 +243,11 @@ def incremental_load(spark: SparkSession, landed: DataFrame, store: SnapshotStor
             current = initial.get(table)
         appended = kept.select(*schema.fieldNames())
         new_table = appended if current is None else current.unionByName(appended)
-        store.publish(table, new_table)
-        old = store.read("load_ledger")
+        entries = entries.withColumn("version", F.lit(store.next_version(table)))
+        old = _loaded(store)
         store.publish("load_ledger", entries if old is None else old.unionByName(entries))
-    ledger = store.read("load_ledger")
+        store.publish(table, new_table)
+    ledger = _loaded(store)
     if ledger is None:
         return spark.createDataFrame([], "feed string, window_day date, rows_appended bigint")
     return ledger.groupBy("feed", "window_day").agg(

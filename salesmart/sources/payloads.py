@@ -46,31 +46,32 @@ def typed_value(raw: Column, name: str, dtype: T.DataType) -> Column:
     return F.trim(raw).try_cast(dtype)
 
 
-def reason(parsed: Column) -> Column:
-    """Why a response is not usable, or NULL when it is, given its body parsed as an
-    array of records. Tested in order: status, empty body, invalid JSON, JSON that is
-    not an array of records. A body that parses as records is valid JSON, so it is
-    recognised before the (more expensive) general validity test runs."""
-    body = F.col("body")
-    trimmed = F.trim(F.coalesce(body, F.lit("")))
-    valid_json = F.from_json(F.concat(F.lit("["), body, F.lit("]")), "array<string>").isNotNull()
+def reason() -> Column:
+    """Why a response is not usable, or NULL when it is. Tested in order: status, empty body,
+    invalid JSON, JSON that is not an array.
+
+    Spark's parser stops at the end of the first value. Read as the first of two elements, a body is
+    valid only if nothing but the second follows it.
+    """
+    trimmed = F.trim(F.coalesce(F.col("body"), F.lit("")))
+    strict = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+    both = F.from_json(F.concat(F.lit("["), trimmed, F.lit(',"end"]')), "array<string>", strict)
+    valid = F.coalesce((F.size(both) == 2) & (F.get(both, F.lit(1)) == "end"), F.lit(False))
     return (
         F.when(F.coalesce(F.col("http_status"), F.lit(-1)) != 200, F.lit("http_status"))
         .when(trimmed == "", F.lit("empty"))
-        .when(parsed.isNotNull(), F.lit(None).cast("string"))
-        .when(~F.coalesce(valid_json, F.lit(False)), F.lit("malformed"))
-        .otherwise(F.lit("not_array"))
+        .when(~valid, F.lit("malformed"))
+        .when(~trimmed.startswith("["), F.lit("not_array"))
     )
 
 
 def classify(payloads: DataFrame) -> DataFrame:
-    """Payload rows with ``reason`` (NULL for usable ones) and ``records``, the body
-    parsed once as an array of records (NULL for unusable ones)."""
-    parsed = payloads.withColumn("_parsed", F.from_json("body", RECORDS))
-    why = reason(F.col("_parsed"))
-    return parsed.select(
-        *payloads.columns, why.alias("reason"),
-        F.when(why.isNull(), F.col("_parsed")).alias("records"))
+    """Payload rows with ``reason`` (NULL for usable ones) and ``records``, the body parsed
+    once as an array of records (NULL for unusable ones; empty when no element is a record)."""
+    judged = payloads.select(*payloads.columns, reason().alias("reason"))
+    none = F.array().cast(RECORDS)
+    return judged.withColumn("records", F.when(
+        F.col("reason").isNull(), F.coalesce(F.from_json("body", RECORDS), none)))
 
 
 def quarantine(payloads: DataFrame) -> DataFrame:

@@ -115,13 +115,18 @@ class SnapshotStore:
         df = self.spark.read.parquet(path)
         return conform(df, schema) if schema is not None else df
 
+    def last_version(self, table: str) -> int:
+        """Number of the newest complete snapshot, 0 if there is none."""
+        return max([0, *self._versions(table)])
+
+    def next_version(self, table: str) -> int:
+        """Number that ``publish`` gives the next snapshot."""
+        names = fs.list_names(self.spark, self._path(table))
+        return max([0, *(int(m.group(1)) for e in names if (m := self._VERSION.match(e)))]) + 1
+
     def publish(self, table: str, df: DataFrame) -> str:
         """Write ``df`` as the next complete snapshot of ``table`` and return its path."""
-        versions = self._versions(table)
-        taken = {int(m.group(1)) for e in fs.list_names(self.spark, self._path(table))
-                 if (m := self._VERSION.match(e))}
-        nxt = max([0, *versions, *taken]) + 1
-        path = self._path(table, f"v={nxt:08d}")
+        path = self._path(table, f"v={self.next_version(table):08d}")
         df.write.mode("errorifexists").parquet(path)
         return path
 

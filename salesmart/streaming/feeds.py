@@ -27,12 +27,13 @@ from salesmart.sources import fs, payloads
 
 
 def read_stream(spark: SparkSession, folder: str, table: str, schema, files_per_batch: int = 1) -> DataFrame:
-    """A stream of the Parquet files of ``table`` in ``folder`` (``<table>.parquet`` or
-    files of a ``<table>`` directory)."""
-    return (spark.readStream.schema(schema)
-            .option("maxFilesPerTrigger", files_per_batch)
-            .option("pathGlobFilter", f"{table}*.parquet")
-            .parquet(folder))
+    """A stream of ``<table>.parquet`` in ``folder`` if that is a folder of part files, else of the
+    files there whose names start with ``table``."""
+    stream = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
+    path = f"{folder}/{table}.parquet"
+    if fs.is_dir(spark, path):
+        return stream.parquet(path)
+    return stream.option("pathGlobFilter", f"{table}*.parquet").parquet(folder)
 
 
 def _batch_dir(root: str, name: str, batch_id: int) -> str:

@@ -194,3 +194,39 @@ def test_settlement_cap(spark, sf001):
     assert len(capped) == 10
     ids = sorted(r.rrd_id for r in full.collect())
     assert [r.rrd_id for r in capped] == ids[:10]
+
+
+def test_a_body_counts_only_as_one_whole_json_array(spark):
+    # Bodies made up for the test.
+    from salesmart.sources import payloads
+
+    wanted = {'[{"a":1}]': None, '[1,2]': None, "[]": None, '[{"a":1}] garbage': "malformed", "[{'a':1}]": "malformed",
+              "1,2": "malformed", '{"a":1}': "not_array", '[{"a":1}': "malformed", " ": "empty"}
+    rows = [(k, "sales", 200, body) for k, body in enumerate(wanted)]
+    found = payloads.classify(spark.createDataFrame(rows, "payload_id long, feed string, http_status int, body string"))
+    assert {r.body: r.reason for r in found.collect()} == wanted
+
+
+def test_a_load_stopped_between_its_writes_appends_nothing_twice(spark, sf001, scratch, monkeypatch):
+    from salesmart import schemas
+    from salesmart.plans import ingest
+    from salesmart.sources.tables import SnapshotStore, read_table
+
+    landed = read_table(spark, sf001, "feed_payloads")
+    calm, broken = SnapshotStore(spark, scratch + "/calm"), SnapshotStore(spark, scratch + "/broken")
+    ingest.incremental_load(spark, landed, calm)
+    publish = SnapshotStore.publish
+
+    def stop(self, table, df):
+        if table == "sales_feed":
+            raise RuntimeError("stopped")
+        return publish(self, table, df)
+
+    monkeypatch.setattr(SnapshotStore, "publish", stop)
+    with pytest.raises(RuntimeError):
+        ingest.incremental_load(spark, landed, broken)
+    monkeypatch.undo()
+    ingest.incremental_load(spark, landed, broken)
+    for table in schemas.FEED_TABLES.values():
+        one, two = calm.read(table), broken.read(table)
+        assert (one is None) == (two is None) and (one is None or one.count() == two.count())

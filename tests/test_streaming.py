@@ -72,3 +72,16 @@ def test_subject_units_update_with_late_rows(spark, sf01, scratch):
                abs(sum(case when quantity < 0 then quantity else 0 end)) as returned
         from sales_all where subject is not null group by 1, 2""")
     assert rows_of_spark(got) == rows_of_spark(want)
+
+
+def test_a_table_stored_as_a_folder_is_streamed_whole(spark, sf001, scratch):
+    from salesmart import schemas
+    from salesmart.streaming import feeds
+
+    rows = spark.read.parquet(f"{sf001}/sales_feed.parquet")
+    rows.repartition(3).write.parquet(f"{scratch}/in/sales_feed.parquet")
+    stream = feeds.read_stream(spark, f"{scratch}/in", "sales_feed", schemas.TABLE_SCHEMAS["sales_feed"])
+    query = (stream.writeStream.format("parquet").option("path", f"{scratch}/out")
+             .option("checkpointLocation", f"{scratch}/state").trigger(availableNow=True).start())
+    query.awaitTermination()
+    assert spark.read.parquet(f"{scratch}/out").count() == rows.count()
