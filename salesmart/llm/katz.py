@@ -76,10 +76,12 @@ def fit_katz(pairs: DataFrame, folder: str) -> tuple[int, int]:
     unigram = (F.col("u") + ADDED) / (tokens + ADDED * (distinct + 1))
     sums = counts.join(words.select("word", F.col("c").alias("u")), "word").groupBy("history").agg(
         F.sum("c").alias("total"), F.sum(kept).alias("kept"), F.sum(unigram).alias("covered"))
-    sums.select("history", "total", F.log10((1 - F.col("kept") / F.col("total")) / (1 - F.col("covered"))).alias("backoff"),
+    # Frequent pairs alone have no discount; at least half a count is always left for unseen words.
+    share = F.least(F.col("kept"), F.col("total") - 0.5) / F.col("total")
+    sums.select("history", (share / F.col("kept")).alias("each"), F.log10((1 - share) / (1 - F.col("covered"))).alias("backoff"),
                 ).write.parquet(f"{folder}/histories")
-    totals = spark.read.parquet(f"{folder}/histories").select("history", "total")
-    counts.join(totals, "history").select("history", "word", F.log10(kept / F.col("total")).alias("logp")).write.parquet(
+    each = spark.read.parquet(f"{folder}/histories").select("history", "each")
+    counts.join(each, "history").select("history", "word", F.log10(kept * F.col("each")).alias("logp")).write.parquet(
         f"{folder}/pairs")
     return tokens, distinct
 
