@@ -1,5 +1,5 @@
 """The panel, pinned-order forecasts and dashboard tables written as plain SQL (DuckDB
-dialect) over the feed tables, stating what :mod:`salesmart.operators.series`,
+dialect) over the mart as table ``daily_sales``, stating what :mod:`salesmart.operators.series`,
 :mod:`salesmart.operators.forecast` and :mod:`salesmart.operators.reports` return.
 
 The (0,1,0)(0,1,0) model with period 12 is written from its closed forms: with T the
@@ -10,7 +10,6 @@ factor sum_{j<h} (floor(j/12)+1)^2 is written as the block sum
 
 from __future__ import annotations
 
-from salesmart.operators.mart_sql import DAILY_SALES_MART_SQL
 from salesmart.operators.reports import DASHBOARD_FORECAST_SUBJECT, DASHBOARD_SUBJECTS
 
 Z95 = 1.959963984540054
@@ -24,7 +23,7 @@ def _panel(keys: list[str], subjects: list[str] | None = None) -> str:
         keep = " and subject in (" + ", ".join("'" + s.replace("'", "''") + "'" for s in subjects) + ")"
     on = " and ".join(f"g.{c} = u.{c}" for c in keys)
     return f"""(
-with m as ({DAILY_SALES_MART_SQL}),
+with m as (select * from daily_sales),
 u as (select {k}, day, cast(sum(sum_sales) as double) as s from m
       where {nonnull}{keep} group by {k}, day),
 b as (select min(day) as lo, max(day) as hi from u),
@@ -121,7 +120,7 @@ select * from ({FIXED_ORDER_FORECAST_SQL}) where subject in ({_LISTED})
 """
 
 DASHBOARD_SUBJECT_MATRIX_SQL = f"""
-with m as ({DAILY_SALES_MART_SQL}),
+with m as (select * from daily_sales),
 u as (select day, subject, cast(sum(sum_sales) as bigint) as units from m
       where subject in ({_LISTED}) group by day, subject),
 d as (select distinct day from u where subject = '{DASHBOARD_SUBJECTS[0]}'),
@@ -131,7 +130,7 @@ from d cross join s left join u on u.day = d.day and u.subject = s.subject
 """
 
 DASHBOARD_HISTORY_FORECAST_SQL = f"""
-with m as ({DAILY_SALES_MART_SQL}),
+with m as (select * from daily_sales),
 h as (select day, cast(sum(sum_sales) as bigint) as sum_sales, avg(avg_forPay) as avg_forPay
       from m where subject = '{DASHBOARD_FORECAST_SUBJECT}' group by day),
 f as (select * from ({FIXED_ORDER_FORECAST_SQL}) where subject = '{DASHBOARD_FORECAST_SUBJECT}')
@@ -139,3 +138,12 @@ select coalesce(h.day, f.day) as day, h.sum_sales, h.avg_forPay, f.forecast, f.c
   f.confint_upper
 from h full outer join f on h.day = f.day
 """
+
+# Units per subject and day, a NULL subject being its own group.
+SUBJECT_DAILY_UNITS_SQL = "select subject, day, cast(sum(sum_sales) as bigint) as sum_sales from daily_sales group by all"
+
+# Units and the plain mean of the rows' average payouts, per named subject and day.
+SUBJECT_DAILY_UNITS_PAYOUT_SQL = """
+select subject, day, cast(sum(sum_sales) as bigint) as sum_sales, avg(avg_forPay) as avg_forPay
+from daily_sales where subject is not null group by subject, day
+"""

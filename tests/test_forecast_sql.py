@@ -3,10 +3,12 @@ import os
 import pytest
 
 from oracle import assert_same, duck
-from salesmart.operators import forecast_sql, mart_sql
+from salesmart.operators import forecast_sql
 from salesmart.plans import forecasting, marts
 
 CASES = [
+    (marts.subject_daily_units, "SUBJECT_DAILY_UNITS_SQL"),
+    (marts.subject_daily_units_payout, "SUBJECT_DAILY_UNITS_PAYOUT_SQL"),
     (forecasting.training_panel, "TRAINING_PANEL_SQL"),
     (forecasting.training_date_bounds, "TRAINING_DATE_BOUNDS_SQL"),
     (forecasting.series_observation_counts, "SERIES_OBSERVATION_COUNTS_SQL"),
@@ -22,20 +24,27 @@ CASES = [
 ]
 
 
+@pytest.fixture(scope="module")
+def mart_tables(spark, tmp_path_factory):
+    """The mart of each scale as Parquet files."""
+    root = tmp_path_factory.mktemp("marts")
+    for scale in ("odd", "sf0.001"):
+        marts.daily_sales_mart(spark, os.path.join(os.environ["TEST_DATA_DIR"], scale)).write.parquet(f"{root}/{scale}")
+    return root
+
+
 @pytest.mark.parametrize("job, sql", CASES, ids=[c[1] for c in CASES])
 @pytest.mark.parametrize("scale", ["odd", "sf0.001"])
-def test_forecast_jobs_match_sql(spark, job, sql, scale):
+def test_forecast_jobs_match_sql(spark, mart_tables, job, sql, scale):
     folder = os.path.join(os.environ["TEST_DATA_DIR"], scale)
-    assert_same(job(spark, folder), duck(folder), getattr(forecast_sql, sql))
+    con = duck(folder)
+    con.execute(f"create view daily_sales as select * from read_parquet('{mart_tables}/{scale}/*.parquet')")
+    assert_same(job(spark, folder), con, getattr(forecast_sql, sql))
 
 
-@pytest.mark.parametrize("job, sql", [
-    (marts.sku_calendar, mart_sql.SKU_CALENDAR_SQL),
-    (marts.subject_daily_units, mart_sql.SUBJECT_DAILY_UNITS_SQL),
-    (marts.subject_daily_units_payout, mart_sql.SUBJECT_DAILY_UNITS_PAYOUT_SQL),
-])
-def test_mart_views_match_sql(spark, sf001, job, sql):
-    assert_same(job(spark, sf001), duck(sf001), sql)
+def test_calendar_holds_each_key_and_day_once(spark, sf001):
+    calendar = marts.sku_calendar(spark, sf001)
+    assert calendar.count() == calendar.distinct().count() == 1095 * marts.sku_universe(spark, sf001).count()
 
 
 def test_panel_filter_takes_range_from_kept_subjects(spark, sf01):

@@ -1,11 +1,13 @@
 import datetime as dt
+import os
 from decimal import Decimal
 
 import pytest
 from pyspark.sql import functions as F
 
-from oracle import assert_same, duck
-from salesmart.operators import mart, mart_sql
+import mart_checker
+from mart_checker import KEY, assert_same_rows, mart_rows
+from salesmart.operators import mart
 from salesmart.schemas import PURCHASES, SALES, STOCK
 from salesmart.sources.tables import read_table
 
@@ -14,43 +16,47 @@ def feeds(spark, folder):
     return [read_table(spark, folder, n) for n in ("sales_feed", "purchases", "stock")]
 
 
-@pytest.mark.parametrize("options, sql", [
-    ({}, mart_sql.DAILY_SALES_MART_SQL),
-    ({"join_on": "sku"}, mart_sql.MART_SKU_JOIN_SQL),
-    ({"keep_order_only_days": True}, mart_sql.MART_KEEP_ORDER_DAYS_SQL),
+def collected(*tables):
+    return [[r.asDict() for r in t.collect()] for t in tables]
+
+
+@pytest.mark.parametrize("scale", ["sf0.001", "odd"])
+@pytest.mark.parametrize("options, checked", [
+    ({}, {}),
+    ({"join_on": "sku"}, {"full_key": True}),
+    ({"keep_order_only_days": True}, {"keep_orders": True}),
 ])
-def test_mart_matches_dense_sql(spark, sf001, options, sql):
-    s, p, k = feeds(spark, sf001)
-    got = mart.daily_sales(s, p, k, "2021-01-01", "2023-12-31", **options)
-    assert_same(got, duck(sf001), sql)
+def test_mart_equals_plain_loops(spark, scale, options, checked):
+    tables = feeds(spark, os.path.join(os.environ["TEST_DATA_DIR"], scale))
+    got = mart.daily_sales(*tables, "2021-01-01", "2023-12-31", **options)
+    assert_same_rows(got.collect(), mart_rows(*collected(*tables), **checked))
 
 
 def test_mart_supplies_from_deliveries(spark, sf001):
-    s, p, k = feeds(spark, sf001)
-    sup = read_table(spark, sf001, "supplies")
-    got = mart.daily_sales(s, p, k, "2021-01-01", "2023-12-31", supplies=sup)
-    assert_same(got, duck(sf001), mart_sql.MART_SUPPLIES_FROM_DELIVERIES_SQL)
+    tables, supplies = feeds(spark, sf001), read_table(spark, sf001, "supplies")
+    got = mart.daily_sales(*tables, "2021-01-01", "2023-12-31", supplies=supplies)
+    assert_same_rows(got.collect(), mart_rows(*collected(*tables), supplies=collected(supplies)[0]))
 
 
-@pytest.mark.parametrize("name", ["DAILY_SALES_RETURNS_SQL", "DAILY_ORDERS_SQL",
-                                  "DAILY_STOCK_SQL", "SKU_UNIVERSE_SQL"])
-def test_aggregates_match_sql(spark, sf001, name):
-    s, p, k = feeds(spark, sf001)
-    got = {
-        "DAILY_SALES_RETURNS_SQL": lambda: mart.daily_sales_returns(s),
-        "DAILY_ORDERS_SQL": lambda: mart.daily_orders(p),
-        "DAILY_STOCK_SQL": lambda: mart.daily_stock(k),
-        "SKU_UNIVERSE_SQL": lambda: mart.sku_universe(s, p, k),
-    }[name]()
-    assert_same(got, duck(sf001), getattr(mart_sql, name))
-
-
-def test_mart_on_odd_rows(spark):
-    import os
-    folder = os.path.join(os.environ["TEST_DATA_DIR"], "odd")
-    s, p, k = feeds(spark, folder)
-    got = mart.daily_sales(s, p, k, "2021-01-01", "2023-12-31")
-    assert_same(got, duck(folder), mart_sql.DAILY_SALES_MART_SQL)
+@pytest.mark.parametrize("job, table, key, time, measures", [
+    (mart.daily_sales_returns, 0, KEY, "date", mart_checker.sales_measures),
+    (mart.daily_orders, 1, KEY, "date", mart_checker.order_measures),
+    (mart.daily_stock, 2, KEY[:3], "lastChangeDate",
+     lambda rows: mart_checker.stock_measures(rows) | mart_checker.delivery_measures(rows)),
+])
+def test_aggregates_equal_plain_loops(spark, sf001, job, table, key, time, measures):
+    feed = feeds(spark, sf001)[table]
+    got = job(feed)
+    want = [dict(zip(key, values)) | {"day": day} | found
+            for (values, day), found in mart_checker.by_day(collected(feed)[0], key, time, measures).items()]
+    assert_same_rows(got.collect(), [[row[c] for c in got.columns] for row in want])
+
+
+def test_universe_holds_each_key_once(spark, sf001):
+    tables = feeds(spark, sf001)
+    got = mart.sku_universe(*tables)
+    want = {tuple(r[c] for c in got.columns) for rows in collected(*tables) for r in rows}
+    assert_same_rows(got.collect(), want)
 
 
 def _row(schema, **values):

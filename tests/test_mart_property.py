@@ -1,15 +1,13 @@
-"""Random small feeds: the mart equals its dense-calendar definition in SQL."""
+"""Random small feeds: the mart equals plain loops over its definition."""
 
 import datetime as dt
-import os
 from decimal import Decimal
 
-import duckdb
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 
-from oracle import rows_of_spark, _close, _norm
-from salesmart.operators import mart, mart_sql
+from mart_checker import assert_same_rows, mart_rows
+from salesmart.operators import mart
 from salesmart.schemas import PURCHASES, SALES, STOCK
 
 ARTICLES = ["A", "B", None]
@@ -42,20 +40,9 @@ def _frame(spark, schema, rows, ts_col, qty_col, price_col):
 @settings(max_examples=6, deadline=None, suppress_health_check=list(HealthCheck))
 @given(sales=st.lists(line, max_size=12), orders=st.lists(line, max_size=6),
        stock=st.lists(line, max_size=8), sku=st.booleans())
-def test_mart_equals_dense_definition(spark, scratch, sales, orders, stock, sku):
+def test_mart_equals_its_definition(spark, sales, orders, stock, sku):
     s = _frame(spark, SALES, sales, "lastChangeDate", "quantity", "totalPrice")
     p = _frame(spark, PURCHASES, orders, "lastChangeDate", "quantity", "totalPrice")
     k = _frame(spark, STOCK, stock, "lastChangeDate", "quantity", "Price")
-    folder = os.path.join(scratch, f"run{len(sales)}{len(orders)}{len(stock)}{int(sku)}")
-    con = duckdb.connect()
-    for name, df in [("sales_feed", s), ("purchases", p), ("stock", k)]:
-        path = os.path.join(folder, name)
-        df.write.mode("overwrite").parquet(path)
-        con.execute(f"create view {name} as select * from read_parquet('{path}/*.parquet')")
-    got = rows_of_spark(mart.daily_sales(s, p, k, "2021-01-01", "2023-12-31",
-                                         join_on="sku" if sku else "article_size"))
-    sql = mart_sql.MART_SKU_JOIN_SQL if sku else mart_sql.DAILY_SALES_MART_SQL
-    want = sorted((tuple(_norm(x) for x in r) for r in con.execute(sql).fetchall()), key=repr)
-    assert len(got) == len(want)
-    for g, w in zip(got, want):
-        assert all(_close(a, b) for a, b in zip(g, w)), (g, w)
+    got = mart.daily_sales(s, p, k, "2021-01-01", "2023-12-31", join_on="sku" if sku else "article_size")
+    assert_same_rows(got.collect(), mart_rows(*([r.asDict() for r in t.collect()] for t in (s, p, k)), full_key=sku))
