@@ -18,33 +18,40 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from salesmart.llm.components import connected_components
-from salesmart.llm.text import documents, map_arrow, spaced_words, text_slices
+from salesmart.llm.text import documents, map_arrow, text_slices, word_hashes
 from salesmart.sources.tables import cut_lineage, new_run_dir
 
 COUNTERS = 1 << 20   # of the shingle sketch
 BITMAP = 16          # 64-bit words of a document's bitmap
 STARS = 2            # rounds of comparing each node with one other before all pairs left are compared
-MEMBERS = 1 << 22    # bits of the filter for nodes that a pair names
 
 _ODD = [np.uint64(x) for x in (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0x27D4EB2F165667C5)]
 
 
-def shingle_hashes(text: str | None, width: int) -> np.ndarray:
-    """Sorted distinct 64-bit hashes of a text's shingles; a shorter text is one shingle."""
-    words = spaced_words(text)
-    if not words:
-        return np.zeros(0, np.uint64)
-    hashed = np.fromiter(map(xxhash.xxh64_intdigest, words), np.uint64, len(words))
-    width = min(width, len(words))
-    mixed = np.full(len(words) - width + 1, width, np.uint64)
-    for k in range(width):
-        mixed = (mixed ^ hashed[k: len(words) - width + 1 + k]) * _ODD[k % 4]
+def shingle_sets(texts: list[str | None], width: int) -> list[np.ndarray]:
+    """Sorted distinct 64-bit hashes of each text's shingles; a shorter text is one shingle."""
+    words, sizes = word_hashes(texts)
+    mixed, ends = _mix(words, width), np.cumsum(sizes)
+    sets = []
+    for start, end in zip(ends - sizes, ends):
+        found = mixed[start: end - width + 1] if end - start >= width else _mix(words[start:end], end - start)
+        found = np.sort(found)
+        sets.append(found[np.append(True, found[1:] != found[:-1])] if len(found) else found)
+    return sets
+
+
+def _mix(words: np.ndarray, width: int) -> np.ndarray:
+    """One hash for every ``width`` consecutive words; none without words."""
+    count = len(words) - width + 1 if width else 0
+    mixed = np.full(max(count, 0), width, np.uint64)
+    for k in range(width if count > 0 else 0):
+        mixed = (mixed ^ words[k: count + k]) * _ODD[k % 4]
         mixed ^= mixed >> np.uint64(29)
-    return np.unique(mixed)
+    return mixed
 
 
 def _node(hashes: np.ndarray) -> int:
@@ -58,6 +65,17 @@ def _bitmap(hashes: np.ndarray) -> np.ndarray:
     return np.packbits(bits.astype(np.uint8)).view(np.int64)
 
 
+def _copy() -> Column:
+    """Tells different texts apart."""
+    return F.xxhash64("text")
+
+
+def _written(df: DataFrame, purpose: str) -> DataFrame:
+    path = new_run_dir(df.sparkSession, purpose)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def _shingle_counts(docs: DataFrame, width: int) -> np.ndarray:
     """How many documents hold a shingle, by hashed counter, over all documents."""
     slices = 64
@@ -65,7 +83,7 @@ def _shingle_counts(docs: DataFrame, width: int) -> np.ndarray:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(COUNTERS, np.uint32)
         for batch in text_slices(batches):
-            sets = [shingle_hashes(t, width) for t in batch.column(0).to_pylist()]
+            sets = shingle_sets(batch.column(0).to_pylist(), width)
             if sets:
                 total += np.bincount(np.concatenate(sets) % np.uint64(COUNTERS), minlength=COUNTERS).astype(np.uint32)
         parts = [x.tobytes() for x in total.reshape(slices, -1)]
@@ -83,13 +101,13 @@ def _shingle_counts(docs: DataFrame, width: int) -> np.ndarray:
 
 
 def _features(docs: DataFrame, width: int, percent: int) -> DataFrame:
-    """doc_id, node, size, bitmap and the rarest shingles (keys) of every document."""
+    """doc_id, copy, node, size, bitmap and the rarest shingles (keys) of every document."""
     shared = docs.sparkSession.sparkContext.broadcast(_shingle_counts(docs, width))
 
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         common = shared.value
         for batch in text_slices(batches):
-            sets = [shingle_hashes(t, width) for t in batch.column(1).to_pylist()]
+            sets = shingle_sets(batch.column(1).to_pylist(), width)
             keys = []
             for s in sets:
                 # A set as similar as asked for misses at most this many shingles of this one.
@@ -97,42 +115,39 @@ def _features(docs: DataFrame, width: int, percent: int) -> DataFrame:
                 rare = np.lexsort((s, common[s % np.uint64(COUNTERS)]))[: spare + 1]
                 keys.append(s[rare].view(np.int64))
             yield pa.record_batch([
-                batch.column(0), pa.array([_node(s) if len(s) else None for s in sets], pa.int64()),
+                batch.column(0), batch.column(2), pa.array([_node(s) if len(s) else None for s in sets], pa.int64()),
                 pa.array([len(s) for s in sets], pa.int64()),
                 pa.array([_bitmap(s) for s in sets], pa.list_(pa.int64())), pa.array(keys, pa.list_(pa.int64()))],
-                names=["doc_id", "node", "size", "bitmap", "keys"])
+                names=["doc_id", "copy", "node", "size", "bitmap", "keys"])
 
-    return map_arrow(docs, measure, "doc_id long, node long, size long, bitmap array<long>, keys array<long>")
+    rows = docs.select("doc_id", "text", _copy().alias("copy"))
+    return map_arrow(rows, measure, "doc_id long, copy long, node long, size long, bitmap array<long>, keys array<long>")
 
 
 def _similar_pairs(docs: DataFrame, nodes: DataFrame, pairs: DataFrame, width: int, percent: int) -> DataFrame:
     """The candidate pairs (a, b) of nodes that reach the threshold."""
-    one, two = (nodes.select(F.col("node").alias(x), F.col("size").alias(f"size_{x}"), F.col("bitmap").alias(f"bits_{x}"))
-                for x in "ab")
+    one, two = (nodes.select(F.col("node").alias(x), F.col("size").alias(f"size_{x}"), F.col("bitmap").alias(f"bits_{x}"),
+                             F.col("copy").alias(f"copy_{x}")) for x in "ab")
     joined = pairs.join(one, "a").join(two, "b")
     differ = sum((F.bit_count(F.get("bits_a", F.lit(k)).bitwiseXOR(F.get("bits_b", F.lit(k)))) for k in range(BITMAP)), F.lit(0))
     both = F.col("size_a") + F.col("size_b")
     # overlap <= (both - differ) / 2, and similar pairs have overlap * (100 + percent) >= percent * both.
     may_pass = (both - differ) * (100 + percent) >= 2 * percent * both
-    left = cut_lineage(joined.where(may_pass).select("a", "b"))
+    left = _written(joined.where(may_pass).select("a", "b", "copy_a", "copy_b"), "near-pairs")
 
-    named = left.select(F.explode(F.array("a", "b")).alias("node")).distinct()
-    bits = named.select(F.pmod("node", F.lit(MEMBERS)).cast("int").alias("bit")).distinct().toPandas()["bit"]
-    members = np.zeros(MEMBERS, bool)
-    members[bits.to_numpy()] = True
-    shared = docs.sparkSession.sparkContext.broadcast(np.packbits(members))
+    # One text of each node that a pair names; a written table tells Spark whether it can be broadcast.
+    named = _written(left.select(F.explode(F.array("copy_a", "copy_b")).alias("copy")).distinct(), "near-texts")
 
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        wanted = np.unpackbits(shared.value)
         for batch in text_slices(batches):
-            found = {}
-            for text in batch.column(0).to_pylist():
-                hashes = shingle_hashes(text, width)
-                if len(hashes) and wanted[(node := _node(hashes)) % MEMBERS]:
-                    found[node] = hashes.tobytes()
+            found = {_node(s): s.tobytes() for s in shingle_sets(batch.column(0).to_pylist(), width) if len(s)}
             yield pa.record_batch([pa.array(list(found), pa.int64()), pa.array(list(found.values()), pa.binary())],
                                   names=["node", "hashes"])
 
+    texts = docs.select("text", _copy().alias("copy")).join(named, "copy", "left_semi")
+    arrays = map_arrow(texts.select("text"), sets, "node long, hashes binary")
+    arrays = _written(arrays.groupBy("node").agg(F.first("hashes").alias("hashes")), "near-sets")
+
     def intersect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches):
             keep = []
@@ -142,10 +157,7 @@ def _similar_pairs(docs: DataFrame, nodes: DataFrame, pairs: DataFrame, width: i
                 keep.append(100 * overlap >= percent * (len(x) + len(y) - overlap))
             yield batch.select([0, 1]).filter(pa.array(keep, pa.bool_()))
 
-    arrays = map_arrow(docs.select("text"), sets, "node long, hashes binary")
-    arrays = arrays.join(named, "node", "left_semi").groupBy("node").agg(F.first("hashes").alias("hashes"))
-    arrays = cut_lineage(arrays)
-    full = left.join(arrays.toDF("a", "hashes_a"), "a").join(arrays.toDF("b", "hashes_b"), "b")
+    full = left.select("a", "b").join(arrays.toDF("a", "hashes_a"), "a").join(arrays.toDF("b", "hashes_b"), "b")
     return cut_lineage(map_arrow(full.select("a", "b", "hashes_a", "hashes_b"), intersect, "a long, b long"))
 
 
@@ -156,22 +168,20 @@ def near_copies(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame
     without words are linked with nothing. Sets and shingles are told apart by 64-bit hashes. Rows
     without an id may link others but are never a component's name. Other columns are ignored.
     """
-    spark = docs.sparkSession
     docs = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
-    path = new_run_dir(spark, "shingle-sets")
-    _features(docs, width, percent).write.parquet(path)
-    table = spark.read.parquet(path)
+    table = _written(_features(docs, width, percent), "shingle-sets")
     nodes = table.where("node is not null").groupBy("node").agg(
-        F.first("size").alias("size"), F.first("bitmap").alias("bitmap"), F.first("keys").alias("keys"))
-    path = new_run_dir(spark, "shingle-nodes")
-    nodes.write.parquet(path)
-    nodes = spark.read.parquet(path)
+        F.first("size").alias("size"), F.first("bitmap").alias("bitmap"), F.first("keys").alias("keys"),
+        F.first("copy").alias("copy"))
+    nodes = _written(nodes, "shingle-nodes")
 
     # Tiles: a rare shingle and a size band. Similar sets are in the same band or neighbours.
-    entries = nodes.select("node", "size", F.explode("keys").alias("key"))
+    # Dealt out by shingle once, for both the search for shared ones and the join with them.
+    entries = nodes.select("node", F.explode("keys").alias("key")).repartition("key")
     shared = entries.groupBy("key").agg(F.min("node").alias("low"), F.max("node").alias("high")).where("low < high")
     band = F.floor(F.log("size") / float(np.log(100 / percent) + 1e-9)).cast("int")
-    tiles = cut_lineage(entries.join(shared.select("key"), "key", "left_semi").select(
+    met = entries.join(shared.select("key"), "key", "left_semi").join(nodes.select("node", "size"), "node")
+    tiles = cut_lineage(met.select(
         "key", F.explode(F.array(band, band + 1)).alias("band"), "node", "size"))
 
     # Each node is first compared with one node per round, whatever the size of its tiles.
