@@ -12,9 +12,8 @@ from functools import lru_cache
 
 import numpy as np
 
-
-
 _MARKS = ".,;:!?*#$%&|()\"'"
+_TOGETHER = 64  # words encoded in one call
 
 
 class _WordIds:
@@ -59,11 +58,30 @@ class WordTokenizer:
 
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.encode_special_tokens = True
+        # Where a line feed is always an id of its own, it can part words that are encoded together.
+        feed = self.tokenizer.encode("\n", add_special_tokens=False).ids
+        self.feed = feed[0] if len(feed) == 1 else None
         self.first = _WordIds(self._encode, limit // 4)
         self.later = _WordIds(self._encode_later, limit)
 
     def _encode_later(self, words: list[str], spaced: bool = True) -> list[bytes]:
-        return self._encode([" " + w for w in words] if spaced else words)
+        if not spaced:
+            return self._encode(words)
+        if self.feed is None:
+            return self._encode([" " + w for w in words])
+        out = []
+        for k in range(0, len(words), _TOGETHER):
+            out += self._encode_together([f" {w}\n" for w in words[k: k + _TOGETHER]])
+        return out
+
+    def _encode_together(self, lines: list[str]) -> list[bytes]:
+        """Ids of each line without its line feed, from one call unless feeds don't part the lines."""
+        raw = self._encode(["".join(lines)])[0]
+        ends = np.flatnonzero(np.frombuffer(raw, "<u4") == self.feed) * 4
+        if len(ends) != len(lines) or any(x.count("\n") > 1 for x in lines):
+            return self._encode([x[:-1] for x in lines])
+        ends = ends.tolist()
+        return [raw[a:b] for a, b in zip([0, *[e + 4 for e in ends]], ends)]
 
     def _encode(self, texts: list[str], spaced: bool = False) -> list[bytes]:
         done = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
