@@ -8,15 +8,14 @@ no table has to fit anywhere.
 
 from __future__ import annotations
 
-from collections import Counter
 from collections.abc import Iterator
 
+import numpy as np
 import pyarrow as pa
-import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from salesmart.llm.text import documents, fold, map_arrow, spaced_words, text_slices
+from salesmart.llm.text import documents, fold, map_arrow, text_slices, word_hashes
 from salesmart.sources.tables import new_run_dir
 
 ADDED = 0.1     # to every unigram count, with one more word for all unknown ones
@@ -27,20 +26,23 @@ _PAIRS = "row long, train boolean, history long, word long, n long"
 
 def _pairs(docs: DataFrame) -> DataFrame:
     """Each document's distinct (history, word) pairs by 64-bit hash, with the end as its last word."""
-    end = xxhash.xxh64_intdigest(b" end") - (1 << 63)
+    odd, end = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xE17A1465B5D0C8F3)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches, 128):
-            columns: list[list] = [[], [], [], [], []]
-            for row, train, text in zip(*(c.to_pylist() for c in batch.columns)):
-                words = [xxhash.xxh64_intdigest(w) - (1 << 63) for w in spaced_words(text)] + [end]
-                found = Counter(zip([end, *words], words))
-                histories, nexts = zip(*found)
-                for column, values in zip(columns, ([row] * len(found), [train] * len(found), histories, nexts, found.values())):
-                    column.extend(values)
-            types = (pa.int64(), pa.bool_(), pa.int64(), pa.int64(), pa.int64())
-            yield pa.record_batch([pa.array(c, t) for c, t in zip(columns, types)],
-                                  names=["row", "train", "history", "word", "n"])
+            words, sizes = word_hashes(batch.column(2).to_pylist())
+            words = np.insert(words, np.cumsum(sizes), end)
+            doc = np.repeat(np.arange(len(sizes)), sizes + 1)
+            # The word before the first one is the end of the text before.
+            history = np.append(end, words[:-1])
+            pair = (history * odd ^ words) * odd
+            pair = (pair ^ pair >> np.uint64(32) ^ doc.astype(np.uint64)) * odd
+            _, at, n = np.unique(pair, return_index=True, return_counts=True)
+            rows = pa.array(doc[at])
+            yield pa.record_batch(
+                [batch.column(0).take(rows), batch.column(1).take(rows), pa.array(history[at].view(np.int64)),
+                 pa.array(words[at].view(np.int64)), pa.array(n.astype(np.int64))],
+                names=["row", "train", "history", "word", "n"])
 
     return map_arrow(docs.select("row", "train", "text"), count, _PAIRS)
 

@@ -37,11 +37,6 @@ def plain_words(text: str | None) -> list[bytes]:
     return text.encode("utf-8", "replace").translate(_PLAIN).split() if text else []
 
 
-def spaced_words(text: str | None) -> list[bytes]:
-    """Words between ASCII white space with A-Z lower-cased, as UTF-8."""
-    return text.encode("utf-8", "replace").lower().split() if text else []
-
-
 # For hashing words: a-z stand for A-Z too, white space is 0 and the byte 0 one that UTF-8 never uses.
 _LETTERS = bytes(0 if b == 32 or 9 <= b <= 13 else b or 255 for b in bytes(range(256)).lower())
 _BASE = 0xD6E8FEB86659FD93
@@ -50,7 +45,7 @@ _SEGMENT = 1 << 16  # bytes hashed at once
 
 
 def word_hashes(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
-    """64-bit hashes of the words of all texts (those of ``spaced_words``), and each text's number of words."""
+    """64-bit hashes of all words between ASCII white space, A-Z taken as a-z, and each text's number of words."""
     hashes, sizes = [np.zeros(0, np.uint64)], np.zeros(len(texts), np.int64)
     data = [t.encode("utf-8", "replace") if t else b"" for t in texts]
     first = 0
