@@ -128,6 +128,29 @@ def fixed_order_forecast(models: DataFrame, keys=("subject",), horizon: int = 30
     )
 
 
+def backtest(panel: DataFrame, horizon: int = 30, m: int = 12) -> DataFrame:
+    """Forecast errors of the pinned-order model at every month end, per subject.
+
+    An origin needs m+2 days up to it and ``horizon`` days after it. The model of an
+    origin is built from the days up to it alone, by running aggregates over one scan.
+    """
+    w = _series_window(["subject"])
+    so_far = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    models = seasonal_difference(panel, m=m).select(
+        "subject", F.col("day").alias("origin"), F.col("day").alias("max_train_date"), "t", "n_obs",
+        F.lit(m).alias("m"), F.avg(F.col("z") * F.col("z")).over(so_far).alias("sigma2"),
+        F.collect_list("y").over(w.rowsBetween(-m, Window.currentRow)).alias("y_tail"),
+        F.lit("ok").alias("status"),
+    ).where((F.col("origin") == F.last_day("origin")) & (F.col("t") >= m + 2) & (F.col("n_obs") - F.col("t") >= horizon))
+    ahead = fixed_order_forecast(models, keys=("subject", "origin"), horizon=horizon)
+    actual = F.col("sum_sales").cast("double")
+    inside = actual.between(F.col("confint_lower"), F.col("confint_upper"))
+    return ahead.join(panel.select("subject", "day", "sum_sales"), ["subject", "day"]).groupBy("subject", "origin").agg(
+        F.sum(actual).alias("actual_units"), F.sum("forecast").alias("forecast_units"),
+        F.avg(F.abs(F.col("forecast") - actual)).alias("mean_abs_error"),
+        F.avg(inside.cast("double")).alias("inside_share"))
+
+
 def fixed_order_in_sample(panel: DataFrame, keys=("subject",), m: int = 12,
                           value: str = "sum_sales") -> DataFrame:
     """One-step-ahead fitted values of the pinned model from day m+2 on:

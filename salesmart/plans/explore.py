@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from salesmart import schemas
-from salesmart.operators import explore, history, profile, reports
-from salesmart.plans.common import tables
+from salesmart.operators import explore, followup, history, profile, reports
+from salesmart.plans.common import HISTORY_END, tables
 
 RAW_TABLES = ["sales_feed", "purchases", "stock", "supplies", "settlement"]
 
@@ -105,3 +105,18 @@ def order_cancellations(spark: SparkSession, folder: str) -> DataFrame:
     orders = tables(spark, folder, "purchases")[0]
     latest = history.latest_versions(orders, "odid", schemas.PURCHASES, drop_null_key=True)
     return reports.order_cancellations(latest)
+
+
+def order_outcomes(spark: SparkSession, folder: str) -> DataFrame:
+    """Orders per subject and month: cancelled, sold, returned or open."""
+    return followup.order_outcomes(*tables(spark, folder, "purchases", "sales_feed"))
+
+
+def settlement_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
+    """Promised against settled payout per order line."""
+    return followup.settlement_reconciliation(*tables(spark, folder, "sales_feed", "settlement"))
+
+
+def stock_out_days(spark: SparkSession, folder: str) -> DataFrame:
+    """Days without stock per barcode, up to the end of the kept history."""
+    return followup.stock_out_days(tables(spark, folder, "stock")[0], HISTORY_END)

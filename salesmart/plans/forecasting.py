@@ -9,8 +9,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 
 from salesmart.operators import forecast as fc
-from salesmart.operators import reports, series
-from salesmart.plans.common import warehouse
+from salesmart.operators import reports, saved_models, series
+from salesmart.plans.common import tables, warehouse
 from salesmart.schemas import PANEL
 from salesmart.plans.marts import build_daily_sales, publish_daily_sales
 from salesmart.sources import csv_io, fs
@@ -158,15 +158,24 @@ def sarima_forecast(spark: SparkSession, folder: str, horizon: int = 30) -> Data
     return ahead.join(status, "subject", "right")
 
 
-def latest_model_version(spark: SparkSession, folder: str, model_root: str | None = None) -> DataFrame:
-    """The newest saved model set, chosen by the date it was saved under, one row per
-    series with its training bounds (``max_train_date`` is the last training day).
+def latest_model_version(spark: SparkSession, folder: str) -> DataFrame:
+    """The newest saved model set, by the date it was saved under, with its last training day."""
+    return saved_models.newest_set(tables(spark, folder, "saved_models")[0])
 
-    The pinned-order set is (re)saved under its date first, so there is always a set to
-    load; sets saved under other dates are kept and the greatest date wins."""
-    root = model_root or os.path.join(warehouse(spark, folder).root, "models_fixed_order")
-    fixed_order_model_set(spark, folder, model_root=root)
-    return fc.load_model_set(spark, root).select("subject", *fc.MODEL_COLUMNS)
+
+def saved_model_forecast(spark: SparkSession, folder: str) -> DataFrame:
+    """The daily run: forecasts of the newest saved set replace the forecast table; models that
+    can't be used are reported beside them."""
+    store = warehouse(spark, folder)
+    path = store.publish("saved_model_forecasts", saved_models.forecast_saved(latest_model_version(spark, folder)))
+    out = spark.read.parquet(path)
+    store.publish("daily_sales_forecasts_long", out.where("status = 'ok'").drop("status"))
+    return out
+
+
+def forecast_backtest(spark: SparkSession, folder: str) -> DataFrame:
+    """How good the 30-day forecasts would have been at every past month end."""
+    return fc.backtest(_panel(spark, folder))
 
 
 def forecast_refresh(spark: SparkSession, folder: str, calcdate=None, horizon: int = 30,
