@@ -3,7 +3,8 @@
 Pages of one host share a template, so their article sits in the same kind of container. Each page
 scores its containers by how much running text they hold; in Spark, the pages of a host
 vote with these scores on generalised tag-and-class paths. Every page is then read again with the
-winning path of its host. A page without that path uses its own best container.
+winning path of its host, widened to the whole article around it. A page without that path uses its
+own best container.
 """
 
 from __future__ import annotations
@@ -42,19 +43,19 @@ _CLUTTER = re.compile(
 _BLOCK = "\n"
 
 
-def parse(page: str | None) -> list[tuple[str, str]]:
-    """Text pieces in page order as (container path, text); a piece that is ``_BLOCK`` ends a block.
+def parse(page: str | None) -> list[tuple[str, str, bool]]:
+    """Text pieces in page order as (container path, text, in a link); a piece that is ``_BLOCK`` ends a block.
 
     A path lists the containers around the text by tag and class, digits taken out. Skipped
     elements and clutter are left out. Unclosed and stray tags are tolerated.
     """
-    pieces: list[tuple[str, str]] = []
+    pieces: list[tuple[str, str, bool]] = []
     stack: list[tuple[str, str, bool]] = [("", "", False)]  # (tag, path, skipped)
-    at, page = 0, page or ""
+    at, page, linked = 0, page or "", False
 
     def add(text: str) -> None:
         if text and not stack[-1][2]:
-            pieces.append((stack[-1][1], text))
+            pieces.append((stack[-1][1], text, linked))
 
     for match in _MARKUP.finditer(page):
         add(html.unescape(page[at: match.start()]))
@@ -63,9 +64,11 @@ def parse(page: str | None) -> list[tuple[str, str]]:
         if not tag:
             continue
         if tag in BLOCKS:
-            pieces.append((stack[-1][1], _BLOCK))
+            pieces.append((stack[-1][1], _BLOCK, False))
         elif tag == "br":
             add(" ")
+        elif tag == "a":
+            linked = not match[2] and "href" in match[4].lower()
         if match[2]:
             depth = next((k for k in range(len(stack) - 1, 0, -1) if stack[k][0] == tag), 0)
             if depth:
@@ -75,18 +78,21 @@ def parse(page: str | None) -> list[tuple[str, str]]:
                 stack.pop()  # these end where the next one begins
             _, path, skipped = stack[-1]
             named = " ".join(a or b or c for _, a, b, c in _ATTRIBUTE.findall(match[4]))
-            clutter = tag not in ("body", "html", "article", "main") and bool(named and _CLUTTER.search(named))
+            article = any(outer[0] in ("article", "main") for outer in stack)
+            # The header of an article holds its headline.
+            marks = re.sub("header", "", named, flags=re.I) if article else named
+            clutter = tag not in ("body", "html", "article", "main") and bool(marks and _CLUTTER.search(marks))
             if tag in CONTAINERS:
                 path += "/" + ".".join([tag, *sorted(re.sub(r"\d+", "", named).split())])
-            stack.append((tag, path, skipped or tag in SKIPPED or clutter))
+            stack.append((tag, path, skipped or tag in SKIPPED and not (article and tag == "header") or clutter))
     add(html.unescape(page[at:]))
     return pieces
 
 
-def container_scores(pieces: list[tuple[str, str]]) -> dict[str, float]:
+def container_scores(pieces: list[tuple[str, str, bool]]) -> dict[str, float]:
     """Each container's share of the page's text, with nine tenths of what nested containers hold."""
     sizes: dict[str, float] = {}
-    for path, text in pieces:
+    for path, text, _ in pieces:
         size = len(text.strip())
         while path and size:
             sizes[path] = sizes.get(path, 0.0) + size
@@ -95,9 +101,30 @@ def container_scores(pieces: list[tuple[str, str]]) -> dict[str, float]:
     return {path: size / total for path, size in sizes.items()}
 
 
-def main_text(pieces: list[tuple[str, str]], path: str) -> str:
+def whole_article(pieces: list[tuple[str, str, bool]], path: str) -> str:
+    """The container around ``path`` that also holds the article's headline, lead and closing lines.
+
+    That is the nearest article or main. Without one, containers are added as long as the text they
+    add stands directly in them and is not mostly links.
+    """
+    outer = path
+    while outer:
+        if re.match(r"(?:article|main)(?:\.|$)", outer.rpartition("/")[2]):
+            return outer
+        outer = outer.rpartition("/")[0]
+    while (outer := path.rpartition("/")[0]) and not re.match(r"body(?:\.|$)", outer.rpartition("/")[2]):
+        added = [(where, len(text.strip()), linked) for where, text, linked in pieces
+                 if (where == outer or where.startswith(outer + "/")) and where != path
+                 and not where.startswith(path + "/") and text.strip()]
+        if any(where != outer for where, *_ in added) or sum(n if linked else -n for _, n, linked in added) > 0:
+            break
+        path = outer
+    return path
+
+
+def main_text(pieces: list[tuple[str, str, bool]], path: str) -> str:
     """Blocks inside ``path``, white space made single, joined by an empty line."""
-    inside = (text for where, text in pieces if where == path or where.startswith(path + "/"))
+    inside = (text for where, text, _ in pieces if where == path or where.startswith(path + "/"))
     blocks, current = [], []
     for text in [*inside, _BLOCK]:
         if text is _BLOCK:
@@ -144,9 +171,9 @@ def extract_pages(pages: DataFrame) -> DataFrame:
             texts = []
             for page, path in zip(batch.column(2).to_pylist(), batch.column(3).to_pylist()):
                 pieces = parse(page)
-                text = main_text(pieces, path) if path else ""
+                text = main_text(pieces, whole_article(pieces, path)) if path else ""
                 if not text and (own := container_scores(pieces)):
-                    text = main_text(pieces, min(own, key=lambda p: (-own[p], p)))
+                    text = main_text(pieces, whole_article(pieces, min(own, key=lambda p: (-own[p], p))))
                 elif not text:
                     text = main_text(pieces, "")
                 texts.append(text)

@@ -87,3 +87,13 @@ def test_only_the_article_is_extracted(spark):
     pages = spark.createDataFrame([(1, "http://a.org/1", page), (2, None, None), (3, "x", "plain")], "page_id long, url string, html string")
     texts = {r.page_id: r.text for r in host_paths.extract_pages(pages).collect()}
     assert texts == {1: "Title & more\n\nFirst part goes on\n\nSecond", 2: "", 3: "plain"}
+
+
+def test_the_headline_outside_the_inner_container_is_kept(spark):
+    body = "Running text of the article. " * 100
+    pages = [f"<body><div>Imprint</div><article><h1>Headline</h1><p>Lead<div class=body>{body}</div><p>End</article></body>",
+             f"<body><div>Imprint</div><article><header class=entry-header><h1>Headline</h1></header><p>Lead<div>{body}</div><p>End</article></body>",
+             f"<body><div>Imprint</div><div class=post><h1>Headline</h1><p>Lead<div class=body>{body}</div><p>End</div></body>"]
+    rows = [(k, f"http://{k}.org/", page) for k, page in enumerate(pages)]
+    for r in host_paths.extract_pages(spark.createDataFrame(rows, "page_id long, url string, html string")).collect():
+        assert r.text == f"Headline\n\nLead\n\n{body.strip()}\n\nEnd", r.page_id
