@@ -39,6 +39,10 @@ _CLUTTER = re.compile(
     r"(?:^|[\s_-])(?:ads?|advert\w*|banner|breadcrumbs?|comments?|consent|cookies?|disqus|footer|header|masthead|menu"
     r"|modal|nav|navbar|navigation|newsletter|notice|pagination|popup|promo\w*|related|share|sharing|sidebar|social"
     r"|sponsor\w*|subscribe|toolbar|widget)(?=$|[\s_-])", re.I)
+# Forms such as has-sidebar and no-ads describe what stands beside or inside an element, not the element.
+_BESIDE = re.compile(r"(?:^|(?<=[\s_-]))(?:has|no|with|without)[_-][^\s]*", re.I)
+# Clutter that can be longer than the article, so that its length says nothing.
+_LONG = re.compile(r"(?:^|[\s_-])(?:comments?|disqus|consent|cookies?)(?=$|[\s_-])", re.I)
 
 _BLOCK = "\n"
 
@@ -47,15 +51,25 @@ def parse(page: str | None) -> list[tuple[str, str, bool]]:
     """Text pieces in page order as (container path, text, in a link); a piece that is ``_BLOCK`` ends a block.
 
     A path lists the containers around the text by tag and class, digits taken out. Skipped
-    elements and clutter are left out. Unclosed and stray tags are tolerated.
+    elements and clutter are left out, unless they hold most of the articles' text (on a page
+    without article or main: most of its text). Unclosed and stray tags are tolerated.
     """
-    pieces: list[tuple[str, str, bool]] = []
-    stack: list[tuple[str, str, bool]] = [("", "", False)]  # (tag, path, skipped)
+    pieces: list[tuple[str, str, bool, tuple[int, ...]]] = []
+    stack: list[tuple[str, str, tuple[int, ...], bool]] = [("", "", (), False)]  # (tag, path, clutter around, in an article)
+    whole = [0, 0]  # characters outside links: all, and those in articles
+    held: list[list[int]] = []  # the same for each element of clutter
+    long: set[int] = set()
     at, page, linked = 0, page or "", False
 
     def add(text: str) -> None:
-        if text and not stack[-1][2]:
-            pieces.append((stack[-1][1], text, linked))
+        if text:
+            _, path, around, article = stack[-1]
+            pieces.append((path, text, linked, around))
+            if not linked:
+                size = len(text.strip())
+                for sums in (whole, *(held[k] for k in around)):
+                    sums[0] += size
+                    sums[1] += size * article
 
     for match in _MARKUP.finditer(page):
         add(html.unescape(page[at: match.start()]))
@@ -64,7 +78,7 @@ def parse(page: str | None) -> list[tuple[str, str, bool]]:
         if not tag:
             continue
         if tag in BLOCKS:
-            pieces.append((stack[-1][1], _BLOCK, False))
+            pieces.append((stack[-1][1], _BLOCK, False, ()))
         elif tag == "br":
             add(" ")
         elif tag == "a":
@@ -76,17 +90,27 @@ def parse(page: str | None) -> list[tuple[str, str, bool]]:
         elif tag not in VOID and not match[4].endswith("/") and tag in BLOCKS:
             if tag in ("p", "li", "td", "tr", "dd", "dt") and stack[-1][0] == tag:
                 stack.pop()  # these end where the next one begins
-            _, path, skipped = stack[-1]
+            _, path, around, article = stack[-1]
             named = " ".join(a or b or c for _, a, b, c in _ATTRIBUTE.findall(match[4]))
-            article = any(outer[0] in ("article", "main") for outer in stack)
-            # The header of an article holds its headline.
-            marks = re.sub("header", "", named, flags=re.I) if article else named
-            clutter = tag not in ("body", "html", "article", "main") and bool(marks and _CLUTTER.search(marks))
+            marks = _BESIDE.sub("", named)
+            if article:
+                marks = re.sub("header", "", marks, flags=re.I)  # of the article: it holds the headline
+            clutter = bool(marks and _CLUTTER.search(marks))
             if tag in CONTAINERS:
                 path += "/" + ".".join([tag, *sorted(re.sub(r"\d+", "", named).split())])
-            stack.append((tag, path, skipped or tag in SKIPPED and not (article and tag == "header") or clutter))
+            if tag in ("article", "main"):
+                article = article or not clutter  # single comments are often marked up as articles
+            elif tag in SKIPPED and not (article and tag == "header") or clutter and tag not in ("body", "html"):
+                around += (len(held),)
+                held.append([0, 0])
+                if _LONG.search(marks):
+                    long.add(len(held) - 1)
+                    article = False
+            stack.append((tag, path, around, article))
     add(html.unescape(page[at:]))
-    return pieces
+    kind = int(whole[1] > 0)
+    dropped = {k for k, sums in enumerate(held) if 2 * sums[kind] <= whole[kind] or not kind and k in long}
+    return [piece[:3] for piece in pieces if dropped.isdisjoint(piece[3])]
 
 
 def container_scores(pieces: list[tuple[str, str, bool]]) -> dict[str, float]:

@@ -97,3 +97,14 @@ def test_the_headline_outside_the_inner_container_is_kept(spark):
     rows = [(k, f"http://{k}.org/", page) for k, page in enumerate(pages)]
     for r in host_paths.extract_pages(spark.createDataFrame(rows, "page_id long, url string, html string")).collect():
         assert r.text == f"Headline\n\nLead\n\n{body.strip()}\n\nEnd", r.page_id
+
+
+def test_wrappers_named_after_clutter_keep_their_article(spark):
+    body, notes = "Running text of the article.", "<div id=comments><article class=comment>" + "I agree. " * 50 + "</article></div>"
+    pages = [f"<body><div class='content has-sidebar'><p>{body}</div></body>",
+             f"<body><div id=page class=no-sidebar><p>{body}</div>{notes}</body>",
+             f"<body><div class=sidebar-left><div class=ad>Buy</div><article>{body}</article></div>{notes}</body>",
+             f"<body><form id=page><nav><a href=/>{'Menu ' * 50}</a></nav><div>{body}</div></form></body>"]
+    rows = [(k, f"http://{k}.org/", page) for k, page in enumerate(pages)]
+    for r in host_paths.extract_pages(spark.createDataFrame(rows, "page_id long, url string, html string")).collect():
+        assert r.text == body, r.page_id
