@@ -37,12 +37,12 @@ FAMILIES = [
     ("eupl", "european", r"european union public licen[sc]e", ["1.2", "1.1", "1.0"]),
 ]
 
-# label, keyword, pattern: names whose version, if any, is part of the name.
+# label, keywords, pattern: names whose version, if any, is part of the name.
 NAMES = [
     ("mit", "mit", r"(?:the )?mit licen[sc]e"),
     ("mit", "expat", r"expat licen[sc]e"),
     ("mit-0", "attribution", r"mit no attribution"),
-    ("bsd-2-clause", "bsd", r"(?:simplified bsd|bsd 2 clause|2 clause bsd|freebsd)(?: licen[sc]e)?"),
+    ("bsd-2-clause", "bsd freebsd", r"(?:simplified bsd|bsd 2 clause|2 clause bsd)(?: licen[sc]e)?|freebsd licen[sc]e"),
     ("bsd-3-clause", "bsd", r"(?:new bsd|modified bsd|revised bsd|bsd 3 clause|3 clause bsd)(?: licen[sc]e)?"),
     ("bsd-4-clause", "bsd", r"(?:original bsd|old bsd|bsd 4 clause|4 clause bsd)(?: licen[sc]e)?"),
     ("bsd", "bsd", r"bsd (?:style )?licen[sc]e"),
@@ -81,7 +81,7 @@ NAMES = [
     ("public-domain", "domain", r"(?:released|placed|dedicated|is) (?:in|into|to) the public domain"),
 ]
 
-# label, keyword, pattern: sentences that give a license away without naming it.
+# label, keywords, pattern: sentences that give a license away without naming it.
 CLAUSES = [
     ("mit", "charge", r"permission is hereby granted free of charge to any person obtaining a copy"),
     ("isc", "fee", r"permission to use copy modify and (?:or )?distribute this software for any purpose with or without fee"),
@@ -98,24 +98,29 @@ CLAUSES = [
     ("boost", "organization", r"permission is hereby granted free of charge to any person or organization obtaining a copy"),
     ("cc0", "waived", r"waived all copyright and related or neighboring rights"),
     ("proprietary", "proprietary", r"(?:proprietary and confidential|confidential and proprietary)"),
-    ("proprietary", "consent", r"without (?:the )?(?:prior|express|prior express) written (?:consent|permission)"),
-    ("proprietary", "unauthorized", r"unauthori[sz]ed (?:copying|use|distribution|reproduction)"),
+    ("proprietary", "written", r"without (?:the )?(?:prior|express|prior express) written (?:consent|permission)"),
+    ("proprietary", "unauthorized unauthorised", r"unauthori[sz]ed (?:copying|use|distribution|reproduction)"),
 ]
 
 NOTICES = [
     ("copyright", "copyright", r"copyright (?:c )?(?:19|20)[0-9]{2}"),
-    ("licensed", "licensed", r"licen[sc]ed under (?:the )?(?:terms of )?(?:the )?[^ ]+(?: licen[sc]e)?"),
+    ("licensed", "licensed licenced", r"licen[sc]ed under (?:the )?(?:terms of )?(?:the )?[^ ]+(?: licen[sc]e)?"),
     ("reserved", "reserved", r"(?:all|some|no) rights reserved"),
 ]
 
 
 def license_rules() -> list[tuple[int, str, str, str]]:
-    """All rules in order as (priority, label, keyword, pattern over single-spaced words)."""
+    """All rules in order as (priority, label, keywords, pattern over single-spaced words).
+
+    Every text that a pattern matches holds one of the rule's keywords as a whole word.
+    """
     rules = []
     for label, keyword, name, versions in FAMILIES:
         for version in versions:
             full, spaced = f"{label}-{version}", version.replace(".", " ")
-            rules += [(1, full, label, rf"{label} ?v? ?{spaced}(?: only| or later)?"),
+            number = spaced.split()[0]
+            forms = f"{label} {label}v {label}{number} {label}v{number}"  # GPL 3, GPLv 3, GPL3 and GPLv3
+            rules += [(1, full, forms, rf"{label} ?v? ?{spaced}(?: only| or later)?"),
                       (2, full, keyword, rf"{name}(?: version| v)? ?v?{spaced}(?: or (?:any )?later(?: version)?)?")]
         rules += [(3, label, keyword, name), (3, label, label, rf"(?:gnu )?{label}(?: licen[sc]e)?")]
     for kind in ("by", "by sa", "by nc", "by nd", "by nc sa", "by nc nd"):
@@ -182,9 +187,9 @@ def scan_licenses(docs: DataFrame) -> DataFrame:
     """
     rules = license_rules()
     table = F.array(*[F.struct(F.lit(p).alias("priority"), F.lit(k).alias("rank"), F.lit(label).alias("label"),
-                               F.lit(keyword).alias("keyword"), F.lit(pattern).alias("pattern"))
-                      for k, (p, label, keyword, pattern) in enumerate(rules)])
-    keywords = F.array(*[F.lit(k) for k in sorted({r[2] for r in rules})])
+                               F.array(*map(F.lit, words.split())).alias("keywords"), F.lit(pattern).alias("pattern"))
+                      for k, (p, label, words, pattern) in enumerate(rules)])
+    keywords = F.array(*[F.lit(k) for k in sorted({word for r in rules for word in r[2].split()})])
     text = F.coalesce(F.col("text").cast("string"), F.lit(""))
     rows = docs.select(F.col("doc_id").cast("long"), F.array_remove(F.split(F.lower(text), BREAKS), "").alias("words"))
     rows = rows.select("*", F.arrays_overlap("words", keywords).alias("near"))
@@ -197,7 +202,7 @@ def scan_licenses(docs: DataFrame) -> DataFrame:
 
     def detect(passage: Column) -> Column:
         joined = F.concat(F.lit(" "), F.array_join(passage["words"], " "), F.lit(" "))
-        active = F.filter(table, lambda rule: F.array_contains(passage["words"], rule["keyword"]))
+        active = F.filter(table, lambda rule: F.arrays_overlap(passage["words"], rule["keywords"]))
         return F.struct(passage["own"].alias("own"), passage["first"].alias("first"),
                         F.flatten(F.transform(active, lambda rule: _matches(joined, rule))).alias("found"))
 

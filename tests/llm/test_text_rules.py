@@ -3,7 +3,7 @@ import re
 from collections import Counter
 
 import numpy as np
-from hypothesis import given
+from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 from salesmart.llm import decontaminate, host_paths, katz, license_rules, line_rules, quality_pu, toxic_segments
@@ -108,3 +108,19 @@ def test_wrappers_named_after_clutter_keep_their_article(spark):
     rows = [(k, f"http://{k}.org/", page) for k, page in enumerate(pages)]
     for r in host_paths.extract_pages(spark.createDataFrame(rows, "page_id long, url string, html string")).collect():
         assert r.text == body, r.page_id
+
+
+@settings(max_examples=1000, deadline=None)
+@given(st.sampled_from(license_rules.license_rules()).flatmap(
+    lambda rule: st.tuples(st.just(rule[2]), st.from_regex(rule[3], fullmatch=True))))
+def test_every_text_of_a_license_pattern_holds_a_keyword(case):
+    keywords, text = case
+    assert set(keywords.split()) & set(text.split(" "))
+
+
+def test_short_license_spellings_are_found(spark):
+    texts = {"GPLv3": "gpl-3", "LGPLv2.1": "lgpl-2.1", "AGPLv3": "agpl-3", "MPLv2.0": "mpl-2.0", "GPL2": "gpl-2",
+             "FreeBSD License": "bsd-2-clause", "without prior written permission": "proprietary", "runs on FreeBSD": None}
+    docs = spark.createDataFrame([(k, f"This code: {t}.") for k, t in enumerate(texts)], "doc_id long, text string")
+    found = {r.doc_id: {d.label for d in r.detections or []} for r in license_rules.scan_licenses(docs).collect()}
+    assert [found[k] for k in range(len(texts))] == [{label} - {None} for label in texts.values()]
