@@ -23,6 +23,7 @@ SAMPLE = 8000   # labelled documents of each class that the model is fitted on a
 TERMS = 300_000  # words and word beginnings with own counts at most, the most frequent ones
 STEMS = (4, 6, 8)  # bytes of the beginnings that smooth a word
 PRIOR = 2.0      # weight of the Dirichlet prior, in documents
+APART = 10.0     # fall of the running score that ends a passage; more than one word can add
 
 
 @dataclass
@@ -53,15 +54,21 @@ class ToxicModel:
     def segments(self, words: list[bytes]) -> list[tuple[int, int, float]]:
         """All maximal scoring segments as (first word, word after the last, score).
 
-        Only a word's first use can add to a score: repeating a word is no further evidence.
+        Only a word's first use in a passage can add to its score: repeating it there is no further
+        evidence. Once harmless words have used up the score, or ``APART`` of it, every word counts anew.
         """
-        scores, used = [], set()
+        scores, used, level, top = [], set(), 0.0, 0.0
         for word in words:
             score = self.word_score(word)
             if score > 0:
                 if word in used:
                     score = 0.0
                 used.add(word)
+            level += score
+            top = max(top, level)
+            if level <= 0 or top - level > APART:
+                used.clear()
+                level = top = 0.0
             scores.append(score)
         return maximal_segments(scores)
 
@@ -73,9 +80,12 @@ class ToxicModel:
         found = [s for s in self.segments(words) if self.decay * s[2] > level + 1]
         return float(np.log1p(sum(self.decay * s - max(level, 0) for _, _, s in found))), found
 
-    def score(self, words: list[bytes]) -> float:
+    def probability(self, evidence: float) -> float:
         a, b = self.weights
-        return float(1 / (1 + np.exp(-np.clip(a + b * self.evidence(words)[0], -30, 30))))
+        return float(1 / (1 + np.exp(-np.clip(a + b * evidence, -30, 30))))
+
+    def score(self, words: list[bytes]) -> float:
+        return self.probability(self.evidence(words)[0])
 
 
 def maximal_segments(scores: list[float]) -> list[tuple[int, int, float]]:
@@ -189,6 +199,7 @@ def _logistic(x: np.ndarray, y: np.ndarray, base: float) -> tuple[float, float]:
 def toxic_passages(docs: DataFrame, model: ToxicModel | None) -> DataFrame:
     """Score every whole text: doc_id, score and passages (first word, word after the last, score).
 
+    All significant passages are given, also those of texts that score low as a whole.
     Empty and null texts get the score of a text without evidence; without a model it is 0.
     """
     kind = "doc_id long, score double, passages array<struct<first: int, after: int, score: double>>"
@@ -198,9 +209,8 @@ def toxic_passages(docs: DataFrame, model: ToxicModel | None) -> DataFrame:
         for batch in text_slices(batches):
             scores, passages = [], []
             for text in batch.column(1).to_pylist():
-                words = plain_words(text) if model else []
-                scores.append(model.score(words) if model else 0.0)
-                found = model.evidence(words)[1] if model and scores[-1] >= 0.5 else []
+                evidence, found = model.evidence(plain_words(text)) if model else (0.0, [])
+                scores.append(model.probability(evidence) if model else 0.0)
                 passages.append([{"first": a, "after": b, "score": s} for a, b, s in found])
             yield pa.record_batch([batch.column(0), pa.array(scores, pa.float64()), pa.array(passages, item)],
                                   names=["doc_id", "score", "passages"])

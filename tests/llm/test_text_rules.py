@@ -124,3 +124,13 @@ def test_short_license_spellings_are_found(spark):
     docs = spark.createDataFrame([(k, f"This code: {t}.") for k, t in enumerate(texts)], "doc_id long, text string")
     found = {r.doc_id: {d.label for d in r.detections or []} for r in license_rules.scan_licenses(docs).collect()}
     assert [found[k] for k in range(len(texts))] == [{label} - {None} for label in texts.values()]
+
+
+def test_every_toxic_passage_is_reported(spark):
+    insults = "blockhead numskull nitwit dimwit"  # made up for the test
+    model = toxic_segments.ToxicModel({w.encode(): (0, 50) for w in insults.split()}, (900, 100), weights=(-9.0, 0.0))
+    text = f"{insults} {'calm ' * 60}{insults} {'calm ' * 15}{insults}"
+    row = toxic_segments.toxic_passages(spark.createDataFrame([(1, text)], "doc_id long, text string"), model).first()
+    assert row.score < 0.5 and [(p.first, p.after) for p in row.passages] == [(0, 4), (64, 87)]  # the last two are near enough to be one
+    once, often = (model.segments([b"nitwit"] * n)[0][2] for n in (1, 500))
+    assert once == often
