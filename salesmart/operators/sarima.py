@@ -226,26 +226,24 @@ def _evaluate(spec, w, start):
 
 
 def stepwise_search(w: np.ndarray, m: int = 12, max_p=5, max_q=5, max_sp=5, max_sq=5,
-                    max_order=5, start_order=(0, 0, 0, 0)):
-    """Stepwise AIC search over (p, q, P, Q); returns the best fit dict."""
+                    start_order=(0, 0, 0, 0)):
+    """Stepwise AIC search over (p, q, P, Q); returns the best fit dict.
+
+    Every order is fitted on all differenced days, those before the first taken as zero, so that
+    the AIC values compare. Only orders that the series can't determine are left out: with a lag as long as the
+    series, or with as many coefficients as days.
+    """
     n = len(w)
-    # Keep enough observations after conditioning: the longest AR lag of any candidate
-    # may take at most a third of the differenced series.
-    while max_sp > 0 and max_p + m * max_sp > n // 3:
-        max_sp -= 1
-    while max_p > 0 and max_p + m * max_sp > n // 3:
-        max_p -= 1
-    start = max_p + m * max_sp
     tried: dict[tuple, dict | None] = {}
 
     def ok(order):
         p, q, sp, sq = order
         return (0 <= p <= max_p and 0 <= q <= max_q and 0 <= sp <= max_sp and 0 <= sq <= max_sq
-                and p + q + sp + sq <= max_order)
+                and max(p + m * sp, q + m * sq) < n and p + q + sp + sq + 1 < n)
 
     def score(order):
         if order not in tried:
-            tried[order] = _evaluate(_Spec(order[0], order[1], order[2], order[3], m), w, start)
+            tried[order] = _evaluate(_Spec(order[0], order[1], order[2], order[3], m), w, 0)
         return tried[order]
 
     seeds = [tuple(start_order), (0, 0, 0, 0), (1, 0, 1, 0), (0, 1, 0, 1)]
@@ -348,7 +346,7 @@ def in_sample(row: dict, y: np.ndarray) -> np.ndarray:
 # The per-series function run by Spark ------------------------------------------------
 
 def fit_series(y: np.ndarray, *, m: int = 12, d: int = 1, sd: int = 1, order=None,
-               max_p=5, max_q=5, max_sp=5, max_sq=5, max_order=5) -> dict:
+               max_p=5, max_q=5, max_sp=5, max_sq=5) -> dict:
     """Fit one series: a pinned ``order=(p, q, P, Q)`` or a stepwise search."""
     w = difference(y, d, sd, m)
     if len(w) < 1:
@@ -367,11 +365,11 @@ def fit_series(y: np.ndarray, *, m: int = 12, d: int = 1, sd: int = 1, order=Non
             best = {"spec": spec, "beta": np.zeros(0), "css": 0.0, "aic": float("-inf"),
                     "sigma2": 0.0}
         else:
-            best = stepwise_search(w, m, max_p, max_q, max_sp, max_sq, max_order)
+            best = stepwise_search(w, m, max_p, max_q, max_sp, max_sq)
     spec = best["spec"]
     ar, ma, sar, sma = spec.split(best["beta"])
     ar_p, ma_p = spec.polys(best["beta"])
-    start = max(len(ar_p) - 1, 0)
+    start = max(len(ar_p) - 1, 0) if order is not None else 0
     e = residuals(w, ar_p, ma_p, start)
     n_eff = len(w) - start
     sigma2 = float(e[start:] @ e[start:]) / n_eff if n_eff > 0 else float("nan")

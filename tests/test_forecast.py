@@ -86,11 +86,21 @@ def test_stepwise_search_never_worse_than_start():
     y = _simulate(500, phi=0.5, seed=3)
     w = sarima.difference(y, 1, 1, 12)
     best = sarima.stepwise_search(w)
-    base = sarima._evaluate(sarima._Spec(0, 0, 0, 0, 12), w, 5 + 12 * 5)
+    base = sarima._evaluate(sarima._Spec(0, 0, 0, 0, 12), w, 0)
     assert best["aic"] <= base["aic"]
     assert best["spec"].p >= 1
 
 
+@pytest.mark.parametrize("days", [100, 700])
+def test_search_reaches_every_order_on_all_days(monkeypatch, days):
+    def distance(spec, w, start):
+        assert start == 0
+        return {"spec": spec, "aic": 20 - spec.k}
+
+    monkeypatch.setattr(sarima, "_evaluate", distance)
+    assert sarima.stepwise_search(np.ones(days))["spec"].k == 20
+
+
 def test_grouped_fit_isolates_failures(spark):
     panel = panel_of(spark, {"good": list(_simulate(200, phi=0.4, seed=5)), "short": [1.0] * 10,
                              "zeros": [0.0] * 60})
