@@ -2,7 +2,7 @@ import datetime as dt
 
 import pytest
 
-from conftest import data_dir
+from data_folders import data_dir
 from oracle import assert_same, duck
 from salesmart.operators import followup, saved_models
 from salesmart.operators import forecast as fc
