@@ -4,10 +4,12 @@
   deduplication, NULL equal to NULL). A revised line differs in at least
   ``lastChangeDate``, so every version survives; this is not an upsert. Merging the
   same batch again changes nothing, and batch order does not matter.
+* :func:`merge_batch` does the same to a stored history, at the cost of the batch: rows are kept
+  by month of change with a hash each, so that only the hashes of the months in the batch are read.
 * :func:`latest_versions` is the upsert: one row per line id, the latest version.
 
-Both are one shuffle: ``distinct`` hashes whole rows (with a map-side partial distinct
-that folds copies before they move), and the upsert ranks versions within one line id.
+Merging two DataFrames and the upsert are one shuffle each: ``distinct`` hashes whole rows (with a map-side
+partial distinct that folds copies before they move), and the upsert ranks versions within one line id.
 """
 
 from __future__ import annotations
@@ -15,7 +17,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from salesmart.sources.tables import conform
+from salesmart.sources.commit_log import CommitLog
+from salesmart.sources.tables import conform, cut_lineage
+
+ROW_HASH = ["row_hash_1", "row_hash_2"]
+MONTH = "changed_month"
+FILE_ROWS = 2_000_000  # rows of one month that one task writes
 
 
 def merge_history(history: DataFrame | None, batch: DataFrame | None, schema) -> DataFrame:
@@ -29,6 +36,38 @@ def merge_history(history: DataFrame | None, batch: DataFrame | None, schema) ->
     return merged.distinct()
 
 
+def with_row_hash(rows: DataFrame) -> DataFrame:
+    """Add two 64-bit hashes over all columns; rows have both in common only if they are copies (NULL equal to NULL)."""
+    columns = [F.col(f"`{c}`") for c in rows.columns]
+    nulls = F.concat(*[F.when(c.isNull(), "1").otherwise("0") for c in columns])
+    return rows.withColumns({name: F.xxhash64(F.lit(seed), nulls, *columns) for seed, name in enumerate(ROW_HASH)})
+
+
+def merge_batch(log: CommitLog, table: str, batch: DataFrame, schema) -> int:
+    """Add the rows of ``batch`` that ``table`` in ``log`` does not hold yet, each once; returns their number.
+
+    The result holds the same rows as :func:`merge_history` of all batches so far, in whatever order they came. The first
+    batch starts the table. Equal rows changed in the same month, so only the row hashes of the batch's months are
+    read and compared, in place if the batch is small enough to be sent to all tasks. ``log`` must hold the table by
+    merges alone.
+    """
+    version, keys = log.version(), [MONTH, *ROW_HASH]
+    month = F.coalesce(F.year("lastChangeDate") * 12 + F.month("lastChangeDate"), F.lit(-1))
+    rows = with_row_hash(conform(batch, schema)).withColumn(MONTH, month)
+    files = 1 + rows.count() // FILE_ROWS
+    rows = rows.withColumn("file", F.pmod(ROW_HASH[0], F.lit(files))).repartition(MONTH, "file")
+    new = cut_lineage(rows.dropDuplicates([*keys, "file"]).drop("file"))
+    known = log.read(table)
+    if known is not None:
+        months = [r[0] for r in new.select(MONTH).distinct().collect()]
+        seen = known.where(F.col(MONTH).isin(months)).select(*keys).join(new.select(*keys), keys, "left_semi")
+        new = new.join(seen, keys, "left_anti")
+    added = new.count()
+    if added:
+        log.append({table: new}, after=version, partition_by=MONTH)
+    return added
+
+
 class VersionConflict(RuntimeError):
     """Two different rows share a line id and its latest change time."""
 
@@ -99,6 +138,31 @@ def settlement_window(settlement: DataFrame, start, end, limit: int | None = 100
     day = text_day(F.col("rr_dt"))
     rows = settlement.where(day.isNotNull() & (day >= F.lit(str(start)).cast("date"))
                             & (day <= F.lit(str(end)).cast("date")))
-    if limit is None:
+    if limit is not None:
+        rows = first_rows(rows, "rrd_id", limit)
+    return rows.orderBy(F.col("rrd_id").asc_nulls_last())
+
+
+def first_rows(rows: DataFrame, key: str, limit: int, ranges: int = 1024) -> DataFrame:
+    """The ``limit`` rows with the smallest integer ``key`` (NULL last), unordered; any of those that tie for the last place.
+
+    The last key is found by counting rows in ranges of keys and then within the range that the limit falls in, so
+    no task ranks rows and only the counts of one set of ranges at a time reach the driver.
+    """
+    place = F.coalesce(F.col(key), F.lit((1 << 63) - 1))
+    low, high, total = rows.agg(F.min(place), F.max(place), F.count("*")).first()
+    if total <= limit:
         return rows
-    return rows.orderBy(F.col("rrd_id").asc_nulls_last()).limit(limit)
+    before = 0
+    while low < high:
+        width = (high - low) // ranges + 1
+        inside = rows.where(place.between(low, high))
+        # Dividing the distance from the range's middle keeps it within 64 bits.
+        counts = inside.groupBy(F.expr(f"cast((cast(coalesce(`{key}`, {(1 << 63) - 1}) as decimal(20, 0)) - {low}) as decimal(20, 0)) div {width}")
+                                .alias("part")).count().collect()
+        for part, count in sorted(counts):
+            if before + count >= limit:
+                break
+            before += count
+        low, high = low + part * width, min(high, low + (part + 1) * width - 1)
+    return rows.where(place < low).unionByName(rows.where(place == low).limit(limit - before))

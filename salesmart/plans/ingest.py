@@ -12,15 +12,16 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from salesmart import schemas
-from salesmart.functions.columns import day_of, text_day
+from salesmart.functions.columns import text_day
 from salesmart.operators import history
 from salesmart.plans.common import HISTORY_END, HISTORY_START, tables
 from salesmart.sources import csv_io, payloads
-from salesmart.sources.tables import SnapshotStore, cut_lineage, new_run_dir, read_table
+from salesmart.sources.commit_log import CommitLog
+from salesmart.sources.tables import SnapshotStore, cut_lineage, new_run_dir, read_table, table_path
 
 HISTORY_TABLES = ["sales_feed", "purchases", "stock", "supplies"]
 
@@ -35,24 +36,45 @@ def _store(spark, purpose) -> SnapshotStore:
 
 # Parsing -----------------------------------------------------------------------------
 
+def parse_landed(spark: SparkSession, landed: DataFrame, feed: str, log: CommitLog) -> DataFrame:
+    """Typed rows of one feed. Its unusable responses are added to ``payload_quarantine`` in ``log``,
+    each of them once however often the feed is parsed."""
+    read = cut_lineage(payloads.classify(landed.where(F.col("feed") == feed)))
+    version = log.version()
+    rejected, known = payloads.quarantine(read), log.read("payload_quarantine")
+    if known is not None:
+        rejected = rejected.join(known, "payload_id", "left_anti")
+    log.append({"payload_quarantine": rejected}, after=version)
+    return payloads.parse_feed(read, feed)
+
+
+def _parse(spark, folder, feed) -> DataFrame:
+    return parse_landed(spark, _payloads(spark, folder), feed, CommitLog(spark, new_run_dir(spark, f"parse_{feed}")))
+
+
 def parse_sales_payloads(spark: SparkSession, folder: str) -> DataFrame:
-    return payloads.parse_feed(_payloads(spark, folder), "sales")
+    """Typed sales lines of the landed responses; unusable ones go to quarantine."""
+    return _parse(spark, folder, "sales")
 
 
 def parse_order_payloads(spark: SparkSession, folder: str) -> DataFrame:
-    return payloads.parse_feed(_payloads(spark, folder), "orders")
+    """Typed order lines of the landed responses; unusable ones go to quarantine."""
+    return _parse(spark, folder, "orders")
 
 
 def parse_stock_payloads(spark: SparkSession, folder: str) -> DataFrame:
-    return payloads.parse_feed(_payloads(spark, folder), "stocks")
+    """Typed stock rows of the landed responses; unusable ones go to quarantine."""
+    return _parse(spark, folder, "stocks")
 
 
 def parse_supply_payloads(spark: SparkSession, folder: str) -> DataFrame:
-    return payloads.parse_feed(_payloads(spark, folder), "incomes")
+    """Typed delivery lines of the landed responses; unusable ones go to quarantine."""
+    return _parse(spark, folder, "incomes")
 
 
 def parse_settlement_payloads(spark: SparkSession, folder: str) -> DataFrame:
-    return payloads.parse_feed(_payloads(spark, folder), "report")
+    """Typed settlement lines of the landed responses; unusable ones go to quarantine."""
+    return _parse(spark, folder, "report")
 
 
 def payload_quarantine(spark: SparkSession, folder: str) -> DataFrame:
@@ -81,10 +103,10 @@ def settlement_capped_extract(spark: SparkSession, folder: str, start=HISTORY_ST
 
 def _merge(spark, folder, table, feed) -> DataFrame:
     schema = schemas.TABLE_SCHEMAS[table]
-    batch = payloads.parse_feed(_payloads(spark, folder), feed).drop("payload_id")
-    merged = history.merge_history(read_table(spark, folder, table), batch, schema)
-    store = _store(spark, f"merge_{table}")
-    return spark.read.parquet(store.publish(table, merged))
+    log = CommitLog(spark, new_run_dir(spark, f"merge_{table}"))
+    history.merge_batch(log, table, read_table(spark, folder, table), schema)
+    history.merge_batch(log, table, payloads.parse_feed(_payloads(spark, folder), feed), schema)
+    return log.read(table, schema)
 
 
 def merge_sales_history(spark: SparkSession, folder: str) -> DataFrame:
@@ -134,7 +156,7 @@ def refresh_history(spark: SparkSession, landed: DataFrame, store: SnapshotStore
     initial = initial or {}
     # Parse every body once into a reliable checkpoint (parsed records, no raw bodies);
     # the quarantine, the counts and each feed's batch all read it.
-    classified = cut_lineage(payloads.classify(landed).drop("body"))
+    classified = cut_lineage(payloads.classify(landed))
     per_feed = {r["feed"]: r for r in classified.groupBy("feed").agg(
         F.count_if(F.col("reason").isNull()).alias("used"),
         F.count_if(F.col("reason").isNotNull()).alias("rejected")).collect()}
@@ -180,84 +202,62 @@ def full_history_refresh(spark: SparkSession, folder: str) -> DataFrame:
 
 # Daily incremental load --------------------------------------------------------------
 
-def _window_filter(feed: str) -> F.Column:
-    d = F.col("window_day")
+def _in_window(feed: str, record: Column) -> Column:
+    """Whether a record belongs to its response's window day."""
+    day = F.to_date("date_from")
     if feed in ("sales", "orders"):
-        return day_of("date") == d
+        return F.to_date(payloads.feed_ts(record["date"])) == day
     if feed in ("stocks", "incomes"):
-        return F.to_date("lastChangeDate") >= d
-    return text_day(F.col("rr_dt")) >= d
-
-
-def _loaded(store: SnapshotStore) -> DataFrame | None:
-    """Ledger entries whose table snapshot was completed."""
-    ledger = store.read("load_ledger")
-    if ledger is None:
-        return None
-    done = F.lit(False)
-    for feed, table in schemas.FEED_TABLES.items():
-        done = done | ((F.col("feed") == feed) & (F.col("version") <= store.last_version(table)))
-    return ledger.where(done)
+        return F.to_date(payloads.feed_ts(record["lastChangeDate"])) >= day
+    return text_day(record["rr_dt"]) >= day
 
 
-def incremental_load(spark: SparkSession, landed: DataFrame, store: SnapshotStore,
-                     initial: dict[str, DataFrame] | None = None) -> DataFrame:
-    """Append each window day's records to the five tables, without deduplication.
+def incremental_load(spark: SparkSession, landed: DataFrame, log: CommitLog) -> DataFrame:
+    """Append each window day's records to the five tables of ``log``, without deduplication.
 
     Window days are the ``date_from`` of usable one-day responses (``flag`` = 1). Sales
     and orders keep records of that calendar day; stock and deliveries records changed
-    on or after it; the report lines dated on or after it. A ledger of processed
-    responses lives in the store, so a rerun appends nothing twice. It is written first and names the
-    table snapshot that will hold the rows: after a stop between the two, that snapshot is
-    missing, so the entries don't count and the responses are loaded again.
+    on or after it; the report lines dated on or after it. Only the new rows are written. They and the table
+    ``load_ledger`` of loaded responses grow in one commit, so a run that stops at any point has loaded all or
+    nothing, and a rerun appends nothing twice.
     Returns the rows appended per feed and window day by this and earlier runs.
     """
-    initial = initial or {}
-    # Bodies are parsed once; every feed reads the parsed records from the checkpoint.
-    daily = cut_lineage(payloads.usable(landed).drop("body").where(F.col("flag") == 1))
-    ledger = _loaded(store)
+    version = log.version()
+    daily = landed.where(F.col("flag") == 1)
+    ledger = log.read("load_ledger")
     if ledger is not None:
         daily = daily.join(ledger.select("payload_id"), "payload_id", "left_anti")
-    for feed, table in schemas.FEED_TABLES.items():
-        schema = schemas.TABLE_SCHEMAS[table]
-        recs = payloads.records(daily, feed).withColumn(
-            "window_day", F.to_date("date_from"))
-        typed = recs.select(
-            "window_day",
-            *[payloads.typed_value(F.col("rec")[f.name], f.name, f.dataType)
-              .cast(f.dataType).alias(f.name) for f in schema.fields],
-            "payload_id")
-        kept = cut_lineage(typed.where(F.coalesce(_window_filter(feed), F.lit(False))))
-        done = (daily.where(F.col("feed") == feed)
-                .select("payload_id", F.lit(feed).alias("feed"),
-                        F.to_date("date_from").alias("window_day")))
-        counts = kept.groupBy("payload_id").agg(F.count(F.lit(1)).alias("rows"))
-        entries = done.join(counts, "payload_id", "left").select(
-            "payload_id", "feed", "window_day",
-            F.coalesce("rows", F.lit(0)).cast("bigint").alias("rows_appended"))
-        entries = cut_lineage(entries)
-        if entries.isEmpty():
-            continue
-        current = store.read(table, schema)
-        if current is None:
-            current = initial.get(table)
-        appended = kept.select(*schema.fieldNames())
-        new_table = appended if current is None else current.unionByName(appended)
-        entries = entries.withColumn("version", F.lit(store.next_version(table)))
-        old = _loaded(store)
-        store.publish("load_ledger", entries if old is None else old.unionByName(entries))
-        store.publish(table, new_table)
-    ledger = _loaded(store)
+    kept = F.lit(None)
+    for feed in schemas.FEED_TABLES:
+        kept = F.when(F.col("feed") == feed, F.filter("records", lambda r: _in_window(feed, r))).otherwise(kept)
+    # Bodies are read once; the ledger and every table take the kept records from the checkpoint.
+    daily = cut_lineage(payloads.usable(daily).withColumn("records", kept).where(F.col("records").isNotNull()))
+    entries = daily.select("payload_id", "feed", F.to_date("date_from").alias("window_day"),
+                           F.size("records").cast("bigint").alias("rows_appended"))
+    counts = {r.feed: r.n for r in entries.groupBy("feed").agg(F.sum("rows_appended").alias("n")).collect()}
+    if counts:
+        new = {table: payloads.type_records(payloads.records(daily, feed), schemas.TABLE_SCHEMAS[table]).drop("payload_id")
+               for feed, table in schemas.FEED_TABLES.items() if counts.get(feed)}
+        log.append({**new, "load_ledger": entries}, after=version)
+        ledger = log.read("load_ledger")
     if ledger is None:
         return spark.createDataFrame([], "feed string, window_day date, rows_appended bigint")
     return ledger.groupBy("feed", "window_day").agg(
         F.sum("rows_appended").cast("bigint").alias("rows_appended"))
 
 
+def history_log(spark: SparkSession, folder: str, root: str) -> CommitLog:
+    """The five tables of ``folder`` as the start of a log under ``root``, where they can grow. The folder stays as it is."""
+    log = CommitLog(spark, root)
+    if log.version() == 0:
+        log.adopt({table: table_path(folder, table) for table in schemas.TABLE_SCHEMAS})
+    return log
+
+
 def daily_incremental_load(spark: SparkSession, folder: str) -> DataFrame:
     """Replay the daily load over the landed responses, starting from the folder's tables."""
-    initial = {t: read_table(spark, folder, t) for t in schemas.TABLE_SCHEMAS}
-    return incremental_load(spark, _payloads(spark, folder), _store(spark, "daily_load"), initial)
+    log = history_log(spark, folder, new_run_dir(spark, "daily_load"))
+    return incremental_load(spark, _payloads(spark, folder), log)
 
 
 # Backup ------------------------------------------------------------------------------

@@ -6,6 +6,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from salesmart.plans.ingest import history_log
 from salesmart.sources.tables import new_run_dir
 from salesmart.streaming import feeds
 
@@ -17,10 +18,10 @@ def _run(query) -> None:
 
 
 def streaming_feed_ingest(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
-    """Append typed records of every landed response to the history tables."""
-    root = root or new_run_dir(spark, "stream_feed_ingest")
-    _run(feeds.start_feed_ingest(spark, folder, root))
-    return feeds.ingest_status(spark, root)
+    """Append typed records of every landed response to the five history tables, which start as those of ``folder``."""
+    log = history_log(spark, folder, root or new_run_dir(spark, "stream_feed_ingest"))
+    _run(feeds.start_feed_ingest(spark, folder, log))
+    return feeds.ingest_status(log)
 
 
 def streaming_history_dedup(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:

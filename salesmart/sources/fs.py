@@ -3,6 +3,7 @@ on a local disk, HDFS or an object store (whatever scheme the path carries)."""
 
 from __future__ import annotations
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
 
@@ -40,3 +41,27 @@ def copy_from_local(spark: SparkSession, local: str, target: str) -> None:
     fs, p = _fs_and_path(spark, target)
     jvm = spark.sparkContext._jvm
     fs.copyFromLocalFile(False, True, jvm.org.apache.hadoop.fs.Path(local), p)
+
+
+def create_text(spark: SparkSession, path: str, text: str) -> bool:
+    """Write a new small file; False when ``path`` exists, which is then left as it is."""
+    fs, p = _fs_and_path(spark, path)
+    try:
+        stream = fs.create(p, False)
+    except Py4JJavaError:
+        if fs.exists(p):
+            return False
+        raise
+    stream.write(text.encode())
+    stream.close()
+    return True
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    """The text of a small file."""
+    fs, p = _fs_and_path(spark, path)
+    stream = fs.open(p)
+    try:
+        return spark.sparkContext._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
+    finally:
+        stream.close()

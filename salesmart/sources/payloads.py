@@ -2,28 +2,32 @@
 
 Each landed HTTP response is one row: ``payload_id, feed, fetched_at, date_from, flag,
 http_status, body``. A response is *usable* when its status is 200 and its body is a
-JSON array (possibly empty); each array element is one flat record.
-
-Records are parsed as ``map<string,string>``: field names match exactly (``Barcode``
-does not fill ``barcode``), and every value arrives as text (a JSON string as written,
-other values as their JSON text) so the typing below decides what converts:
-numbers may be quoted, flags may be true/false, 1/0 or their text forms, and a field
-whose lower-cased name contains ``date`` is a zone-less timestamp written
-``yyyy-mm-ddThh:mm:ss``. Anything that does not convert becomes NULL rather than
-failing the feed. Parsing runs inside the JVM (``from_json``); one response is one row,
-so responses parse in parallel across the cluster.
+JSON array (possibly empty); each element that is an object is one flat record.
+
+Bodies are read element by element in Arrow batches, one response per row. Spark's own JSON
+functions give up a whole array at the first element of another type and write numbers
+anew (``10000000.0`` as ``1.0E7``). Field names match exactly (``Barcode`` does not fill
+``barcode``), and every value arrives as text: a JSON string as its characters, other values as
+written. The typing below decides what converts: numbers may be quoted, flags may be
+true/false, 1/0 or their text forms, and a field whose lower-cased name contains ``date`` is a
+zone-less timestamp written ``yyyy-mm-ddThh:mm:ss``. Anything that does not convert becomes
+NULL rather than failing the feed.
 """
 
 from __future__ import annotations
 
+import json
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from salesmart import schemas
 from salesmart.functions.columns import to_bool
+from salesmart.sources.package import ship_package
 
-RECORDS = "array<map<string,string>>"
 TS_PATTERN = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}$"
 
 
@@ -46,32 +50,81 @@ def typed_value(raw: Column, name: str, dtype: T.DataType) -> Column:
     return F.trim(raw).try_cast(dtype)
 
 
-def reason() -> Column:
-    """Why a response is not usable, or NULL when it is. Tested in order: status, empty body,
-    invalid JSON, JSON that is not an array.
+class _Number(str):
+    """A JSON number as written."""
+
+
+def _refuse(constant: str):
+    raise ValueError(f"{constant} is not JSON")
+
+
+_READER = json.JSONDecoder(parse_int=_Number, parse_float=_Number, parse_constant=_refuse)
+
+
+def _as_json(value) -> str:
+    """A parsed value as JSON text, with numbers as written."""
+    if isinstance(value, dict):
+        return "{" + ",".join(f"{json.dumps(k, ensure_ascii=False)}:{_as_json(v)}" for k, v in value.items()) + "}"
+    if isinstance(value, list):
+        return "[" + ",".join(map(_as_json, value)) + "]"
+    return value if isinstance(value, _Number) else json.dumps(value, ensure_ascii=False)
 
-    Spark's parser stops at the end of the first value. Read as the first of two elements, a body is
-    valid only if nothing but the second follows it.
+
+def _field_text(value) -> str | None:
+    return value if value is None or isinstance(value, str) else _as_json(value)
+
+
+def read_body(status: int | None, body: str | None) -> tuple[str | None, list | None]:
+    """Why a response is not usable, or None and its records as lists of (field, text).
+
+    Tested in order: status, empty body, invalid JSON, JSON that is not an array.
     """
-    trimmed = F.trim(F.coalesce(F.col("body"), F.lit("")))
-    strict = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
-    both = F.from_json(F.concat(F.lit("["), trimmed, F.lit(',"end"]')), "array<string>", strict)
-    valid = F.coalesce((F.size(both) == 2) & (F.get(both, F.lit(1)) == "end"), F.lit(False))
-    return (
-        F.when(F.coalesce(F.col("http_status"), F.lit(-1)) != 200, F.lit("http_status"))
-        .when(trimmed == "", F.lit("empty"))
-        .when(~valid, F.lit("malformed"))
-        .when(~trimmed.startswith("["), F.lit("not_array"))
-    )
+    if status != 200:
+        return "http_status", None
+    if not body or body.isspace():
+        return "empty", None
+    try:
+        found = _READER.decode(body)
+    except (ValueError, RecursionError):
+        return "malformed", None
+    if not isinstance(found, list):
+        return "not_array", None
+    return None, [[(name, _field_text(value)) for name, value in record.items()] for record in found if isinstance(record, dict)]
+
+
+def _whole_characters(records: list | None) -> list | None:
+    """Records without halves of surrogate pairs, which JSON can escape but UTF-8 can't hold."""
+    def whole(text: str | None) -> str | None:
+        return text if text is None else text.encode("utf-16", "surrogatepass").decode("utf-16", "replace")
+
+    return records and [[(whole(name), whole(value)) for name, value in record] for record in records]
+
+
+def _read_bodies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Replace the last column, the body, by its reason and records; one response at a time."""
+    kind = pa.list_(pa.map_(pa.string(), pa.string()))
+    for batch in batches:
+        status = batch.schema.get_field_index("http_status")
+        for k in range(batch.num_rows):
+            row = batch.slice(k, 1)
+            body = row.column(row.num_columns - 1)[0].as_py()
+            reason, records = read_body(row.column(status)[0].as_py(), body)
+            if records and "\\ud" in body.lower():
+                records = _whole_characters(records)
+            yield pa.record_batch([*row.columns[:-1], pa.array([reason], pa.string()), pa.array([records], kind)],
+                                  names=[*row.schema.names[:-1], "reason", "records"])
 
 
 def classify(payloads: DataFrame) -> DataFrame:
-    """Payload rows with ``reason`` (NULL for usable ones) and ``records``, the body parsed
-    once as an array of records (NULL for unusable ones; empty when no element is a record)."""
-    judged = payloads.select(*payloads.columns, reason().alias("reason"))
-    none = F.array().cast(RECORDS)
-    return judged.withColumn("records", F.when(
-        F.col("reason").isNull(), F.coalesce(F.from_json("body", RECORDS), none)))
+    """Payload rows with ``reason`` (NULL for usable ones) and ``records`` instead of ``body``: its
+    records (NULL for unusable ones; empty when no element is a record). Rows that are classified already stay as they are."""
+    if "records" in payloads.columns:
+        return payloads
+    ship_package(payloads.sparkSession)
+    others = payloads.drop("body")
+    schema = T.StructType(list(others.schema)).add("reason", "string").add(
+        "records", T.ArrayType(T.MapType(T.StringType(), T.StringType())))
+    return payloads.select(*others.columns, "body").mapInArrow(_read_bodies, schema)
 
 
 def quarantine(payloads: DataFrame) -> DataFrame:
@@ -88,9 +141,7 @@ def usable(payloads: DataFrame) -> DataFrame:
 def records(payloads: DataFrame, feed: str | None = None) -> DataFrame:
     """One row per record of the usable responses: payload columns plus ``rec``.
     ``payloads`` may be raw or already classified (then it is not parsed again)."""
-    use = payloads if "records" in payloads.columns else usable(payloads)
-    if "reason" in use.columns:
-        use = use.where(F.col("reason").isNull())
+    use = usable(payloads) if "reason" in payloads.columns or "records" not in payloads.columns else payloads
     if feed is not None:
         use = use.where(F.col("feed") == feed)
     return use.select("payload_id", "feed", "fetched_at", "date_from", "flag",

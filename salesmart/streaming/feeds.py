@@ -1,15 +1,13 @@
 """Structured Streaming jobs over landed responses and sales lines.
 
-All three jobs keep their progress in a checkpoint folder and write each micro-batch
-to a directory named after its batch id, replacing it if the batch is replayed. A
-restart after a failure therefore neither loses nor repeats data: Spark replays the
-last uncommitted batch with the same id and the same input, and its output
-overwrites the partial one.
+All three jobs keep their progress in a checkpoint folder. A restart after a failure neither
+loses nor repeats data: Spark replays the last uncommitted batch with the same id and the same
+input. Its output then replaces the partial one, or is left out if the tables' log has the batch already.
 
 * :func:`start_feed_ingest` appends typed records of every usable response to the
-  feed's history table and quarantines the rest.
+  feed's history table and quarantines the rest, all in one commit per batch.
 * :func:`start_history_dedup` keeps each distinct sales row once, however late and
-  often it arrives (state keyed by the whole row, kept without expiry).
+  often it arrives (state holds a 128-bit hash per row, on disk, without expiry).
 * :func:`start_subject_daily_units` keeps running daily sold and returned units per
   subject; a late line updates its day's totals.
 """
@@ -17,13 +15,16 @@ overwrites the partial one.
 from __future__ import annotations
 
 import os
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from salesmart import schemas
 from salesmart.functions.columns import day_of
+from salesmart.operators.history import ROW_HASH, with_row_hash
 from salesmart.sources import fs, payloads
+from salesmart.sources.commit_log import CommitLog
 
 
 def read_stream(spark: SparkSession, folder: str, table: str, schema, files_per_batch: int = 1) -> DataFrame:
@@ -42,76 +43,73 @@ def _batch_dir(root: str, name: str, batch_id: int) -> str:
 
 # Feed ingest -------------------------------------------------------------------------
 
-def _ingest_batch(root: str):
+INGEST = "feed_ingest"
+
+
+def _ingest_batch(log: CommitLog):
     def run(batch: DataFrame, batch_id: int) -> None:
-        batch = payloads.classify(batch).cache()
-        batch.where(F.col("reason").isNotNull()).select(
-            "payload_id", "feed", "http_status", "reason"
-        ).write.mode("overwrite").parquet(_batch_dir(root, "payload_quarantine", batch_id))
-        used = batch.where(F.col("reason").isNull())
-        logs = []
-        for feed, table in schemas.FEED_TABLES.items():
-            schema = schemas.FEED_SCHEMAS[feed]
-            typed = payloads.type_records(payloads.records(used, feed), schema)
-            typed = typed.cache()
-            typed.drop("payload_id").write.mode("overwrite").parquet(_batch_dir(root, table, batch_id))
-            counts = typed.groupBy("payload_id").agg(F.count(F.lit(1)).alias("n_records"))
-            logs.append(used.where(F.col("feed") == feed).select("payload_id", "feed")
-                        .join(counts, "payload_id", "left")
-                        .select("payload_id", "feed",
-                                F.coalesce("n_records", F.lit(0)).cast("bigint").alias("n_records")))
-            typed.unpersist()
-        log = logs[0]
-        for part in logs[1:]:
-            log = log.unionByName(part)
-        log.write.mode("overwrite").parquet(_batch_dir(root, "ingest_log", batch_id))
-        batch.unpersist()
+        version = log.version()
+        if batch_id <= log.last_batch(INGEST):
+            return
+        read = payloads.classify(batch).persist()
+        used = read.where("reason is null").select("payload_id", "feed", F.size("records").cast("bigint").alias("n_records"))
+        feeds = {r.feed for r in used.where("n_records > 0").select("feed").distinct().collect()}
+        new = {table: payloads.type_records(payloads.records(read, feed), schemas.FEED_SCHEMAS[feed]).drop("payload_id")
+               for feed, table in schemas.FEED_TABLES.items() if feed in feeds}
+        log.append({**new, "ingest_log": used, "payload_quarantine": payloads.quarantine(read)},
+                   after=version, stream=INGEST, batch=batch_id)
+        read.unpersist()
 
     return run
 
 
-def start_feed_ingest(spark: SparkSession, landed_folder: str, root: str, *,
+def start_feed_ingest(spark: SparkSession, landed_folder: str, log: CommitLog, *,
                       available_now: bool = True, files_per_batch: int = 1):
-    """Start the ingest stream over the ``feed_payloads`` files of ``landed_folder``."""
+    """Start the stream from the ``feed_payloads`` files of ``landed_folder`` into the tables of ``log``."""
     stream = read_stream(spark, landed_folder, "feed_payloads", schemas.FEED_PAYLOADS, files_per_batch)
-    writer = (stream.writeStream.foreachBatch(_ingest_batch(root))
-              .option("checkpointLocation", os.path.join(root, "_checkpoint")))
+    writer = (stream.writeStream.foreachBatch(_ingest_batch(log))
+              .option("checkpointLocation", f"{log.root}/progress/{INGEST}"))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()
 
 
-def appended_rows(spark: SparkSession, root: str, table: str) -> DataFrame | None:
-    """Rows the ingest stream appended to ``table`` so far."""
-    path = os.path.join(root, table)
-    if not fs.exists(spark, path):
-        return None
-    return spark.read.schema(schemas.TABLE_SCHEMAS[table]).parquet(path)
-
-
-def ingest_status(spark: SparkSession, root: str) -> DataFrame:
+def ingest_status(log: CommitLog) -> DataFrame:
     """Per feed: usable responses applied and records appended."""
-    path = os.path.join(root, "ingest_log")
-    if not fs.exists(spark, path):
-        return spark.createDataFrame([], "feed string, payloads_used bigint, records_appended bigint")
-    log = spark.read.parquet(path)
-    return log.groupBy("feed").agg(
+    applied = log.read("ingest_log")
+    if applied is None:
+        return log.spark.createDataFrame([], "feed string, payloads_used bigint, records_appended bigint")
+    return applied.groupBy("feed").agg(
         F.count_distinct("payload_id").alias("payloads_used"),
         F.sum("n_records").cast("bigint").alias("records_appended"))
 
 
 # Whole-row deduplication ---------------------------------------------------------------
 
+@contextmanager
+def _state_on_disk(spark: SparkSession):
+    """Streams started within keep their state in RocksDB instead of the executors' heaps."""
+    name = "spark.sql.streaming.stateStore.providerClass"
+    before = spark.conf.get(name, None)
+    spark.conf.set(name, "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
+    try:
+        yield
+    finally:
+        spark.conf.unset(name) if before is None else spark.conf.set(name, before)
+
+
 def start_history_dedup(spark: SparkSession, folder: str, root: str, *, available_now: bool = True,
                         files_per_batch: int = 1, table: str = "sales_feed"):
-    """Keep each distinct row of ``table`` once. State holds every row seen (no
+    """Keep each distinct row of ``table`` once. State holds the hash of every row seen (no
     watermark), so a copy arriving much later is still dropped."""
     schema = schemas.TABLE_SCHEMAS[table]
-    stream = read_stream(spark, folder, table, schema, files_per_batch).dropDuplicates()
+    rows = with_row_hash(read_stream(spark, folder, table, schema, files_per_batch))
+    stream = rows.dropDuplicates(ROW_HASH).drop(*ROW_HASH)
     writer = (stream.writeStream.format("parquet").outputMode("append")
               .option("path", os.path.join(root, "history"))
               .option("checkpointLocation", os.path.join(root, "_checkpoint")))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
-    return writer.start()
+    with _state_on_disk(spark):
+        return writer.start()
 
 
 def deduplicated_history(spark: SparkSession, root: str, table: str = "sales_feed") -> DataFrame:

@@ -11,6 +11,7 @@ from salesmart import schemas
 from salesmart.operators import history
 from salesmart.plans import ingest
 from salesmart.sources import csv_io, payloads
+from salesmart.sources.commit_log import CommitConflict, CommitLog
 from salesmart.sources.tables import SnapshotStore, read_table
 
 FETCHED = dt.datetime(2023, 3, 11, 5, 0, 0)
@@ -135,17 +136,25 @@ def test_refresh_leaves_table_without_usable_payload(spark, scratch, sf001):
     assert not store.exists("settlement")
 
 
-def test_incremental_load_rerun_appends_nothing(spark, sf001, scratch):
-    store = SnapshotStore(spark, scratch)
-    initial = {t: read_table(spark, sf001, t) for t in schemas.TABLE_SCHEMAS}
+def data_files(root):
+    return {os.path.join(base, n) for base, _, names in os.walk(os.path.join(root, "data")) for n in names if n.startswith("part-")}
+
+
+def test_incremental_load_adds_only_new_files_and_nothing_twice(spark, sf001, scratch):
     landed_ = spark.read.parquet(os.path.join(sf001, "feed_payloads.parquet"))
-    first = rows_of_spark(ingest.incremental_load(spark, landed_, store, initial))
-    sizes = {t: store.read(t).count() for t in schemas.TABLE_SCHEMAS if store.exists(t)}
-    second = rows_of_spark(ingest.incremental_load(spark, landed_, store, initial))
-    assert first == second
-    assert sizes == {t: store.read(t).count() for t in schemas.TABLE_SCHEMAS if store.exists(t)}
-    appended = sum(r[2] for r in first)
-    assert sum(sizes.values()) == sum(initial[t].count() for t in sizes) + appended
+    initial = {t: read_table(spark, sf001, t).count() for t in schemas.TABLE_SCHEMAS}
+    log = ingest.history_log(spark, sf001, scratch)
+    early = landed_.where("date_from < '2022-07-01'")
+    ingest.incremental_load(spark, early, log)
+    files, version = data_files(scratch), log.version()
+    first = rows_of_spark(ingest.incremental_load(spark, landed_, log))
+    assert files < data_files(scratch) and log.version() == version + 1
+    sizes = {t: log.read(t).count() for t in schemas.TABLE_SCHEMAS}
+    files = data_files(scratch)
+    assert rows_of_spark(ingest.incremental_load(spark, landed_, log)) == first and data_files(scratch) == files
+    assert sum(sizes.values()) == sum(initial.values()) + sum(r[2] for r in first)
+    at_once = ingest.incremental_load(spark, landed_, ingest.history_log(spark, sf001, scratch + "/at-once"))
+    assert rows_of_spark(at_once) == first
 
 
 def test_csv_round_trip_keeps_odd_values(spark, scratch):
@@ -198,35 +207,88 @@ def test_settlement_cap(spark, sf001):
 
 def test_a_body_counts_only_as_one_whole_json_array(spark):
     # Bodies made up for the test.
-    from salesmart.sources import payloads
-
     wanted = {'[{"a":1}]': None, '[1,2]': None, "[]": None, '[{"a":1}] garbage': "malformed", "[{'a':1}]": "malformed",
-              "1,2": "malformed", '{"a":1}': "not_array", '[{"a":1}': "malformed", " ": "empty"}
+              "1,2": "malformed", '{"a":1}': "not_array", '[{"a":1}': "malformed", " ": "empty", "\n\t": "empty",
+              '\n\t [{"a":1}]\r\n': None, "[NaN]": "malformed", '{"a":1}\n': "not_array", '[{"a":"\n"}]': "malformed", "[" * 9000: "malformed"}
     rows = [(k, "sales", 200, body) for k, body in enumerate(wanted)]
     found = payloads.classify(spark.createDataFrame(rows, "payload_id long, feed string, http_status int, body string"))
-    assert {r.body: r.reason for r in found.collect()} == wanted
+    assert [r.reason for r in sorted(found.collect())] == list(wanted.values())
 
 
-def test_a_load_stopped_between_its_writes_appends_nothing_twice(spark, sf001, scratch, monkeypatch):
-    from salesmart import schemas
-    from salesmart.plans import ingest
-    from salesmart.sources.tables import SnapshotStore, read_table
+def test_every_record_of_an_array_is_read_with_numbers_as_written(spark):
+    # Bodies made up for the test.
+    body = ('\n[{"rrd_id": 1, "x": 10000000.0, "y": 1.10, "z": [1.50, {"a": null, "b": "\\u00e9"}], "t": true, "h": "\\ud800"}, 5, null, '
+            '"{\\"rrd_id\\": 9}", [{"rrd_id": 8}], {"rrd_id": "2", "retail_price": 1e2}]')
+    rows = payloads.parse_feed(landed(spark, [(1, "report", "2023-03-10", 1, 200, body)]), "report").collect()
+    assert [r.rrd_id for r in rows] == [1, 2] and rows[1].retail_price == 100
+    extra = rows[0].extra_fields
+    assert (extra["x"], extra["y"], extra["z"], extra["t"]) == ("10000000.0", "1.10", '[1.50,{"a":null,"b":"é"}]', "true")
 
-    landed = read_table(spark, sf001, "feed_payloads")
-    calm, broken = SnapshotStore(spark, scratch + "/calm"), SnapshotStore(spark, scratch + "/broken")
-    ingest.incremental_load(spark, landed, calm)
-    publish = SnapshotStore.publish
 
-    def stop(self, table, df):
-        if table == "sales_feed":
-            raise RuntimeError("stopped")
-        return publish(self, table, df)
+def test_parsing_publishes_the_quarantine(spark, scratch):
+    df = landed(spark, [(1, "sales", "2023-03-10", 1, 200, json.dumps([SALE])), (2, "sales", "2023-03-10", 1, 200, "{}"),
+                        (3, "sales", "2023-03-10", 1, 429, ""), (4, "orders", "2023-03-10", 1, 429, "")])
+    log = CommitLog(spark, scratch)
+    for _ in range(2):
+        assert ingest.parse_landed(spark, df, "sales", log).count() == 1
+        assert rows_of_spark(log.read("payload_quarantine").select("payload_id", "reason")) == [(2, "not_array"), (3, "http_status")]
 
-    monkeypatch.setattr(SnapshotStore, "publish", stop)
+
+def test_a_load_stopped_before_its_commit_appends_nothing_twice(spark, sf001, scratch, monkeypatch):
+    landed_ = read_table(spark, sf001, "feed_payloads")
+    calm, broken = CommitLog(spark, scratch + "/calm"), CommitLog(spark, scratch + "/broken")
+    ingest.incremental_load(spark, landed_, calm)
+
+    def stop(*_):
+        raise RuntimeError("stopped")
+
+    monkeypatch.setattr(CommitLog, "_commit", stop)
     with pytest.raises(RuntimeError):
-        ingest.incremental_load(spark, landed, broken)
+        ingest.incremental_load(spark, landed_, broken)
     monkeypatch.undo()
-    ingest.incremental_load(spark, landed, broken)
+    assert broken.version() == 0 and broken.read("sales_feed") is None
+    ingest.incremental_load(spark, landed_, broken)
     for table in schemas.FEED_TABLES.values():
         one, two = calm.read(table), broken.read(table)
         assert (one is None) == (two is None) and (one is None or one.count() == two.count())
+
+
+def test_of_two_writers_at_a_time_one_is_refused(spark, scratch):
+    log, other = CommitLog(spark, scratch), CommitLog(spark, scratch)
+    rows = spark.range(3)
+    version = log.version()
+    other.append({"t": rows}, after=version)
+    with pytest.raises(CommitConflict):
+        log.append({"t": rows}, after=version)
+    assert log.read("t").count() == 3
+    with open(os.path.join(scratch, "commits", "000000000002.json"), "w") as unfinished:
+        unfinished.write('{"tables": {"t"')
+    assert CommitLog(spark, scratch).read("t").count() == 3 and CommitLog(spark, scratch).version() == 2
+
+
+def test_merging_batches_equals_the_distinct_rows_and_reads_their_months(spark, sf001, scratch):
+    history_ = read_table(spark, sf001, "sales_feed")
+    early, late = history_.where("lastChangeDate < '2023-06-01'"), history_.where("lastChangeDate >= '2023-05-01'")
+    odd = spark.createDataFrame([(None, "a", None), (None, None, "a"), (None, None, "a")],
+                                "lastChangeDate timestamp_ntz, supplierArticle string, techSize string")
+    logs = [CommitLog(spark, f"{scratch}/{k}") for k in range(2)]
+    for log, batches in zip(logs, [(early, late, odd), (odd, late, early, late)]):
+        added = [history.merge_batch(log, "sales_feed", b, schemas.SALES) for b in batches]
+        assert sum(added) == log.read("sales_feed").count()
+    wanted = rows_of_spark(history_.unionByName(history.conform(odd, schemas.SALES)).distinct())
+    assert rows_of_spark(logs[0].read("sales_feed", schemas.SALES)) == wanted == rows_of_spark(logs[1].read("sales_feed", schemas.SALES))
+    # Files of months that a batch doesn't touch can go missing without the merge noticing.
+    folders = [base for base, _, _ in os.walk(logs[0].root) if base.endswith(f"{history.MONTH}={2021 * 12 + 5}")]
+    assert folders
+    for k, folder in enumerate(folders):
+        os.rename(folder, f"{scratch}/away-{k}")
+    assert history.merge_batch(logs[0], "sales_feed", late, schemas.SALES) == 0
+
+
+@pytest.mark.parametrize("limit", [0, 1, 5, 6, 7, 8, 100])
+def test_first_rows_by_counting_ranges(spark, limit):
+    keys = [5, 3, 3, None, -(1 << 62), 1 << 62, 3, None]
+    rows = spark.createDataFrame([(k,) for k in keys], "k long")
+    ordered = sorted(keys, key=lambda k: (k is None, k or 0))
+    found = sorted((r.k for r in history.first_rows(rows, "k", limit, ranges=4).collect()), key=lambda k: (k is None, k or 0))
+    assert found == ordered[:limit]

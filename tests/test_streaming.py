@@ -4,6 +4,8 @@ import pyarrow.parquet as pq
 
 from oracle import rows_of_spark
 from salesmart.plans import streams
+from salesmart.plans.ingest import history_log
+from salesmart.sources.commit_log import CommitLog
 from salesmart.streaming import feeds
 
 
@@ -28,18 +30,27 @@ def _staged(src, table, scratch, parts):
     return split_table(src, table, staging, parts), landing
 
 
-def test_feed_ingest_survives_restart(spark, sf01, scratch):
+def test_feed_ingest_extends_the_history_across_restarts(spark, sf01, scratch):
     files, landing = _staged(sf01, "feed_payloads", scratch, 4)
-    root = os.path.join(scratch, "ingest")
+    log = history_log(spark, sf01, os.path.join(scratch, "ingest"))
     for i, f in enumerate(files):
         os.rename(f, os.path.join(landing, os.path.basename(f)))
         if i in (1, 3):
             # a stop and a restart after every second file
-            feeds.start_feed_ingest(spark, landing, root).awaitTermination()
+            feeds.start_feed_ingest(spark, landing, log).awaitTermination()
     once = streams.streaming_feed_ingest(spark, sf01, os.path.join(scratch, "once"))
-    assert rows_of_spark(feeds.ingest_status(spark, root)) == rows_of_spark(once)
-    appended = feeds.appended_rows(spark, root, "sales_feed").count()
-    assert appended == {r.feed: r.records_appended for r in once.collect()}["sales"]
+    assert rows_of_spark(feeds.ingest_status(log)) == rows_of_spark(once)
+    before = spark.read.parquet(os.path.join(sf01, "sales_feed.parquet")).count()
+    assert log.read("sales_feed").count() == before + {r.feed: r.records_appended for r in once.collect()}["sales"]
+
+
+def test_a_batch_that_the_log_has_is_not_applied_again(spark, sf001, scratch):
+    log, batch = CommitLog(spark, scratch), spark.read.parquet(os.path.join(sf001, "feed_payloads.parquet"))
+    apply = feeds._ingest_batch(log)
+    apply(batch, 0)
+    status = rows_of_spark(feeds.ingest_status(log))
+    apply(batch, 0)
+    assert rows_of_spark(feeds.ingest_status(log)) == status and log.version() == 1
 
 
 def test_history_dedup_survives_restart(spark, sf01, scratch):
