@@ -2,11 +2,11 @@
 
 Documents become sets of hashed shingles. Texts with equal sets are one node from then on.
 
-* Similar sets must share one of their few rarest shingles. How common a shingle is comes from a
-  sketch of fixed size over all documents; any order gives the same result, a good one saves work.
-* Nodes that share such a shingle and have similar sizes meet in a tile. First each is compared with
-  one node of the tile, which joins groups of near-copies without pairing all their members.
-  Then whatever is still in different groups is compared within the tile.
+* Sets of similar size meet in tiles. In each band of sizes a similar pair differs in H shingles at most. Shingles are dealt
+  by hash into more than H parts, so the pair agrees on at least one whole part, and a tile is a part with its content.
+  Texts that only share a passage seldom agree on a whole part.
+* Nodes of a tile are first compared with one node of it at a time, which joins groups of near-copies without pairing all
+  their members. When that links nothing more, whatever is still in different groups is compared within its tile.
 * For each pair, the bits in which two hashed bitmaps differ bound the overlap from above. Only pairs that
   may pass have their sorted shingle arrays intersected.
 """
@@ -14,6 +14,7 @@ Documents become sets of hashed shingles. Texts with equal sets are one node fro
 from __future__ import annotations
 
 from collections.abc import Iterator
+from math import ceil, log
 
 import numpy as np
 import pyarrow as pa
@@ -22,23 +23,25 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from salesmart.llm.components import connected_components
-from salesmart.llm.text import documents, map_arrow, text_slices, word_hashes
+from salesmart.llm.text import documents, map_arrow, text_slices
+from salesmart.llm.word_arrays import mix, small_groups, split_words
 from salesmart.sources.tables import cut_lineage, new_run_dir
 
-COUNTERS = 1 << 20   # of the shingle sketch
 BITMAP = 16          # 64-bit words of a document's bitmap
-STARS = 2            # rounds of comparing each node with one other before all pairs left are compared
+BAND = 1.4           # largest size of a band over its smallest
+PAIRS_PER_NODE = 2   # all pairs left are compared once there are no more than this
 
 _ODD = [np.uint64(x) for x in (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0x27D4EB2F165667C5)]
 
 
-def shingle_sets(texts: list[str | None], width: int) -> list[np.ndarray]:
+def shingle_sets(texts: list[bytes | None], width: int) -> list[np.ndarray]:
     """Sorted distinct 64-bit hashes of each text's shingles; a shorter text is one shingle."""
-    words, sizes = word_hashes(texts)
-    mixed, ends = _mix(words, width), np.cumsum(sizes)
+    words = split_words(texts, b" \t\n\v\f\r", lower=True)
+    sizes = np.bincount(words.text, minlength=len(texts))
+    mixed, ends = _mix(words.hashes, width), np.cumsum(sizes)
     sets = []
     for start, end in zip(ends - sizes, ends):
-        found = mixed[start: end - width + 1] if end - start >= width else _mix(words[start:end], end - start)
+        found = mixed[start: end - width + 1] if end - start >= width else _mix(words.hashes[start:end], end - start)
         found = np.sort(found)
         sets.append(found[np.append(True, found[1:] != found[:-1])] if len(found) else found)
     return sets
@@ -54,6 +57,33 @@ def _mix(words: np.ndarray, width: int) -> np.ndarray:
     return mixed
 
 
+def tile_keys(hashes: np.ndarray, percent: int) -> np.ndarray:
+    """Keys of which two different sets share one at least if they are as similar as asked for.
+
+    In a band, similar sets differ in ``most`` shingles at most, so ``most + spare`` parts agree in ``spare`` or more. A set
+    with fewer empty parts has a filled one among them. The rare others also get a key for each empty part.
+    """
+    size, keys = len(hashes), [np.zeros(0, np.uint64)]
+    own = int(log(max(size, 1)) / log(BAND))
+    for band in (own, own + 1):
+        if band > own and size * 100 < percent * int(BAND ** band):
+            continue  # too small for any set of the next band
+        most = int(2 * BAND ** (band + 1) + 2) * (100 - percent) // (100 + percent)
+        if not size or not most:
+            continue  # similar sets are equal here
+        spare = 2 + most // 16
+        part = (hashes >> np.uint64(20)) % np.uint64(most + spare)
+        order = np.argsort(part, kind="stable")
+        part = part[order]
+        first = np.flatnonzero(np.append(True, part[1:] != part[:-1]))
+        place = np.uint64(band << 32)
+        keys.append(mix(np.add.reduceat(mix(hashes[order]), first) * _ODD[0] + part[first] + place))
+        if most + spare - len(first) >= spare:
+            empty = np.setdiff1d(np.arange(most + spare, dtype=np.uint64), part[first])
+            keys.append(mix((empty + place) * _ODD[1]))
+    return np.concatenate(keys)
+
+
 def _node(hashes: np.ndarray) -> int:
     """A set's identity: a signed 64-bit hash of its shingles."""
     return int(np.int64(np.uint64(xxhash.xxh64_intdigest(hashes.tobytes())).astype(np.int64)))
@@ -76,52 +106,41 @@ def _written(df: DataFrame, purpose: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def _shingle_counts(docs: DataFrame, width: int) -> np.ndarray:
-    """How many documents hold a shingle, by hashed counter, over all documents."""
-    slices = 64
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(COUNTERS, np.uint32)
-        for batch in text_slices(batches):
-            sets = shingle_sets(batch.column(0).to_pylist(), width)
-            if sets:
-                total += np.bincount(np.concatenate(sets) % np.uint64(COUNTERS), minlength=COUNTERS).astype(np.uint32)
-        parts = [x.tobytes() for x in total.reshape(slices, -1)]
-        yield pa.record_batch([pa.array(range(slices), pa.int32()), pa.array(parts, pa.binary())], names=["part", "counts"])
+def _texts(batch: pa.RecordBatch, column: int) -> list[bytes | None]:
+    return batch.column(column).cast(pa.binary()).to_pylist()
 
-    def add(table: pa.Table) -> pa.Table:
-        total = sum(np.frombuffer(x, np.uint32).astype(np.uint64) for x in table.column("counts").to_pylist())
-        return pa.table({"part": table.column("part")[:1], "counts": pa.array([total.tobytes()], pa.binary())})
 
-    # One sketch per core rather than per input split keeps their number small.
-    cores = docs.sparkSession.sparkContext.defaultParallelism
-    sketches = map_arrow(docs.select("text").coalesce(cores), count, "part int, counts binary")
-    rows = sketches.groupBy("part").applyInArrow(add, "part int, counts binary").collect()
-    return np.concatenate([np.frombuffer(r.counts, np.uint64) for r in sorted(rows)])
-
-
-def _features(docs: DataFrame, width: int, percent: int) -> DataFrame:
-    """doc_id, copy, node, size, bitmap and the rarest shingles (keys) of every document."""
-    shared = docs.sparkSession.sparkContext.broadcast(_shingle_counts(docs, width))
+def _nodes_of_rows(docs: DataFrame, width: int) -> DataFrame:
+    """doc_id, copy, node, size and bitmap of every document."""
 
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        common = shared.value
-        for batch in text_slices(batches):
-            sets = shingle_sets(batch.column(1).to_pylist(), width)
-            keys = []
-            for s in sets:
-                # A set as similar as asked for misses at most this many shingles of this one.
-                spare = len(s) - -(-percent * len(s) // 100)
-                rare = np.lexsort((s, common[s % np.uint64(COUNTERS)]))[: spare + 1]
-                keys.append(s[rare].view(np.int64))
-            yield pa.record_batch([
-                batch.column(0), batch.column(2), pa.array([_node(s) if len(s) else None for s in sets], pa.int64()),
-                pa.array([len(s) for s in sets], pa.int64()),
-                pa.array([_bitmap(s) for s in sets], pa.list_(pa.int64())), pa.array(keys, pa.list_(pa.int64()))],
-                names=["doc_id", "copy", "node", "size", "bitmap", "keys"])
-
-    rows = docs.select("doc_id", "text", _copy().alias("copy"))
-    return map_arrow(rows, measure, "doc_id long, copy long, node long, size long, bitmap array<long>, keys array<long>")
+        for batch in small_groups(batches, 2):
+            sets = shingle_sets(_texts(batch, 2), width)
+            yield pa.record_batch([*batch.columns[:2], pa.array([_node(s) if len(s) else None for s in sets], pa.int64()),
+                                   pa.array([len(s) for s in sets], pa.int64()), pa.array([_bitmap(s) for s in sets], pa.list_(pa.int64()))],
+                                  names=["doc_id", "copy", "node", "size", "bitmap"])
+
+    return map_arrow(docs.select("doc_id", _copy().alias("copy"), "text"), measure,
+                     "doc_id long, copy long, node long, size long, bitmap array<long>")
+
+
+def _tiles(docs: DataFrame, width: int, percent: int) -> DataFrame:
+    """(key, node) for every tile that holds two nodes or more."""
+
+    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        done = set()  # copies within a task are dealt once
+        for batch in small_groups(batches, 0):
+            sets = {n: s for s in shingle_sets(_texts(batch, 0), width) if len(s) and (n := _node(s)) not in done}
+            done = (done if len(done) < 1_000_000 else set()) | sets.keys()
+            keys = [tile_keys(s, percent) for s in sets.values()]
+            nodes = np.repeat(np.array(list(sets), np.int64), [len(k) for k in keys])
+            yield pa.record_batch([pa.array(np.concatenate([np.zeros(0, np.uint64), *keys]).view(np.int64)), pa.array(nodes, pa.int64())],
+                                  names=["key", "node"])
+
+    # Dealt out by key once, for both the search for shared ones and the join with them.
+    entries = map_arrow(docs.select("text"), deal, "key long, node long").repartition("key")
+    shared = entries.groupBy("key").agg(F.min("node").alias("low"), F.max("node").alias("high")).where("low < high")
+    return cut_lineage(entries.join(shared.select("key"), "key", "left_semi").distinct())
 
 
 def _similar_pairs(docs: DataFrame, nodes: DataFrame, pairs: DataFrame, width: int, percent: int) -> DataFrame:
@@ -139,8 +158,8 @@ def _similar_pairs(docs: DataFrame, nodes: DataFrame, pairs: DataFrame, width: i
     named = _written(left.select(F.explode(F.array("copy_a", "copy_b")).alias("copy")).distinct(), "near-texts")
 
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in text_slices(batches):
-            found = {_node(s): s.tobytes() for s in shingle_sets(batch.column(0).to_pylist(), width) if len(s)}
+        for batch in small_groups(batches, 0):
+            found = {_node(s): s.tobytes() for s in shingle_sets(_texts(batch, 0), width) if len(s)}
             yield pa.record_batch([pa.array(list(found), pa.int64()), pa.array(list(found.values()), pa.binary())],
                                   names=["node", "hashes"])
 
@@ -161,78 +180,105 @@ def _similar_pairs(docs: DataFrame, nodes: DataFrame, pairs: DataFrame, width: i
     return cut_lineage(map_arrow(full.select("a", "b", "hashes_a", "hashes_b"), intersect, "a long, b long"))
 
 
+def _groups(docs: DataFrame, width: int, percent: int) -> DataFrame:
+    """doc_id, copy, size and component of every row of ``docs``; the component is null for texts without words."""
+    if 100 >= percent * BAND:
+        raise ValueError(f"similar sets of {percent} percent can be more than one band of sizes apart")
+    docs = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
+    table = _written(_nodes_of_rows(docs, width), "shingle-sets")
+    nodes = _written(table.where("node is not null").groupBy("node").agg(
+        *[F.first(c).alias(c) for c in ("size", "bitmap", "copy")]), "shingle-nodes")
+    enough = PAIRS_PER_NODE * nodes.count()
+
+    tiles = _tiles(docs, width, percent).withColumn("component", F.col("node"))
+    links = nodes.select(F.col("node").alias("a"), F.col("node").alias("b")).limit(0)
+    turn, found, groups = 0, None, None
+    while True:
+        tiles, pairs = _undecided(tiles)
+        if pairs <= enough or (found is not None and found.isEmpty()):
+            break
+        found = _similar_pairs(docs, nodes, _one_partner_each(tiles, turn), width, percent)
+        links = links.unionByName(found)
+        groups = connected_components(links)
+        tiles = tiles.drop("component").join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
+        turn += 1
+    if pairs:
+        links = links.unionByName(_similar_pairs(docs, nodes, _pairs_between_groups(tiles, nodes, percent), width, percent))
+        groups = connected_components(links)
+    if groups is None:
+        groups = links.toDF("node", "component")
+    return table.join(groups, "node", "left").select("doc_id", "copy", "size", F.coalesce("component", "node").alias("component"))
+
+
 def near_copies(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
     """Link ``doc_id, text`` whose shingle sets have a Jaccard similarity of ``percent`` or more.
 
     Returns per row doc_id, n_shingles and component_id, the smallest doc_id reachable by links. Texts
     without words are linked with nothing. Sets and shingles are told apart by 64-bit hashes. Rows
-    without an id may link others but are never a component's name. Other columns are ignored.
+    without an id may link others but are never a component's name. Repeated rows are linked with each other. Texts of
+    any length are compared whole. Other columns are ignored.
     """
-    docs = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
-    table = _written(_features(docs, width, percent), "shingle-sets")
-    nodes = table.where("node is not null").groupBy("node").agg(
-        F.first("size").alias("size"), F.first("bitmap").alias("bitmap"), F.first("keys").alias("keys"),
-        F.first("copy").alias("copy"))
-    nodes = _written(nodes, "shingle-nodes")
-
-    # Tiles: a rare shingle and a size band. Similar sets are in the same band or neighbours.
-    # Dealt out by shingle once, for both the search for shared ones and the join with them.
-    entries = nodes.select("node", F.explode("keys").alias("key")).repartition("key")
-    shared = entries.groupBy("key").agg(F.min("node").alias("low"), F.max("node").alias("high")).where("low < high")
-    band = F.floor(F.log("size") / float(np.log(100 / percent) + 1e-9)).cast("int")
-    met = entries.join(shared.select("key"), "key", "left_semi").join(nodes.select("node", "size"), "node")
-    tiles = cut_lineage(met.select(
-        "key", F.explode(F.array(band, band + 1)).alias("band"), "node", "size"))
-
-    # Each node is first compared with one node per round, whatever the size of its tiles.
-    links, grouped = None, tiles.withColumn("component", F.col("node"))
-    for turn in range(STARS):
-        found = _similar_pairs(docs, nodes, _one_partner_each(grouped, turn), width, percent)
-        links = found if links is None else links.unionByName(found)
-        groups = connected_components(links)
-        grouped = tiles.join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
-    links = links.unionByName(_similar_pairs(docs, nodes, _pairs_between_groups(grouped, percent), width, percent))
-
-    groups = connected_components(links)
-    named = table.select("doc_id", "node", "size").join(groups, "node", "left").withColumn(
-        "component", F.coalesce("component", "node"))
-    names = named.where("node is not null").groupBy("component").agg(F.min("doc_id").alias("component_id"))
+    named = _groups(docs, width, percent)
+    names = named.where("component is not null").groupBy("component").agg(F.min("doc_id").alias("component_id"))
     return named.join(names, "component", "left").select(
         "doc_id", F.col("size").alias("n_shingles"), F.coalesce("component_id", "doc_id").alias("component_id"))
 
 
+def _undecided(tiles: DataFrame) -> tuple[DataFrame, int]:
+    """The tiles with nodes of several groups, with their ``largest`` group, and how many pairs of such nodes they hold."""
+    sizes = tiles.groupBy("key", "component").agg(F.count("*").alias("n"))
+    mixed = sizes.groupBy("key").agg(
+        F.max_by("component", F.struct("n", "component")).alias("largest"), F.count("*").alias("groups"),
+        ((F.sum("n") * F.sum("n") - F.sum(F.col("n") * F.col("n"))) / 2).alias("pairs")).where("groups > 1")
+    left = cut_lineage(tiles.select("key", "node", "component").join(mixed.select("key", "largest", "pairs"), "key"))
+    total = left.groupBy("key").agg(F.first("pairs").alias("pairs")).agg(F.sum("pairs")).first()[0]
+    return left.drop("pairs"), int(total or 0)
+
+
 def _one_partner_each(tiles: DataFrame, turn: int) -> DataFrame:
     """For each node at most one node of another group in one of its tiles, a different one each turn."""
     order = F.xxhash64("node", F.lit(turn))
-    centres = tiles.groupBy("key", "band").agg(F.min(F.struct(order.alias("order"), "node", "component")).alias("centre"))
-    other = tiles.join(centres, ["key", "band"]).where(F.col("component") != F.col("centre.component"))
+    centres = tiles.groupBy("key").agg(F.min(F.struct(order.alias("order"), "node", "component")).alias("centre"))
+    other = tiles.join(centres, "key").where(F.col("component") != F.col("centre.component"))
     return other.groupBy("node").agg(F.min("centre").alias("centre")).select(
         F.least("node", "centre.node").alias("a"), F.greatest("node", "centre.node").alias("b")).distinct()
 
 
-def _pairs_between_groups(tiles: DataFrame, percent: int) -> DataFrame:
+def _pairs_between_groups(tiles: DataFrame, nodes: DataFrame, percent: int) -> DataFrame:
     """Pairs of nodes of similar size in one tile but in different groups so far.
 
     Every such pair has a member outside the tile's largest group, so only those look for partners.
     """
-    tile = ["key", "band"]
-    sizes = tiles.groupBy(*tile, "component").agg(F.count("*").alias("n"))
-    largest = sizes.groupBy(*tile).agg(F.max_by("component", F.struct("n", "component")).alias("largest"),
-                                       F.count("*").alias("groups")).where("groups > 1")
-    mixed = cut_lineage(tiles.join(largest.select(*tile, "largest"), tile))
-    few = mixed.where("component <> largest").select(*tile, *[F.col(c).alias(f"{c}_x") for c in ("node", "size", "component")])
+    mixed = tiles.join(nodes.select("node", "size"), "node")
+    few = mixed.where("component <> largest").select("key", *[F.col(c).alias(f"{c}_x") for c in ("node", "size", "component")])
     low, high = F.least("size", "size_x"), F.greatest("size", "size_x")
-    pairs = mixed.join(few, tile).where((F.col("component") != F.col("component_x")) & (100 * low >= percent * high))
+    pairs = mixed.join(few, "key").where((F.col("component") != F.col("component_x")) & (100 * low >= percent * high))
     return pairs.select(F.least("node", "node_x").alias("a"), F.greatest("node", "node_x").alias("b")).distinct()
 
 
 def keep_one_of_each(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
-    """The rows of ``docs``, all columns unchanged, without near-copies of a kept row.
+    """One row of each group of near-copies in ``docs``, all columns unchanged.
 
-    Of each group the document with the smallest id stays. Rows without an id stay.
+    The row with the smallest id stays; rows without an id come last. Of rows with the same id and text any one stays. Texts
+    without words are copies of nothing and all stay. Rows are told apart by id and text, so a repeated id harms no other text.
     """
-    copies = near_copies(docs, width, percent).where("doc_id <> component_id").select("doc_id").distinct()
-    return docs.join(copies, "doc_id", "left_anti").select(*docs.columns)
+    key = ["doc_id", "copy"]
+    rows = _written(_groups(docs, width, percent).where("component is not null").groupBy("component", *key).agg(
+        F.count("*").alias("n")), "near-rows")
+    first = F.struct(F.col("doc_id").isNull().alias("none"), *key)
+    firsts = rows.groupBy("component").agg(F.min(first).alias("first"))
+    judged = rows.join(firsts, "component").withColumn("stays", first == F.col("first")).select(
+        F.col("doc_id").alias("its_id"), F.col("copy").alias("its_copy"), "stays", "n")
+
+    def among(found: DataFrame):
+        return F.col("doc_id").cast("long").eqNullSafe(found["its_id"]) & (_copy() == found["its_copy"])
+
+    gone, repeated = judged.where("not stays"), judged.where("stays and n > 1")
+    kept = docs.join(gone, among(gone), "left_anti")
+    once = kept.join(repeated, among(repeated), "left_anti")
+    more = kept.withColumn("text_hash_of_row", _copy()).join(repeated, among(repeated), "left_semi").dropDuplicates(
+        ["doc_id", "text_hash_of_row"]).select(*[F.col(f"`{c}`") for c in docs.columns])
+    return once.unionByName(more)
 
 
 def near_copy_groups(spark: SparkSession, folder: str) -> DataFrame:

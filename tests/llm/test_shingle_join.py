@@ -1,9 +1,14 @@
 import random
 
+import numpy as np
+import pytest
+
 from salesmart.llm import shingle_join
 
 
-def test_groups_equal_brute_force(spark):
+@pytest.mark.parametrize("enough", [0, 2])
+def test_groups_equal_brute_force(spark, monkeypatch, enough):
+    monkeypatch.setattr(shingle_join, "PAIRS_PER_NODE", enough)
     rng = random.Random(3)
     words = [f"w{k}" for k in range(400)]
     base = [rng.choices(words, k=rng.randint(30, 90)) for _ in range(12)]
@@ -24,3 +29,27 @@ def test_groups_equal_brute_force(spark):
                 group = [new if g == old else g for g in group]
     found = shingle_join.near_copies(spark.createDataFrame(rows, "doc_id long, text string")).collect()
     assert {r.doc_id: (r.n_shingles, r.component_id) for r in found} == {k: (len(s), group[k]) for k, s in enumerate(sets)}
+
+
+@pytest.mark.parametrize("percent", [80, 85])
+def test_similar_sets_share_a_tile(percent):
+    pick = np.random.default_rng(1)
+    for size in [*range(2, 60), 100, 400, 3000]:
+        for _ in range(40):
+            one = pick.integers(0, 1 << 64, size, np.uint64)
+            cut = int(pick.integers(0, size // 3 + 1))
+            two = np.append(one[cut:], pick.integers(0, 1 << 64, int(pick.integers(0, size // 4 + 1)), np.uint64))
+            both = len(np.intersect1d(one, two))
+            if both < size and 100 * both >= percent * (len(one) + len(two) - both):
+                assert len(np.intersect1d(*(shingle_join.tile_keys(np.sort(x), percent) for x in (one, two))))
+
+
+def test_one_row_of_each_group_stays_whatever_its_id(spark):
+    # Rows made up for the test: repeated ids, repeated rows, missing ids and texts.
+    a, b = " ".join(f"a{k}" for k in range(80)), " ".join(f"b{k}" for k in range(80))
+    rows = [(1, a, 0), (1, a, 1), (3, a + " more", 2), (3, b, 3), (None, b, 4), (None, "alone", 5), (None, "alone", 6), (7, None, 7),
+            (7, None, 8), (8, "", 9)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, copy long")
+    kept = sorted(r["copy"] for r in shingle_join.keep_one_of_each(docs).collect())
+    assert [k for k in kept if k > 1 and k not in (5, 6)] == [3, 7, 8, 9] and len(kept) == 6
+    assert shingle_join.keep_one_of_each(docs.limit(0)).count() == 0
