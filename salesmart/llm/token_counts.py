@@ -56,6 +56,18 @@ def word_tokens(texts: DataFrame, path: str) -> DataFrame:
     return map_arrow(words.groupBy("word").agg(F.count("*").alias("n")), tokenize, "word string, n long, tokens long")
 
 
+def _most_frequent(words: DataFrame) -> DataFrame:
+    """The words that occur most, ``FREQUENT_WORDS`` of them at most; words of about the same count come together or not at all."""
+    short = words.where(F.octet_length("word") <= FREQUENT_BYTES)
+    step, least, total = F.floor(16 * F.log2("n")), None, 0
+    for row in short.groupBy(step.alias("step")).count().orderBy(F.desc("step")).collect():
+        total += row["count"]
+        if total > FREQUENT_WORDS:
+            break
+        least = row.step
+    return short.where(step >= least) if least is not None else short.limit(0)
+
+
 def count_tokens(docs: DataFrame, path: str) -> DataFrame:
     """Bytes (UTF-8) and tokens of every ``text`` by the ``tokenizers`` file at ``path``.
 
@@ -73,8 +85,8 @@ def count_tokens(docs: DataFrame, path: str) -> DataFrame:
     folder = new_run_dir(spark, "token-counts")
     word_tokens(docs.select(F.col("text").cast("string")), path).write.parquet(f"{folder}/words")
     words = spark.read.parquet(f"{folder}/words")
-    top = words.where(F.octet_length("word") <= FREQUENT_BYTES).orderBy(F.desc("n"), "word").limit(FREQUENT_WORDS)
-    frequent = spark.sparkContext.broadcast({r.word.encode(): r.tokens for r in top.select("word", "tokens").collect()})
+    frequent = spark.sparkContext.broadcast({
+        r.word.encode(): r.tokens for r in _most_frequent(words).select("word", "tokens").collect()})
 
     kept = [F.col(f"`{c}`") for c in docs.columns if c.lower() not in ("text", "n_bytes", "n_tokens")]
     rest = T.ArrayType(T.StructType().add("word", "string").add("n", "long"))
