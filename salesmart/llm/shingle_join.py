@@ -6,7 +6,7 @@ Documents become sets of hashed shingles. Texts with equal sets are one node fro
   by hash into more than H parts, so the pair agrees on at least one whole part, and a tile is a part with its content.
   Texts that only share a passage seldom agree on a whole part.
 * Nodes of a tile are first compared with one node of it at a time, which joins groups of near-copies without pairing all
-  their members. When that links nothing more, whatever is still in different groups is compared within its tile.
+  their members. When few find a partner that way, whatever is still in different groups is compared within its tile.
 * For each pair, the bits in which two hashed bitmaps differ bound the overlap from above. Only pairs that
   may pass have their sorted shingle arrays intersected.
 """
@@ -29,7 +29,9 @@ from salesmart.sources.tables import cut_lineage, new_run_dir
 
 BITMAP = 16          # 64-bit words of a document's bitmap
 BAND = 1.4           # largest size of a band over its smallest
-PAIRS_PER_NODE = 2   # all pairs left are compared once there are no more than this
+PAIRS_PER_NODE = 2   # all pairs left are compared once there are no more than this,
+BLOCK = 2048         # nodes of a tile that are compared at once
+LINKING = 4          # or once fewer than one in so many nodes finds its partner similar
 
 _ODD = [np.uint64(x) for x in (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0x27D4EB2F165667C5)]
 
@@ -137,10 +139,12 @@ def _tiles(docs: DataFrame, width: int, percent: int) -> DataFrame:
             yield pa.record_batch([pa.array(np.concatenate([np.zeros(0, np.uint64), *keys]).view(np.int64)), pa.array(nodes, pa.int64())],
                                   names=["key", "node"])
 
-    # Dealt out by key once, for both the search for shared ones and the join with them.
-    entries = map_arrow(docs.select("text"), deal, "key long, node long").repartition("key")
-    shared = entries.groupBy("key").agg(F.min("node").alias("low"), F.max("node").alias("high")).where("low < high")
-    return cut_lineage(entries.join(shared.select("key"), "key", "left_semi").distinct())
+    # Dealt out by key once, for both the search for shared ones and the join with them. Tiles with the same nodes count as one.
+    entries = map_arrow(docs.select("text"), deal, "key long, node long").repartition("key").distinct()
+    members = [F.bit_xor(F.xxhash64(F.lit(seed), "node")).alias(f"members_{seed}") for seed in (1, 2)]
+    shared = entries.groupBy("key").agg(F.count("*").alias("n"), *members).where("n > 1")
+    tiles = shared.groupBy("n", "members_1", "members_2").agg(F.min("key").alias("key"))
+    return cut_lineage(entries.join(tiles.select("key"), "key", "left_semi"))
 
 
 def _similar_pairs(docs: DataFrame, nodes: DataFrame, pairs: DataFrame, width: int, percent: int) -> DataFrame:
@@ -192,12 +196,14 @@ def _groups(docs: DataFrame, width: int, percent: int) -> DataFrame:
 
     tiles = _tiles(docs, width, percent).withColumn("component", F.col("node"))
     links = nodes.select(F.col("node").alias("a"), F.col("node").alias("b")).limit(0)
-    turn, found, groups = 0, None, None
+    turn, linking, groups = 0, True, None
     while True:
         tiles, pairs = _undecided(tiles)
-        if pairs <= enough or (found is not None and found.isEmpty()):
+        if pairs <= enough or not linking:
             break
-        found = _similar_pairs(docs, nodes, _one_partner_each(tiles, turn), width, percent)
+        asked = _written(_one_partner_each(tiles, turn), "near-partners")
+        found = _similar_pairs(docs, nodes, asked, width, percent)
+        linking = LINKING * found.count() >= asked.count()
         links = links.unionByName(found)
         groups = connected_components(links)
         tiles = tiles.drop("component").join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
@@ -245,15 +251,37 @@ def _one_partner_each(tiles: DataFrame, turn: int) -> DataFrame:
 
 
 def _pairs_between_groups(tiles: DataFrame, nodes: DataFrame, percent: int) -> DataFrame:
-    """Pairs of nodes of similar size in one tile but in different groups so far.
+    """Pairs of nodes in one tile but in different groups so far that may be similar by their sizes and bitmaps.
 
-    Every such pair has a member outside the tile's largest group, so only those look for partners.
+    A tile's nodes are compared in blocks of bounded size, and only pairs that pass leave a block. Large tiles are
+    split into parts, which meet each other in blocks of their own.
     """
-    mixed = tiles.join(nodes.select("node", "size"), "node")
-    few = mixed.where("component <> largest").select("key", *[F.col(c).alias(f"{c}_x") for c in ("node", "size", "component")])
-    low, high = F.least("size", "size_x"), F.greatest("size", "size_x")
-    pairs = mixed.join(few, "key").where((F.col("component") != F.col("component_x")) & (100 * low >= percent * high))
-    return pairs.select(F.least("node", "node_x").alias("a"), F.greatest("node", "node_x").alias("b")).distinct()
+    parts = tiles.groupBy("key").agg(F.ceil(F.count("*") / BLOCK).alias("parts"))
+    part = F.pmod(F.xxhash64("node"), F.col("parts")).alias("part")
+    placed = tiles.join(parts, "key").select("key", "node", "component", "parts", part).join(nodes.select("node", "size", "bitmap"), "node")
+    # A block (i, j) holds the parts i and j, i not after j.
+    other = F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("other")
+    placed = placed.select("*", other).select(
+        "key", F.least("part", "other").alias("i"), F.greatest("part", "other").alias("j"), F.struct("node", "component", "size", "bitmap").alias("one"))
+    blocks = placed.groupBy("key", "i", "j").agg(F.collect_list("one").alias("all")).select("all")
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = [np.zeros((2, 0), np.int64)]
+            for k in range(batch.num_rows):
+                node, component, size, bitmap = batch.column(0)[k].values.flatten()
+                node, component, size = (x.to_numpy() for x in (node, component, size))
+                bits = bitmap.flatten().to_numpy().view(np.uint64).reshape(-1, BITMAP)
+                for at in range(len(node) - 1):
+                    both = size[at] + size[at + 1:]
+                    differ = np.bitwise_count(bits[at] ^ bits[at + 1:]).sum(axis=1, dtype=np.int64)
+                    near = (component[at] != component[at + 1:]) & ((both - differ) * (100 + percent) >= 2 * percent * both)
+                    with_it = node[at + 1:][near]
+                    found.append(np.stack([np.minimum(with_it, node[at]), np.maximum(with_it, node[at])]))
+            one, two = np.concatenate(found, axis=1)
+            yield pa.record_batch([pa.array(one), pa.array(two)], names=["a", "b"])
+
+    return map_arrow(blocks, compare, "a long, b long").distinct()
 
 
 def keep_one_of_each(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:

@@ -6,9 +6,10 @@ import pytest
 from salesmart.llm import shingle_join
 
 
-@pytest.mark.parametrize("enough", [0, 2])
-def test_groups_equal_brute_force(spark, monkeypatch, enough):
+@pytest.mark.parametrize("enough, block", [(0, 2048), (1000, 5)])
+def test_groups_equal_brute_force(spark, monkeypatch, enough, block):
     monkeypatch.setattr(shingle_join, "PAIRS_PER_NODE", enough)
+    monkeypatch.setattr(shingle_join, "BLOCK", block)
     rng = random.Random(3)
     words = [f"w{k}" for k in range(400)]
     base = [rng.choices(words, k=rng.randint(30, 90)) for _ in range(12)]
