@@ -1,50 +1,67 @@
 """Word n-gram language model with Katz backoff, as partitioned tables.
 
-A pair of words seen in training keeps its count less a Good-Turing discount. The mass taken off a history
-goes to the words never seen after it, in proportion to their unigram probability; the backoff weight makes
-every history's distribution sum to one exactly. Counts, weights and scores are joins and aggregations, so
-no table has to fit anywhere.
+A run of words seen in training keeps its count less a Good-Turing discount. The mass taken off a history
+goes to the words never seen after it, in proportion to their probability after the history without its
+first word, and so on down to single words. The backoff weight makes every history's distribution
+sum to one exactly. Counts, weights and scores are joins and aggregations, so no table has to fit anywhere.
+
+Each table of n-grams also carries its last word's count. So the words of training texts find all they need in the
+table of the highest order, and only n-grams that it lacks go on to the next one.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from salesmart.llm.text import documents, fold, map_arrow, text_slices, word_hashes
+from salesmart.llm.text import documents, fold, map_arrow
+from salesmart.llm.word_arrays import mix, small_groups, split_words
 from salesmart.sources.tables import new_run_dir
 
+ORDER = 3       # words in the longest n-gram
 ADDED = 0.1     # to every unigram count, with one more word for all unknown ones
 RELIABLE = 5    # counts above this are not discounted
 
-_PAIRS = "row long, train boolean, history long, word long, n long"
+_END = 0xE17A1465B5D0C8F3
+_ODD = np.uint64(0x9E3779B97F4A7C15)
+
+
+def gram(order: int) -> list[str]:
+    """Columns of an n-gram: ``w0`` is its last word, ``w1`` the one before, and so on."""
+    return [f"w{k}" for k in range(order)]
+
 
+def count_in_texts(docs: DataFrame, order: int = ORDER) -> DataFrame:
+    """Each document's distinct n-grams with their number ``n``, for ``row, train, text``.
 
-def _pairs(docs: DataFrame) -> DataFrame:
-    """Each document's distinct (history, word) pairs by 64-bit hash, with the end as its last word."""
-    odd, end = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xE17A1465B5D0C8F3)
+    Words are 64-bit hashes. Every text ends with the end word, which also stands before its first word.
+    """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in text_slices(batches, 128):
-            words, sizes = word_hashes(batch.column(2).to_pylist())
-            words = np.insert(words, np.cumsum(sizes), end)
+        for batch in small_groups(batches, 2):
+            found = split_words(batch.column(2).cast(pa.binary()).to_pylist(), b" \t\n\v\f\r", lower=True)
+            sizes = np.bincount(found.text, minlength=batch.num_rows)
+            words = np.insert(found.hashes, np.cumsum(sizes), np.uint64(_END))
             doc = np.repeat(np.arange(len(sizes)), sizes + 1)
-            # The word before the first one is the end of the text before.
-            history = np.append(end, words[:-1])
-            pair = (history * odd ^ words) * odd
-            pair = (pair ^ pair >> np.uint64(32) ^ doc.astype(np.uint64)) * odd
-            _, at, n = np.unique(pair, return_index=True, return_counts=True)
+            place = np.arange(len(words)) - np.repeat(np.cumsum(sizes + 1) - sizes - 1, sizes + 1)
+            columns, key = [words], mix(words) + doc.astype(np.uint64)
+            for k in range(1, order):
+                before = np.where(place >= k, np.roll(words, k), np.uint64(_END))
+                columns.append(before)
+                key = mix(key * _ODD + before)
+            _, at, n = np.unique(key, return_index=True, return_counts=True)
             rows = pa.array(doc[at])
             yield pa.record_batch(
-                [batch.column(0).take(rows), batch.column(1).take(rows), pa.array(history[at].view(np.int64)),
-                 pa.array(words[at].view(np.int64)), pa.array(n.astype(np.int64))],
-                names=["row", "train", "history", "word", "n"])
+                [batch.column(0).take(rows), batch.column(1).take(rows), *[pa.array(c[at].view(np.int64)) for c in columns],
+                 pa.array(n.astype(np.int64))], names=["row", "train", *gram(order), "n"])
 
-    return map_arrow(docs.select("row", "train", "text"), count, _PAIRS)
+    schema = ", ".join(["row long", "train boolean", *[f"{w} long" for w in gram(order)], "n long"])
+    return map_arrow(docs.select("row", "train", "text"), count, schema)
 
 
 def good_turing(counts_of_counts: dict[int, int], reliable: int = RELIABLE) -> dict[int, float]:
@@ -61,53 +78,72 @@ def good_turing(counts_of_counts: dict[int, int], reliable: int = RELIABLE) -> d
     return factors
 
 
-def fit_katz(pairs: DataFrame, folder: str) -> tuple[int, int]:
-    """Write the tables ``words``, ``pairs`` and ``histories`` of training pairs; returns (tokens, words).
+def fit_katz(grams: DataFrame, folder: str, order: int = ORDER) -> tuple[int, int]:
+    """Write the model of the training n-grams under ``folder``; returns (tokens, words).
 
-    words: word, c. pairs: history, word, logp. histories: history, backoff (log10).
+    ``grams-k``: an n-gram of k words, its logp (log10 of the last word's probability after the others) and that word's
+    count c. ``histories-k``: the k-1 words before the last one and their backoff (log10).
     """
-    spark, train = pairs.sparkSession, pairs.where("train")
-    train.groupBy("word").agg(F.sum("n").alias("c")).write.parquet(f"{folder}/words")
-    words = spark.read.parquet(f"{folder}/words")
-    tokens, distinct = words.agg(F.coalesce(F.sum("c"), F.lit(0)), F.count("*")).first()
-    train.groupBy("history", "word").agg(F.sum("n").alias("c")).write.parquet(f"{folder}/counts")
-    counts = spark.read.parquet(f"{folder}/counts")
-    seen = {r.c: r["count"] for r in counts.where(F.col("c") <= RELIABLE + 1).groupBy("c").count().collect()}
-    factors = F.create_map(*[F.lit(x) for pair in good_turing(seen).items() for x in map(float, pair)])
-    kept = F.col("c") * F.coalesce(F.try_element_at(factors, F.col("c").cast("double")), F.lit(1.0))
-    unigram = (F.col("u") + ADDED) / (tokens + ADDED * (distinct + 1))
-    sums = counts.join(words.select("word", F.col("c").alias("u")), "word").groupBy("history").agg(
-        F.sum("c").alias("total"), F.sum(kept).alias("kept"), F.sum(unigram).alias("covered"))
-    # Frequent pairs alone have no discount; at least half a count is always left for unseen words.
-    share = F.least(F.col("kept"), F.col("total") - 0.5) / F.col("total")
-    sums.select("history", (share / F.col("kept")).alias("each"), F.log10((1 - share) / (1 - F.col("covered"))).alias("backoff"),
-                ).write.parquet(f"{folder}/histories")
-    each = spark.read.parquet(f"{folder}/histories").select("history", "each")
-    counts.join(each, "history").select("history", "word", F.log10(kept * F.col("each")).alias("logp")).write.parquet(
-        f"{folder}/pairs")
+    spark = grams.sparkSession
+    counts = grams.where("train").withColumnRenamed("n", "times")
+    for k in range(order, 0, -1):  # shorter n-grams are counted from the longer ones
+        counts.groupBy(gram(k)).agg(F.sum("times").alias("times")).write.parquet(f"{folder}/counts-{k}")
+        counts = spark.read.parquet(f"{folder}/counts-{k}")
+    tokens, distinct = counts.agg(F.coalesce(F.sum("times"), F.lit(0)), F.count("*")).first()
+    counts.select("w0", F.log10((F.col("times") + ADDED) / (tokens + ADDED * (distinct + 1))).alias("logp"),
+                  F.col("times").alias("c")).write.parquet(f"{folder}/grams-1")
+    for k in range(2, order + 1):
+        _fit_order(spark, folder, k)
     return tokens, distinct
 
 
-def score_texts(docs: DataFrame, train: F.Column) -> DataFrame:
+def _fit_order(spark: SparkSession, folder: str, k: int) -> None:
+    counts, history = spark.read.parquet(f"{folder}/counts-{k}"), gram(k)[1:]
+    seen = {r.times: r["count"] for r in counts.where(F.col("times") <= RELIABLE + 1).groupBy("times").count().collect()}
+    factors = F.create_map(*[F.lit(x) for pair in good_turing(seen).items() for x in map(float, pair)])
+    kept = F.col("times") * F.coalesce(F.try_element_at(factors, F.col("times").cast("double")), F.lit(1.0))
+    shorter = spark.read.parquet(f"{folder}/grams-{k - 1}")
+    found = counts.join(shorter, gram(k - 1)).select(*gram(k), "times", kept.alias("kept"), "logp", "c")
+    sums = found.groupBy(history).agg(F.sum("times").alias("total"), F.sum("kept").alias("all_kept"),
+                                      F.sum(F.pow(F.lit(10.0), "logp")).alias("covered"))
+    # Frequent n-grams alone have no discount; at least half a count is always left for unseen words.
+    share = F.least(F.col("all_kept"), F.col("total") - 0.5) / F.col("total")
+    sums.select(*history, (share / F.col("all_kept")).alias("each"), F.log10((1 - share) / (1 - F.col("covered"))).alias("backoff"),
+                ).write.parquet(f"{folder}/histories-{k}")
+    each = spark.read.parquet(f"{folder}/histories-{k}").select(*history, "each")
+    found.join(each, history).select(*gram(k), F.log10(F.col("kept") * F.col("each")).alias("logp"), "c").write.parquet(
+        f"{folder}/grams-{k}")
+
+
+def score_texts(docs: DataFrame, train: F.Column, order: int = ORDER) -> DataFrame:
     """Fit on the rows where ``train`` holds and score every row of ``doc_id, text``.
 
     Returns doc_id, train, n_tokens (with the end), n_known, train_tokens, base_score (smoothed unigrams)
-    and score, both log10 probabilities. A null text is only its end. Other columns are ignored.
+    and score, both log10 probabilities. A null or empty text is only its end. Repeated rows each count and each give a row. Texts
+    of any length are scored whole. Other columns are ignored.
     """
     spark, folder = docs.sparkSession, new_run_dir(docs.sparkSession, "katz")
     docs.select(F.col("doc_id").cast("long"), train.alias("train"), F.monotonically_increasing_id().alias("row"),
                 F.col("text").cast("string")).write.parquet(f"{folder}/rows")
     rows = spark.read.parquet(f"{folder}/rows")
-    pairs = _pairs(rows)
-    tokens, distinct = fit_katz(pairs, folder)
-    words, seen, histories = (spark.read.parquet(f"{folder}/{t}") for t in ("words", "pairs", "histories"))
+    grams = count_in_texts(rows, order)
+    tokens, distinct = fit_katz(grams, folder, order)
     unigram = F.log10((F.coalesce("c", F.lit(0)) + ADDED) / (tokens + ADDED * (distinct + 1)))
-    each = pairs.join(seen, ["history", "word"], "left").join(words, "word", "left").join(
-        histories.select("history", "backoff"), "history", "left")
-    logp = F.coalesce("logp", F.coalesce("backoff", F.lit(0.0)) + unigram)
-    sums = each.groupBy("row").agg(
-        F.sum("n").alias("n_tokens"), F.sum(F.when(F.col("c") > 0, F.col("n")).otherwise(0)).alias("n_known"),
-        F.sum(F.col("n") * unigram).alias("base_score"), F.sum(F.col("n") * logp).alias("score"))
+
+    left, parts = grams.drop("train").withColumn("weight", F.lit(0.0)), []
+    for k in range(order, 0, -1):
+        model = spark.read.parquet(f"{folder}/grams-{k}")
+        found = left.join(model, gram(k), "left" if k == 1 else "inner")
+        parts.append(found.groupBy("row").agg(
+            F.sum("n").alias("n_tokens"), F.sum(F.when(F.col("c") > 0, F.col("n")).otherwise(0)).alias("n_known"),
+            F.sum(F.col("n") * unigram).alias("base_score"),
+            F.sum(F.col("n") * (F.col("weight") + F.coalesce("logp", unigram))).alias("score")))
+        if k > 1:
+            weights = spark.read.parquet(f"{folder}/histories-{k}").select(*gram(k)[1:], "backoff")
+            left = left.join(model, gram(k), "left_anti").join(weights, gram(k)[1:], "left").select(
+                "row", *gram(k - 1), "n", (F.col("weight") + F.coalesce("backoff", F.lit(0.0))).alias("weight"))
+    names = ["n_tokens", "n_known", "base_score", "score"]
+    sums = reduce(DataFrame.unionByName, parts).groupBy("row").agg(*[F.sum(c).alias(c) for c in names])
     return rows.select("row", "doc_id", "train").join(sums, "row").select(
         "doc_id", "train", "n_tokens", "n_known", F.lit(tokens).cast("long").alias("train_tokens"), "base_score", "score")
 

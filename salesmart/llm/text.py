@@ -3,9 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
-from functools import lru_cache
 
-import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -37,52 +35,6 @@ def plain_words(text: str | None) -> list[bytes]:
     return text.encode("utf-8", "replace").translate(_PLAIN).split() if text else []
 
 
-# For hashing words: a-z stand for A-Z too, white space is 0 and the byte 0 one that UTF-8 never uses.
-_LETTERS = bytes(0 if b == 32 or 9 <= b <= 13 else b or 255 for b in bytes(range(256)).lower())
-_BASE = 0xD6E8FEB86659FD93
-_ODD = np.uint64(0x9E3779B97F4A7C15)
-_SEGMENT = 1 << 16  # bytes hashed at once
-
-
-def word_hashes(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
-    """64-bit hashes of all words between ASCII white space, A-Z taken as a-z, and each text's number of words."""
-    hashes, sizes = [np.zeros(0, np.uint64)], np.zeros(len(texts), np.int64)
-    data = [t.encode("utf-8", "replace") if t else b"" for t in texts]
-    first = 0
-    while first < len(data):
-        last, size = first, 0
-        while last < len(data) and (last == first or size + len(data[last]) < _SEGMENT):
-            size += len(data[last]) + 1
-            last += 1
-        found, starts = _segment_hashes(b" ".join(data[first:last]))
-        begins = np.cumsum([0] + [len(d) + 1 for d in data[first:last]])
-        sizes[first:last] = np.diff(np.searchsorted(starts, begins))
-        hashes.append(found)
-        first = last
-    return np.concatenate(hashes), sizes
-
-
-def _segment_hashes(data: bytes) -> tuple[np.ndarray, np.ndarray]:
-    """Hash and first byte of every word: differences of one running polynomial sum."""
-    chars = np.frombuffer(data.translate(_LETTERS), np.uint8)
-    inside = np.zeros(len(chars) + 2, bool)
-    np.not_equal(chars, 0, out=inside[1:-1])
-    edges = np.flatnonzero(inside[1:] != inside[:-1])
-    starts, ends = edges[::2], edges[1::2]
-    power, inverse = _powers(1 << max(len(chars), _SEGMENT).bit_length())
-    sums = np.zeros(len(chars) + 1, np.uint64)
-    np.cumsum(chars * power[: len(chars)], out=sums[1:])
-    found = (sums[ends] - sums[starts]) * inverse[starts]
-    found = (found ^ found >> np.uint64(32)) * _ODD
-    return found ^ found >> np.uint64(29), starts
-
-
-@lru_cache(maxsize=1)
-def _powers(n: int) -> tuple[np.ndarray, np.ndarray]:
-    return tuple(np.cumprod(np.r_[np.uint64(1), np.full(n - 1, base, np.uint64)])
-                 for base in (_BASE, pow(_BASE, -1, 1 << 64)))
-
-
 def map_arrow(df: DataFrame, run: Callable, schema) -> DataFrame:
     """``df.mapInArrow(run, schema)`` with this package available to the workers."""
     ship_package(df.sparkSession)

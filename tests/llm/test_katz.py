@@ -1,47 +1,78 @@
-from collections import Counter
+from collections import Counter, defaultdict
 from math import isclose, log10
 
+import pytest
 from pyspark.sql import functions as F
 from salesmart.llm import katz
-from salesmart.llm.text import word_hashes
 
 
 def spaced_words(text: str | None) -> list[bytes]:
     return text.encode().lower().split() if text else []
 
 
-def test_word_hashes_tell_words_apart():
-    texts = [None, "", " \t\n", "One oNE two\x0btwo\x00 é É", "x" * 200_000 + " one", "a b", "one"]
-    hashes, sizes = word_hashes(texts)
-    words = [w for t in texts for w in spaced_words(t)]
-    assert sizes.tolist() == [len(spaced_words(t)) for t in texts]
-    assert len(set(zip(words, hashes.tolist()))) == len(set(words)) == len(set(hashes.tolist()))
+class PlainModel:
+    """Katz backoff by plain loops over words."""
 
+    def __init__(self, texts: list[list], order: int):
+        self.counts = [Counter() for _ in range(order + 1)]
+        for words in texts:
+            for n in range(1, order + 1):
+                self.counts[n].update(grams(words, n))
+        self.total, self.distinct = sum(self.counts[1].values()), len(self.counts[1])
+        self.factors = [katz.good_turing(Counter(c.values())) for c in self.counts]
+        self.next = defaultdict(list)
+        for n in range(2, order + 1):
+            for g in self.counts[n]:
+                self.next[g[:-1]].append(g[-1])
 
-def test_counts_and_unigram_scores_equal_plain_loops(spark, odd_texts):
-    found = katz.score_texts(odd_texts, F.coalesce(F.col("doc_id") != 7, F.lit(True))).collect()
-    texts = [(r.doc_id, [*spaced_words(r.text), None]) for r in odd_texts.collect()]
-    seen = Counter(w for doc_id, words in texts if doc_id != 7 for w in words)
-    total = sum(seen.values())
-    assert len(found) == len(texts)
+    def kept(self, g: tuple) -> float:
+        count = self.counts[len(g)][g]
+        return count * self.factors[len(g)].get(count, 1)
+
+    def probability(self, g: tuple) -> float:
+        if len(g) == 1:
+            return (self.counts[1][g] + 0.1) / (self.total + 0.1 * (self.distinct + 1))
+        history = g[:-1]
+        if history not in self.next:
+            return self.probability(g[1:])
+        seen = [(*history, w) for w in self.next[history]]
+        total, kept = sum(self.counts[len(g)][s] for s in seen), sum(map(self.kept, seen))
+        share = min(kept, total - 0.5) / total
+        if g in self.counts[len(g)]:
+            return self.kept(g) * share / kept
+        return (1 - share) / (1 - sum(self.probability(s[1:]) for s in seen)) * self.probability(g[1:])
+
+
+def grams(words: list, n: int) -> list[tuple]:
+    padded = [None] * (n - 1) + words
+    return [tuple(padded[k: k + n]) for k in range(len(words))]
+
+
+@pytest.mark.parametrize("order", [1, 2, 3, 4])
+def test_scores_equal_plain_loops(spark, odd_texts, order):
+    more = spark.createDataFrame([(20, "the quick dog runs over the lazy fox. the quick brown dog", "x"), (21, "unheard of", "x"),
+                                  (22, "and runs far away and runs far from here", "x")], odd_texts.schema)
+    docs, held_out = odd_texts.unionByName(more), (7, 20, 21)
+    found = katz.score_texts(docs, F.coalesce(~F.col("doc_id").isin(*held_out), F.lit(True)), order).collect()
+    texts = [(r.doc_id, [*spaced_words(r.text), None]) for r in docs.collect()]
+    model = PlainModel([words for doc_id, words in texts if doc_id not in held_out], order)
     by_id = {r.doc_id: r for r in found}
+    assert len(found) == len(texts) == len(by_id)
     for doc_id, words in texts:
         row = by_id[doc_id]
-        base = sum(log10((seen[w] + 0.1) / (total + 0.1 * (len(seen) + 1))) for w in words)
-        assert (row.n_tokens, row.n_known, row.train_tokens) == (len(words), sum(w in seen for w in words), total)
-        assert isclose(row.base_score, base, rel_tol=1e-9) and row.score < 0
+        known = sum((w,) in model.counts[1] for w in words)
+        assert (row.n_tokens, row.n_known, row.train_tokens) == (len(words), known, model.total)
+        assert isclose(row.base_score, sum(log10(model.probability((w,))) for w in words), rel_tol=1e-9)
+        assert isclose(row.score, sum(log10(model.probability(g)) for g in grams(words, order)), rel_tol=1e-9)
 
 
-def test_every_history_sums_to_one(spark, scratch):
-    """All next words, seen or not, and the unknown word share a probability of one."""
+def test_every_history_sums_to_one():
     texts = ["a b a c", "a b b", "c a b a b", "b", "a b a b a b a b a b a b d"]
-    rows = spark.createDataFrame([(k, t, True) for k, t in enumerate(texts)], "row long, text string, train boolean")
-    tokens, distinct = katz.fit_katz(katz._pairs(rows), scratch)
-    words, pairs, histories = (spark.read.parquet(f"{scratch}/{t}").collect() for t in ("words", "pairs", "histories"))
-    unigram = {r.word: (r.c + 0.1) / (tokens + 0.1 * (distinct + 1)) for r in words}
-    unknown = 0.1 / (tokens + 0.1 * (distinct + 1))
-    assert len(histories) == 5
-    for history in histories:
-        seen = {r.word: 10 ** r.logp for r in pairs if r.history == history.history}
-        unseen = unknown + sum(p for w, p in unigram.items() if w not in seen)
-        assert isclose(sum(seen.values()) + 10 ** history.backoff * unseen, 1, rel_tol=1e-9)
+    model = PlainModel([[*spaced_words(t), None] for t in texts], 3)
+    words = [*(w for w, in model.counts[1]), "unknown"]
+    for history in model.next:
+        assert isclose(sum(model.probability((*history, w)) for w in words), 1, rel_tol=1e-9)
+
+
+def test_an_empty_table_gives_no_rows(odd_texts):
+    assert not katz.score_texts(odd_texts.limit(0), F.lit(True)).collect()

@@ -59,20 +59,6 @@ def test_training_texts_are_known_and_scored(spark, odd_texts):
     assert all(0 < f < 1 for f in factors.values())
 
 
-def test_every_history_sums_to_one(spark, scratch):
-    texts = [(1, True, "a b " * 9), (2, True, "a c d"), (3, True, "d a b")]
-    pairs = katz._pairs(spark.createDataFrame(texts, "row long, train boolean, text string"))
-    tokens, distinct = katz.fit_katz(pairs, scratch + "/model")
-    words, seen, histories = ([r.asDict() for r in spark.read.parquet(f"{scratch}/model/{t}").collect()]
-                              for t in ("words", "pairs", "histories"))
-    base = {w["word"]: (w["c"] + 0.1) / (tokens + 0.1 * (distinct + 1)) for w in words}
-    base[None] = 0.1 / (tokens + 0.1 * (distinct + 1))  # all unknown words
-    for h in histories:
-        known = {p["word"]: 10 ** p["logp"] for p in seen if p["history"] == h["history"]}
-        total = sum(known.get(w, 10 ** h["backoff"] * p) for w, p in base.items())
-        assert math.isclose(total, 1, rel_tol=1e-9)
-
-
 def test_positives_and_a_mix_are_enough_to_find_junk():
     rng = np.random.default_rng(0)
     good, junk = rng.normal(0, 1, (600, 4)), rng.normal(4, 1, (300, 4))
