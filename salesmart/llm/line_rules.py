@@ -19,9 +19,9 @@ REPEAT_WINDOW = 8
 # A line that matches one of these is removed.
 LINE_RULES = {
     # Eight words or more without any mark that ends or joins sentences.
-    "punctuation": r"^(?!.*[.!?…:;。！？؟।])(?:\s*\S+){8}",
-    # Four words in a row that each end in two or more marks.
-    "marks": r"(?:[^\s\p{L}\p{N}]{2,}+\s++[\p{L}\p{N}]++){3}[^\s\p{L}\p{N}]{2}",
+    "punctuation": r"^(?!.*[.!?…:;。！？؟।])\s*+(?:\S++\s++){7}\S",
+    # Four words in a row that each end in two or more marks. Only the first mark of a run can begin a match.
+    "marks": r"(?<![^\s\p{L}\p{N}])(?:[^\s\p{L}\p{N}]{2,}+\s++[\p{L}\p{N}]++){3}[^\s\p{L}\p{N}]{2}",
     # Three separators between link texts, or a line that starts and ends as a breadcrumb.
     "navigation": r"(?:^|\s)(?:[|»›·•>]\s+(?:[^\s|»›·•>]+\s+){1,4}){3}|^\s*(?:home|menu|skip to|back to top)\b.{0,80}$",
     "boilerplate": r"\b(?:all rights reserved|privacy policy|terms of (?:use|service)|use cookies|accept cookies"
@@ -53,7 +53,7 @@ def clean_documents(docs: DataFrame, most_lost: float = 0.5, window: int = REPEA
     Returns doc_id, n_words, word_chars, n_symbols, n_dup_lines, n_repeat_words, base_failed
     (under 20 words, or over 30 % of them in repeats), clean_text (the lines that stay), lost (share of
     the characters of words removed) and kept. A null or blank text has no words and is not
-    kept. Other columns are ignored.
+    kept. Texts of any length are judged whole; repeated rows each give a row. Other columns are ignored.
     """
     text = F.coalesce(F.col("text").cast("string"), F.lit(""))
     rows = docs.select(F.col("doc_id").cast("long"), text.alias("text"))
