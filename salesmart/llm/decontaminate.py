@@ -2,7 +2,7 @@
 
 The patterns are all windows of ten consecutive words of the benchmark items (a shorter item
 is one window). A shift table over word pairs says how far the search may jump when a pair
-ends no pattern; where it allows no jump, the pair selects the few patterns to compare
+ends no pattern; where it allows no jump, the hash of the window selects the pattern to compare
 word by word. Most of a clean text is skipped without being looked at.
 
 The patterns go to the tasks in blocks of bounded size. A benchmark larger than one block is
@@ -12,7 +12,8 @@ searched block by block, each over all documents.
 from __future__ import annotations
 
 from collections import defaultdict
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Set
+from functools import lru_cache
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -22,28 +23,26 @@ from salesmart.llm.text import documents, map_arrow, plain_words, text_slices
 from salesmart.sources.tables import cut_lineage
 
 WINDOW = 10
-BLOCK_BYTES = 32_000_000  # benchmark text in one block of patterns
+BLOCK_BYTES = 4_000_000  # benchmark text in one block; its tables take about a hundred times as much in each Python worker
 
 _FOUND = "doc_id long, text string, n_words long, hits array<int>, items array<string>"
 
 
 class PatternSet:
-    """Patterns of one length with their shift and bucket tables."""
+    """Patterns of one length, found by hash, with their shift table."""
 
-    def __init__(self, patterns: dict[tuple[bytes, ...], set[str]]):
+    def __init__(self, patterns: dict[tuple[bytes, ...], Set[str]]):
         self.patterns = patterns
         self.length = len(next(iter(patterns)))
         self.block = min(2, self.length)
         self.longest = self.length - self.block + 1
         self.shift: dict = {}
-        self.buckets = defaultdict(list)
         for pattern in patterns:
             for end in range(self.block, self.length + 1):
                 key = pattern[end - self.block: end]
                 self.shift[key] = min(self.shift.get(key, self.longest), self.length - end)
-            self.buckets[pattern[-self.block:]].append(pattern)
 
-    def search(self, words: list[bytes]) -> Iterator[tuple[int, set[str]]]:
+    def search(self, words: list[bytes]) -> Iterator[tuple[int, Set[str]]]:
         """Yield (start, items) for every occurrence of a pattern in ``words``."""
         shift, longest, block, length = self.shift, self.longest, self.block, self.length
         end, n = length, len(words)
@@ -54,20 +53,26 @@ class PatternSet:
                 end += jump
                 continue
             window = tuple(words[end - length: end])
-            if window in self.buckets[key]:
-                yield end - length, self.patterns[window]
+            owners = self.patterns.get(window)
+            if owners is not None:
+                yield end - length, owners
             end += 1
 
 
 def pattern_sets(items: Iterable[tuple[str | None, str | None]], window: int = WINDOW) -> list[PatternSet]:
     """One set of patterns per length; an item without words has none."""
-    by_length: dict = defaultdict(lambda: defaultdict(set))
+    by_length: dict = defaultdict(dict)
     for item_id, text in items:
         words = tuple(plain_words(text))
+        alone = frozenset([item_id] if item_id is not None else [])  # one set for all windows of the item
         for start in range(max(1, len(words) - window + 1) if words else 0):
             pattern = words[start: start + window]
-            by_length[len(pattern)][pattern].update([item_id] if item_id is not None else [])
-    return [PatternSet(dict(patterns)) for patterns in by_length.values()]
+            owners = by_length[len(pattern)].setdefault(pattern, alone)
+            if owners is not alone:
+                if isinstance(owners, frozenset):
+                    owners = by_length[len(pattern)][pattern] = set(owners)
+                owners |= alone
+    return [PatternSet(patterns) for patterns in by_length.values()]
 
 
 def find_passages(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW,
@@ -96,9 +101,15 @@ def _blocks(benchmark: DataFrame, block_bytes: int) -> Iterator:
         yield benchmark.sparkSession.sparkContext.broadcast(rows)
 
 
+@lru_cache(maxsize=1)
+def _shared_sets(shared, window: int) -> list[PatternSet]:
+    """The pattern sets of a broadcast block, kept in a Python worker from task to task."""
+    return pattern_sets(shared.value, window)
+
+
 def _searcher(shared, window: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sets = pattern_sets(shared.value, window)
+        sets = _shared_sets(shared, window)
         for batch in text_slices(batches):
             counts, all_hits, all_items = [], [], []
             old_hits, old_items = batch.column(3).to_pylist(), batch.column(4).to_pylist()
@@ -126,7 +137,7 @@ def drop_contaminated(docs: DataFrame, benchmark: DataFrame, window: int = WINDO
 
     def keeper(shared):
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            sets = pattern_sets(shared.value, window)
+            sets = _shared_sets(shared, window)
             for batch in text_slices(batches):
                 words = map(plain_words, batch.column(at).to_pylist())
                 yield batch.filter(pa.array([not any(True for s in sets for _ in s.search(w)) for w in words], pa.bool_()))
