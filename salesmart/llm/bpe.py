@@ -45,19 +45,21 @@ class _WordIds:
 
 
 class WordTokenizer:
-    """A ``tokenizers`` file applied without special tokens, with word-level reuse.
+    """A ``tokenizers`` file applied without adding special tokens, with word-level reuse.
 
     Texts whose words can't be told apart safely (runs of white space, word starts that
-    join a preceding mark) are encoded as a whole, so ids always equal those of the
-    tokenizer. Strings of special tokens inside a text are ordinary text.
+    join a preceding mark, strings of added tokens) are encoded as a whole, so ids always equal those of the
+    tokenizer. As there, the string of a special token inside a text becomes that token; with ``special_as_text`` it
+    is ordinary text.
     """
 
-    def __init__(self, path: str, limit: int = 600_000):
+    def __init__(self, path: str, limit: int = 600_000, special_as_text: bool = False):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True
+        self.tokenizer.encode_special_tokens = special_as_text
+        self.added = [t.content for t in self.tokenizer.get_added_tokens_decoder().values() if not (special_as_text and t.special)]
         # Where a line feed is always an id of its own, it can part words that are encoded together.
         feed = self.tokenizer.encode("\n", add_special_tokens=False).ids
         self.feed = feed[0] if len(feed) == 1 else None
@@ -89,11 +91,15 @@ class WordTokenizer:
 
     def encode_batch(self, texts: list[str | None]) -> list[bytes]:
         """Ids of each text as little-endian unsigned 32-bit integers; null gives none."""
-        split = [t.split(" ") if t else [] for t in texts]
+        whole = [bool(t) and any(a in t for a in self.added) for t in texts]
+        split = [t.split(" ") if t and not w else [] for t, w in zip(texts, whole)]
         first = self.first.learn({ws[0] for ws in split if ws})
         later = self.later.learn({w for ws in split for w in ws[1:]}).__getitem__
         out = []
-        for text, ws in zip(texts, split):
+        for text, ws, together in zip(texts, split, whole):
+            if together:
+                out += self._encode([text])
+                continue
             try:
                 out.append(b"".join([first[ws[0]], *map(later, ws[1:])]) if ws else b"")
             except TypeError:  # a word without ids of its own

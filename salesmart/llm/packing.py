@@ -24,7 +24,7 @@ from salesmart.llm.text import documents, map_arrow, text_slices
 PIECES = "doc_id long, start long, length long, doc_tokens long, sequence_id long, offset long, ids binary"
 _WIDTH = 4  # bytes of an id
 
-# A piece of a document: (doc_id, first id's place in the document, the document's ids, ids as bytes).
+# A piece of a document: (doc_id, first id's place in the document, the document's ids, view of the ids' bytes).
 Piece = tuple
 
 
@@ -82,7 +82,8 @@ def pack(docs: DataFrame, tokenizer: str, size: int = 2048, windows: int = 64, e
     """Pack ``doc_id, text`` into sequences of ``size`` ids; one row per piece, with its ids.
 
     Every document ends with ``end_id``; a null or empty text is that id alone. Each id lies
-    in exactly one piece. Sequence ids are unique over all tasks. Other columns are ignored.
+    in exactly one piece. Sequence ids are unique over all tasks. Texts of any length are packed whole; repeated rows
+    are packed each. Other columns are ignored.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -95,7 +96,7 @@ def pack(docs: DataFrame, tokenizer: str, size: int = 2048, windows: int = 64, e
             for sequence in sequences:
                 offset = 0
                 for doc_id, start, total, ids in sequence:
-                    out.append((doc_id, start, len(ids) // _WIDTH, total, number, offset, ids))
+                    out.append((doc_id, start, len(ids) // _WIDTH, total, number, offset, bytes(ids)))
                     offset += len(ids) // _WIDTH
                 number += 1
             names = ["doc_id", "start", "length", "doc_tokens", "sequence_id", "offset", "ids"]
@@ -106,7 +107,7 @@ def pack(docs: DataFrame, tokenizer: str, size: int = 2048, windows: int = 64, e
         for batch in text_slices(batches):
             done = []
             for doc_id, ids in zip(batch.column(0).to_pylist(), coder.encode_batch(batch.column(1).to_pylist())):
-                done += packer.add((doc_id, 0, len(ids) // _WIDTH + 1, ids + end))
+                done += packer.add((doc_id, 0, len(ids) // _WIDTH + 1, memoryview(ids + end)))
             yield rows(done)
         yield rows(list(packer.close()))
 
