@@ -46,7 +46,7 @@ class ToxicModel:
                 other, toxic = self.counts.get(term, (0, 0))
                 share = (toxic + PRIOR * share) / (other + toxic + PRIOR)
             found = float(np.log(share / (1 - share)) - np.log(base / (1 - base))) - self.drift
-            if len(self.known) > 500_000:
+            if len(self.known) > 100_000:
                 self.known.clear()
             self.known[word] = found
         return found
@@ -117,8 +117,8 @@ def _terms(words: set[bytes]) -> set[bytes]:
 
 
 def fit_toxic(docs: DataFrame, known: DataFrame, sample: int = SAMPLE, terms: int = TERMS) -> ToxicModel | None:
-    """Fit on the texts of the training rows ``doc_id, toxic`` (None if a class is missing
-    or too rare).
+    """Fit on the texts of the training rows ``doc_id, toxic`` (None if a class has
+    fewer than two different texts).
 
     The share of toxic rows is taken from all of them, the terms and the chance level from a fixed
     hash sample of at most ``sample`` documents of each class. Copies of a text count once.
@@ -142,8 +142,11 @@ def fit_toxic(docs: DataFrame, known: DataFrame, sample: int = SAMPLE, terms: in
             yield pa.record_batch([pa.array(list(found), pa.binary()), pa.array([a for a, _ in pairs], pa.int64()),
                                    pa.array([b for _, b in pairs], pa.int64())], names=["term", "other", "toxic"])
 
-    # The evidence is calibrated on a quarter of the texts that the terms weren't counted in.
-    apart = F.pmod("copy", F.lit(4)) == 0
+    # The evidence is calibrated on a quarter of each class's texts, one at least, that the terms weren't counted in.
+    quarter = texts.groupBy("toxic").agg(F.sort_array(F.collect_list("copy")).alias("copies")).select(
+        "toxic", F.get("copies", F.floor((F.size("copies") - 1) / 4).cast("int")).alias("last"))
+    last = {r.toxic: r.last for r in quarter.collect()}
+    apart = F.col("copy") <= F.when(F.col("toxic") == 1, F.lit(last.get(1))).otherwise(F.lit(last.get(0)))
     counts = map_arrow(texts.where(~apart), count, "term binary, other long, toxic long").groupBy("term").agg(
         F.sum("other").alias("other"), F.sum("toxic").alias("toxic"))
     top = counts.where("other + toxic > 1").orderBy(F.desc(F.col("other") + F.col("toxic")), "term").limit(terms)

@@ -4,6 +4,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from salesmart.llm import packing, token_file
 from salesmart.llm.bpe import WordTokenizer, tokenizer_file
+from tokenizers import Tokenizer
 
 NAMES = ["word_bpe_49k.json", "byte_bpe_50k.json"]
 
@@ -19,12 +20,15 @@ def test_ids_survive_coding(values, cut):
 
 @pytest.mark.parametrize("name", NAMES)
 def test_word_tokenizer_equals_the_whole_text_tokenizer(name):
-    texts = ["", "  a  b", "\n\nx \n y", "it's 's 'S don't. 're", " lead", "trail ", "x'. 's' a's.", "<|endoftext|> x",
+    texts = ["", "  a  b", "\n\nx \n y", "it's 's 'S don't. 're", " lead", "trail ", "x'. 's' a's.", "<|endoftext|> x", "a<|endoftext|>b c <|endoftext|>",
              "1,234.5 (x) \"y\".", "ΣΑΣ ΣΑΣ.", "a b  c", "é ́x", "... a. . b,,c"]
-    coder = WordTokenizer(tokenizer_file(name), limit=5)
-    for _ in range(3):
-        whole = [np.array(e.ids, "<u4").tobytes() for e in coder.tokenizer.encode_batch(texts, add_special_tokens=False)]
-        assert coder.encode_batch(texts) == whole
+    plain = Tokenizer.from_file(tokenizer_file(name))
+    for special_as_text in (False, True):
+        coder = WordTokenizer(tokenizer_file(name), limit=5, special_as_text=special_as_text)
+        plain.encode_special_tokens = special_as_text
+        whole = [np.array(e.ids, "<u4").tobytes() for e in plain.encode_batch(texts, add_special_tokens=False)]
+        for _ in range(3):
+            assert coder.encode_batch(texts) == whole
 
 
 def test_token_files_give_back_every_document(spark, odd_texts, scratch):
@@ -41,6 +45,10 @@ def test_token_files_give_back_every_document(spark, odd_texts, scratch):
 
 def test_packing_places_each_id_once_without_gaps(odd_texts):
     rows = packing.pack(odd_texts, tokenizer_file(NAMES[1]), size=64, windows=3).collect()
+    tokenizer, texts = Tokenizer.from_file(tokenizer_file(NAMES[1])), {r.doc_id: r.text for r in odd_texts.collect()}
+    for doc_id, text in texts.items():
+        ids = b"".join(bytes(r.ids) for r in sorted(rows, key=lambda r: r.start) if r.doc_id == doc_id)
+        assert np.frombuffer(ids, "<u4").tolist() == [*tokenizer.encode(text or "", add_special_tokens=False).ids, 1]
     sequences, documents = {}, {}
     for r in rows:
         sequences.setdefault(r.sequence_id, []).append((r.offset, r.length))
