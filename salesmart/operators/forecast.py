@@ -9,7 +9,7 @@ The pinned order (0,1,0)(0,1,0) with period m has closed forms, so it runs entir
 built-in expressions: window lags give the twice-differenced series and its variance,
 and for step h with k = ceil(h/m) the forecast is y[T+h-mk] + k(y[T] - y[T-m]) with
 psi-weights psi_j = floor(j/m) + 1. Searched orders are fitted by
-:mod:`salesmart.operators.sarima` in grouped Arrow jobs.
+:mod:`salesmart.operators.order_search`.
 """
 
 from __future__ import annotations
@@ -21,7 +21,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from salesmart.functions.columns import clip_at_zero
-from salesmart.sources.package import ship_package
 
 MODEL_COLUMNS = [
     "p", "d", "q", "sp", "sd", "sq", "m", "n_obs", "min_train_date", "max_train_date",
@@ -277,58 +276,3 @@ def latest_version(models: DataFrame) -> DataFrame:
              F.count_if(F.col("status") == "ok").alias("n_ok"),
              F.max("max_train_date").alias("max_train_date"))
     )
-
-
-# Searched orders: grouped Arrow jobs --------------------------------------------------
-
-def fit_sarima_models(panel: DataFrame, calcdate, keys=("subject",), value: str = "sum_sales",
-                      partitions: int | None = None, **options) -> DataFrame:
-    """Fit one seasonal ARIMA per series (stepwise search unless ``order`` is given).
-
-    The panel is hash-partitioned by series key into a fixed number of partitions first:
-    the groups are small but CPU-heavy, and adaptive execution would otherwise merge
-    them into a single task.
-    """
-    from salesmart.operators import sarima
-
-    keys = list(keys)
-    spark = panel.sparkSession
-    ship_package(spark)
-    n = partitions or max(spark.sparkContext.defaultParallelism, 1)
-    schema = ", ".join(f"`{k}` string" for k in keys) + ", " + sarima.MODEL_FIELDS
-    calc = dt.date.fromisoformat(str(calcdate)[:10])
-    fitted = (
-        panel.select(*keys, "day", value)
-        .repartition(n, *keys)
-        .groupBy(*keys)
-        .applyInPandas(sarima.fit_group(keys, value, **options), schema)
-    )
-    return fitted.withColumn("calcdate", F.lit(calc))
-
-
-def sarima_forecast(models: DataFrame, keys=("subject",), horizon: int = 30,
-                    level: float = 0.95, clip: bool = True) -> DataFrame:
-    """Forecast every usable model row; series whose model failed give no rows."""
-    from salesmart.operators import sarima
-
-    keys = list(keys)
-    ship_package(models.sparkSession)
-    schema = (", ".join(f"`{k}` string" for k in keys)
-              + ", day date, forecast double, confint_lower double, confint_upper double")
-    return models.where(F.col("status") == "ok").mapInPandas(
-        sarima.predict_batches(keys, horizon, level, clip), schema)
-
-
-def sarima_in_sample(panel: DataFrame, models: DataFrame, keys=("subject",),
-                     value: str = "sum_sales") -> DataFrame:
-    """One-step-ahead fitted values over the training period, per series."""
-    from salesmart.operators import sarima
-
-    keys = list(keys)
-    ship_package(panel.sparkSession)
-    schema = ", ".join(f"`{k}` string" for k in keys) + ", day date, actual double, fitted double"
-    return (
-        panel.select(*keys, "day", value).groupBy(*keys)
-        .cogroup(models.groupBy(*keys))
-        .applyInPandas(sarima.in_sample_groups(keys, value), schema)
-    )

@@ -9,7 +9,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 
 from salesmart.operators import forecast as fc
-from salesmart.operators import reports, saved_models, series
+from salesmart.operators import order_search, reports, saved_models, series
 from salesmart.plans.common import tables, warehouse
 from salesmart.schemas import PANEL
 from salesmart.plans.marts import build_daily_sales, publish_daily_sales
@@ -127,7 +127,7 @@ def _model_root(spark, folder):
 def train_subject_models(spark: SparkSession, folder: str, subjects=None, calcdate=None,
                          model_root: str | None = None, panel_path: str | None = None,
                          **options) -> DataFrame:
-    """Fit one seasonal ARIMA per subject by stepwise search, isolate failures, and save
+    """Fit one seasonal ARIMA per subject by a search over its orders, isolate failures, and save
     the set under the run date with its training bounds. ``panel_path`` trains from a
     panel exported to CSV instead of building it from the mart."""
     calcdate = calcdate or dt.date.today().isoformat()
@@ -135,7 +135,7 @@ def train_subject_models(spark: SparkSession, folder: str, subjects=None, calcda
         panel = series.keep_subjects(csv_io.read_csv(spark, panel_path, PANEL), subjects)
     else:
         panel = _panel(spark, folder, subjects)
-    models = fc.fit_sarima_models(panel, calcdate, **options)
+    models = order_search.search_models(panel, calcdate, **options)
     root = model_root or _model_root(spark, folder)
     fc.save_model_set(models, root)
     return fc.load_model_set(spark, root, calcdate)
@@ -143,19 +143,14 @@ def train_subject_models(spark: SparkSession, folder: str, subjects=None, calcda
 
 def sarima_order_search(spark: SparkSession, folder: str) -> DataFrame:
     """Chosen orders and AIC per subject."""
-    panel = _panel(spark, folder)
-    models = cut_lineage(fc.fit_sarima_models(panel, dt.date.today()))
-    return models.select("subject", "p", "d", "q", "sp", "sd", "sq", "m", "aic", "sigma2",
-                         "n_obs", "status", "error", "fit_seconds")
+    models = order_search.search_models(_panel(spark, folder), dt.date.today())
+    return models.select("subject", "p", "d", "q", "sp", "sd", "sq", "m", "aic", "sigma2", "n_obs", "status", "error")
 
 
 def sarima_forecast(spark: SparkSession, folder: str, horizon: int = 30) -> DataFrame:
-    """30-day forecasts from searched models, with a status row for every subject."""
-    panel = _panel(spark, folder)
-    models = cut_lineage(fc.fit_sarima_models(panel, dt.date.today()))
-    ahead = fc.sarima_forecast(models, horizon=horizon)
-    status = models.select("subject", "status", "error")
-    return ahead.join(status, "subject", "right")
+    """30-day forecasts from searched models; a subject that can't be forecast has one row with the reason."""
+    models = cut_lineage(order_search.search_models(_panel(spark, folder), dt.date.today()))
+    return order_search.forecast_models(models, horizon=horizon)
 
 
 def latest_model_version(spark: SparkSession, folder: str) -> DataFrame:
@@ -186,11 +181,11 @@ def forecast_refresh(spark: SparkSession, folder: str, calcdate=None, horizon: i
     mart = publish_daily_sales(spark, folder, build_daily_sales(spark, folder))
     panel = cut_lineage(series.training_panel(mart))
     calcdate = calcdate or dt.date.today().isoformat()
-    models = fc.fit_sarima_models(panel, calcdate, **options)
+    models = order_search.search_models(panel, calcdate, **options)
     root = _model_root(spark, folder)
     fc.save_model_set(models, root)
     models = fc.load_model_set(spark, root)
-    ahead = cut_lineage(fc.sarima_forecast(models, horizon=horizon))
+    ahead = cut_lineage(order_search.forecast_models(models, horizon=horizon).where("status = 'ok'").drop("status", "error"))
     out = {
         "daily_sales_forecasts_long": ahead,
         "daily_sales_forecasts": fc.to_wide(ahead, reports.DASHBOARD_SUBJECTS),

@@ -5,7 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from salesmart.operators import forecast as fc
-from salesmart.operators import sarima
+from salesmart.operators import order_search
 
 GOLDEN = [5, 7, 6, 9, 8, 10, 7, 6, 9, 11, 10, 12, 6, 9, 7, 11, 9, 11, 9, 7, 11, 12, 12, 13, 5, 6]
 
@@ -44,15 +44,6 @@ def test_in_sample_fit_closed_form(spark):
     assert rows[0].actual == y[13]
 
 
-def test_sarima_pinned_matches_closed_form():
-    y = np.array(GOLDEN, dtype=float)
-    model = sarima.fit_series(y, order=(0, 0, 0, 0))
-    assert model["sigma2"] == pytest.approx(18 / 13)
-    pred, lo, hi = sarima.forecast_model(model, 30)
-    assert pred[0] == pytest.approx(4) and lo[0] == pytest.approx(1.6937, abs=1e-4)
-    assert pred[29] == pytest.approx(-2) and hi[29] == pytest.approx(22.6244, abs=1e-4)
-
-
 def _simulate(n, phi=0.0, theta=0.0, Theta=0.0, m=12, seed=1):
     rng = np.random.default_rng(seed)
     e = rng.normal(size=n + 50)
@@ -74,56 +65,39 @@ def _simulate(n, phi=0.0, theta=0.0, Theta=0.0, m=12, seed=1):
     return y
 
 
-def test_sarima_recovers_known_coefficients():
-    y = _simulate(900, phi=0.6, Theta=-0.5)
-    model = sarima.fit_series(y, order=(1, 0, 0, 1))
-    assert model["ar"][0] == pytest.approx(0.6, abs=0.1)
-    assert model["sma"][0] == pytest.approx(-0.5, abs=0.12)
-    assert model["sigma2"] == pytest.approx(1.0, abs=0.2)
-
-
-def test_stepwise_search_never_worse_than_start():
-    y = _simulate(500, phi=0.5, seed=3)
-    w = sarima.difference(y, 1, 1, 12)
-    best = sarima.stepwise_search(w)
-    base = sarima._evaluate(sarima._Spec(0, 0, 0, 0, 12), w, 0)
-    assert best["aic"] <= base["aic"]
-    assert best["spec"].p >= 1
-
-
-@pytest.mark.parametrize("days", [100, 700])
-def test_search_reaches_every_order_on_all_days(monkeypatch, days):
-    def distance(spec, w, start):
-        assert start == 0
-        return {"spec": spec, "aic": 20 - spec.k}
-
-    monkeypatch.setattr(sarima, "_evaluate", distance)
-    assert sarima.stepwise_search(np.ones(days))["spec"].k == 20
-
-
-def test_grouped_fit_isolates_failures(spark):
-    panel = panel_of(spark, {"good": list(_simulate(200, phi=0.4, seed=5)), "short": [1.0] * 10,
-                             "zeros": [0.0] * 60})
-    models_df = fc.fit_sarima_models(panel, "2024-01-01", partitions=3).cache()
-    models = models_df.collect()
-    by = {r.subject: r for r in models}
-    assert by["good"].status == "ok"
+def test_known_coefficients_are_recovered(spark):
+    panel = panel_of(spark, {"s": _simulate(900, phi=0.6, Theta=-0.5)})
+    model = order_search.search_models(panel, "2024-01-01", order=(1, 0, 0, 1)).first()
+    assert model.ar[0] == pytest.approx(0.6, abs=0.1)
+    assert model.sma[0] == pytest.approx(-0.5, abs=0.12)
+    assert model.sigma2 == pytest.approx(1.0, abs=0.2)
+
+
+def test_sums_give_the_regression_of_the_series(spark):
+    """Coefficients and variance equal a direct least-squares fit on lagged values."""
+    y = _simulate(300, phi=0.5, seed=3)
+    z = np.diff(y)[12:] - np.diff(y)[:-12]
+    padded = np.r_[np.zeros(24), z]
+    lagged = np.stack([padded[24 - k: len(padded) - k] for k in (1, 2, 12)], axis=1)
+    direct, left, *_ = np.linalg.lstsq(lagged, z, rcond=None)
+    model = order_search.search_models(panel_of(spark, {"s": y}), "2024-01-01", order=(2, 0, 1, 0)).first()
+    assert [*model.ar, *model.sar] == pytest.approx(direct.tolist(), abs=1e-5)
+    assert model.sigma2 == pytest.approx(left[0] / len(z))
+
+
+def test_search_isolates_failures_and_beats_the_plain_model(spark):
+    panel = panel_of(spark, {"good": _simulate(200, phi=0.6, seed=5), "short": [1.0] * 10, "zeros": [0.0] * 60})
+    models = order_search.search_models(panel.orderBy(F.rand(7)), "2024-01-01").cache()
+    by = {r.subject: r for r in models.collect()}
+    plain = {r.subject: r for r in order_search.search_models(panel, "2024-01-01", order=(0, 0, 0, 0)).collect()}
+    assert by["good"].aic < plain["good"].aic and by["good"].p >= 1
     assert by["short"].status == "failed" and "short" in by["short"].error
-    assert by["zeros"].status == "ok"
-    ahead = fc.sarima_forecast(models_df).collect()
-    subjects = {r.subject for r in ahead}
-    assert subjects == {"good", "zeros"}
-    assert all(r.forecast == 0 for r in ahead if r.subject == "zeros")
-    assert all(r.forecast >= 0 for r in ahead)
-
-
-def test_shuffled_rows_give_same_model(spark):
-    ys = list(_simulate(150, phi=0.3, seed=9))
-    a = panel_of(spark, {"s": ys})
-    b = a.orderBy(F.rand(7)).repartition(5)
-    ma = fc.fit_sarima_models(a, "2024-01-01", order=(1, 0, 0, 0)).first()
-    mb = fc.fit_sarima_models(b, "2024-01-01", order=(1, 0, 0, 0)).first()
-    assert ma.ar == pytest.approx(mb.ar)
+    assert (by["zeros"].p, by["zeros"].q, by["zeros"].sp, by["zeros"].sq, by["zeros"].status) == (0, 0, 0, 0, "ok")
+    broken = models.withColumn("y_tail", F.when(F.col("subject") == "good", F.array_repeat(F.lit(float("nan")), 13)).otherwise(F.col("y_tail")))
+    ahead = order_search.forecast_models(broken).collect()
+    assert {(r.subject, r.status, r.day is None) for r in ahead} == {
+        ("good", "failed", True), ("short", "failed", True), ("zeros", "ok", False)}
+    assert len(ahead) == 32 and all(r.forecast == 0 for r in ahead if r.subject == "zeros")
 
 
 def test_wide_round_trip(spark):
@@ -133,7 +107,7 @@ def test_wide_round_trip(spark):
     wide = fc.to_wide(ahead, names)
     assert fc.subjects_of_wide(wide.columns) == names
     back = fc.from_wide(wide, names)
-    key = lambda r: (r.subject, r.day)
+    key = lambda r: (r.subject, r.day)
     assert sorted(back.collect(), key=key) == sorted(ahead.collect(), key=key)
 
 
@@ -153,15 +127,10 @@ def test_model_set_versions(spark, scratch):
     assert str(fc.latest_version(all_sets).first().calcdate) == "2024-02-01"
 
 
-def test_searched_in_sample_matches_closed_form_when_pinned(spark):
+def test_searched_forecast_matches_closed_form_when_pinned(spark):
     panel = panel_of(spark, {"a": GOLDEN, "b": [float(x) * 2 for x in GOLDEN]})
-    models = fc.fit_sarima_models(panel, "2024-01-01", order=(0, 0, 0, 0))
-    got = {(r.subject, r.day): r.fitted for r in fc.sarima_in_sample(panel, models).collect()}
-    want = {(r.subject, r.day): r.fitted for r in fc.fixed_order_in_sample(panel).collect()}
-    assert set(got) == set(want)
-    for key, v in want.items():
-        assert got[key] == pytest.approx(v)
-    ahead = {(r.subject, r.day): r for r in fc.sarima_forecast(models).collect()}
+    models = order_search.search_models(panel, "2024-01-01", order=(0, 0, 0, 0))
+    ahead = {(r.subject, r.day): r for r in order_search.forecast_models(models).collect()}
     closed = {(r.subject, r.day): r for r in
               fc.fixed_order_forecast(fc.fixed_order_models(panel, "2024-01-01")).collect()}
     assert set(ahead) == set(closed)
@@ -192,7 +161,7 @@ def test_panel_csv_round_trip_trains_the_same(spark, sf001, scratch):
     path = os.path.join(scratch, "panel.csv")
     panel = forecasting.training_panel(spark, sf001, subjects=subjects, export_path=path)
     back = csv_io.read_csv(spark, path, PANEL)
-    key = lambda r: (r.subject, r.day)
+    key = lambda r: (r.subject, r.day)
     assert sorted(back.collect(), key=key) == sorted(panel.collect(), key=key)
     a = forecasting.train_subject_models(spark, sf001, subjects=subjects, calcdate="2024-01-01",
                                          model_root=os.path.join(scratch, "m1"), order=(1, 0, 0, 0))
@@ -222,6 +191,6 @@ def test_forecast_refresh_publishes_every_table(spark, sf001):
     listed = [s for s in reports.DASHBOARD_SUBJECTS
               if f"{s}_forecast" in wide.columns]
     back = fc.from_wide(wide, listed)
-    key = lambda r: (r.subject, r.day)
+    key = lambda r: (r.subject, r.day)
     assert sorted(back.collect(), key=key) == sorted(
         ahead.where(ahead.subject.isin(listed)).collect(), key=key)
