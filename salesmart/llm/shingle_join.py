@@ -139,14 +139,31 @@ def _tiles(docs: DataFrame, width: int, percent: int) -> DataFrame:
             yield pa.record_batch([pa.array(np.concatenate([np.zeros(0, np.uint64), *keys]).view(np.int64)), pa.array(nodes, pa.int64())],
                                   names=["key", "node"])
 
-    # Dealt out by key once, for both the search for shared ones and the join with them. Tiles with the same nodes count as one.
-    entries = map_arrow(docs.select("text"), deal, "key long, node long").repartition("key").distinct()
+    dealt = map_arrow(docs.select("text"), deal, "key long, node long").repartition("key").sortWithinPartitions("key", "node")
+    entries = _written(map_arrow(dealt, _shared, "key long, node long"), "near-tiles")
+    # Tiles with the same nodes count as one.
     members = [F.bit_xor(F.xxhash64(F.lit(seed), "node")).alias(f"members_{seed}") for seed in (1, 2)]
-    shared = entries.groupBy("key").agg(F.count("*").alias("n"), *members).where("n > 1")
-    tiles = shared.groupBy("n", "members_1", "members_2").agg(F.min("key").alias("key"))
+    tiles = entries.groupBy("key").agg(F.count("*").alias("n"), *members).groupBy("n", "members_1", "members_2").agg(
+        F.min("key").alias("key"))
     return cut_lineage(entries.join(tiles.select("key"), "key", "left_semi"))
 
 
+def _shared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Of sorted entries (key, node), each distinct one whose key another node has too."""
+    last, found = np.zeros((2, 0), np.int64), False  # the last entry so far waits for its neighbour
+    for batch in batches:
+        if not batch.num_rows:
+            continue
+        entries = np.concatenate([last, np.stack([c.to_numpy() for c in batch.columns])], axis=1)
+        entries = entries[:, np.append(True, (entries[:, 1:] != entries[:, :-1]).any(axis=0))]
+        same = entries[0, 1:] == entries[0, :-1]
+        shared = np.append(found, same) | np.append(same, False)
+        last, found = entries[:, -1:], shared[-1]
+        yield pa.record_batch(list(entries[:, :-1][:, shared[:-1]]), names=["key", "node"])
+    if found:
+        yield pa.record_batch(list(last), names=["key", "node"])
+
+
 def _similar_pairs(docs: DataFrame, nodes: DataFrame, pairs: DataFrame, width: int, percent: int) -> DataFrame:
     """The candidate pairs (a, b) of nodes that reach the threshold."""
     one, two = (nodes.select(F.col("node").alias(x), F.col("size").alias(f"size_{x}"), F.col("bitmap").alias(f"bits_{x}"),
@@ -263,7 +280,9 @@ def _pairs_between_groups(tiles: DataFrame, nodes: DataFrame, percent: int) -> D
     other = F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("other")
     placed = placed.select("*", other).select(
         "key", F.least("part", "other").alias("i"), F.greatest("part", "other").alias("j"), F.struct("node", "component", "size", "bitmap").alias("one"))
-    blocks = placed.groupBy("key", "i", "j").agg(F.collect_list("one").alias("all")).select("all")
+    # A fixed number of partitions, as small blocks of many pairs would otherwise be merged into few tasks.
+    tasks = int(tiles.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    blocks = placed.repartition(tasks, "key", "i", "j").groupBy("key", "i", "j").agg(F.collect_list("one").alias("all")).select("all")
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -1,6 +1,7 @@
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from salesmart.llm import shingle_join
@@ -54,3 +55,12 @@ def test_one_row_of_each_group_stays_whatever_its_id(spark):
     kept = sorted(r["copy"] for r in shingle_join.keep_one_of_each(docs).collect())
     assert [k for k in kept if k > 1 and k not in (5, 6)] == [3, 7, 8, 9] and len(kept) == 6
     assert shingle_join.keep_one_of_each(docs.limit(0)).count() == 0
+
+
+@pytest.mark.parametrize("rows", [1, 2, 3, 50])
+def test_shared_tiles_are_found_across_batches(rows):
+    pick = random.Random(rows)
+    entries = sorted((pick.randint(0, 20), pick.randint(0, 3)) for _ in range(45))
+    table = pa.table({"key": [k for k, _ in entries], "node": [n for _, n in entries]})
+    found = [(r["key"], r["node"]) for b in shingle_join._shared(iter(table.to_batches(max_chunksize=rows))) for r in b.to_pylist()]
+    assert found == sorted({(k, n) for k, n in entries if any(k == other and n != node for other, node in entries)})
