@@ -5,8 +5,9 @@ Documents become sets of hashed shingles. Texts with equal sets are one node fro
 * Sets of similar size meet in tiles. In each band of sizes a similar pair differs in H shingles at most. Shingles are dealt
   by hash into more than H parts, so the pair agrees on at least one whole part, and a tile is a part with its content.
   Texts that only share a passage seldom agree on a whole part.
-* Nodes of a tile are first compared with one node of it at a time, which joins groups of near-copies without pairing all
-  their members. When few find a partner that way, whatever is still in different groups is compared within its tile.
+* Nodes of large tiles are first compared with one node of the tile at a time, which joins groups of near-copies without
+  pairing all their members. Whatever is still in different groups is compared within its tile by bitmaps, and just enough
+  of the likely pairs to join the tile's groups are looked at closely. All likely pairs are only when few of those are similar.
 * For each pair, the bits in which two hashed bitmaps differ bound the overlap from above. Only pairs that
   may pass have their sorted shingle arrays intersected.
 """
@@ -29,7 +30,7 @@ from salesmart.sources.tables import cut_lineage, new_run_dir
 
 BITMAP = 16          # 64-bit words of a document's bitmap
 BAND = 1.4           # largest size of a band over its smallest
-PAIRS_PER_NODE = 2   # all pairs left are compared once there are no more than this,
+PAIRS_PER_NODE = 99  # tiles are compared whole once they hold no more pairs than this,
 BLOCK = 2048         # nodes of a tile that are compared at once
 LINKING = 4          # or once fewer than one in so many nodes finds its partner similar
 
@@ -223,11 +224,21 @@ def _groups(docs: DataFrame, width: int, percent: int) -> DataFrame:
         linking = LINKING * found.count() >= asked.count()
         links = links.unionByName(found)
         groups = connected_components(links)
-        tiles = tiles.drop("component").join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
+        tiles = _regrouped(tiles, groups)
         turn += 1
-    if pairs:
-        links = links.unionByName(_similar_pairs(docs, nodes, _pairs_between_groups(tiles, nodes, percent), width, percent))
-        groups = connected_components(links)
+    every = False
+    while pairs:
+        asked = _written(_pairs_between_groups(tiles, nodes, percent, every), "near-candidates")
+        found = _similar_pairs(docs, nodes, asked, width, percent)
+        similar, likely = found.count(), asked.count()
+        if similar:
+            links = links.unionByName(found)
+            groups = connected_components(links)
+        if every or similar == likely:
+            break  # the pairs that were left out are in one group now
+        every = LINKING * similar < likely
+        if similar:
+            tiles, pairs = _undecided(_regrouped(tiles, groups))
     if groups is None:
         groups = links.toDF("node", "component")
     return table.join(groups, "node", "left").select("doc_id", "copy", "size", F.coalesce("component", "node").alias("component"))
@@ -247,6 +258,10 @@ def near_copies(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame
         "doc_id", F.col("size").alias("n_shingles"), F.coalesce("component_id", "doc_id").alias("component_id"))
 
 
+def _regrouped(tiles: DataFrame, groups: DataFrame) -> DataFrame:
+    return tiles.select("key", "node").join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
+
+
 def _undecided(tiles: DataFrame) -> tuple[DataFrame, int]:
     """The tiles with nodes of several groups, with their ``largest`` group, and how many pairs of such nodes they hold."""
     sizes = tiles.groupBy("key", "component").agg(F.count("*").alias("n"))
@@ -267,9 +282,11 @@ def _one_partner_each(tiles: DataFrame, turn: int) -> DataFrame:
         F.least("node", "centre.node").alias("a"), F.greatest("node", "centre.node").alias("b")).distinct()
 
 
-def _pairs_between_groups(tiles: DataFrame, nodes: DataFrame, percent: int) -> DataFrame:
+def _pairs_between_groups(tiles: DataFrame, nodes: DataFrame, percent: int, every: bool) -> DataFrame:
     """Pairs of nodes in one tile but in different groups so far that may be similar by their sizes and bitmaps.
 
+    Unless ``every`` such pair is asked for, a pair is left out when others of its block already connect its groups.
+
     A tile's nodes are compared in blocks of bounded size, and only pairs that pass leave a block. Large tiles are
     split into parts, which meet each other in blocks of their own.
     """
@@ -289,13 +306,18 @@ def _pairs_between_groups(tiles: DataFrame, nodes: DataFrame, percent: int) -> D
             found = [np.zeros((2, 0), np.int64)]
             for k in range(batch.num_rows):
                 node, component, size, bitmap = batch.column(0)[k].values.flatten()
-                node, component, size = (x.to_numpy() for x in (node, component, size))
+                node, component, size = (x.to_numpy().copy() for x in (node, component, size))
                 bits = bitmap.flatten().to_numpy().view(np.uint64).reshape(-1, BITMAP)
                 for at in range(len(node) - 1):
                     both = size[at] + size[at + 1:]
                     differ = np.bitwise_count(bits[at] ^ bits[at + 1:]).sum(axis=1, dtype=np.int64)
                     near = (component[at] != component[at + 1:]) & ((both - differ) * (100 + percent) >= 2 * percent * both)
-                    with_it = node[at + 1:][near]
+                    near = np.flatnonzero(near) + at + 1
+                    if not every and len(near):
+                        joined, first = np.unique(component[near], return_index=True)
+                        near = near[first]
+                        component[np.isin(component, joined)] = component[at]
+                    with_it = node[near]
                     found.append(np.stack([np.minimum(with_it, node[at]), np.maximum(with_it, node[at])]))
             one, two = np.concatenate(found, axis=1)
             yield pa.record_batch([pa.array(one), pa.array(two)], names=["a", "b"])
