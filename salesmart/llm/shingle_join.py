@@ -8,8 +8,8 @@ Documents become sets of hashed shingles. Texts with equal sets are one node fro
 * Nodes of large tiles are first compared with one node of the tile at a time, which joins groups of near-copies without
   pairing all their members. Whatever is still in different groups is compared within its tile by bitmaps, and just enough
   of the likely pairs to join the tile's groups are looked at closely. All likely pairs are only when few of those are similar.
-* For each pair, the bits in which two hashed bitmaps differ bound the overlap from above. Only pairs that
-  may pass have their sorted shingle arrays intersected.
+* For each pair, the bits in which two hashed bitmaps differ bound the overlap from above. Pairs that may pass are bounded
+  again by wide bitmaps, which tell long texts apart, and only then have their sorted shingle arrays intersected.
 """
 
 from __future__ import annotations
@@ -29,6 +29,7 @@ from salesmart.llm.word_arrays import mix, small_groups, split_words
 from salesmart.sources.tables import cut_lineage, new_run_dir
 
 BITMAP = 16          # 64-bit words of a document's bitmap
+WIDE = 256           # and of the bitmap for a second look
 BAND = 1.4           # largest size of a band over its smallest
 PAIRS_PER_NODE = 99  # tiles are compared whole once they hold no more pairs than this,
 BLOCK = 2048         # nodes of a tile that are compared at once
@@ -92,9 +93,9 @@ def _node(hashes: np.ndarray) -> int:
     return int(np.int64(np.uint64(xxhash.xxh64_intdigest(hashes.tobytes())).astype(np.int64)))
 
 
-def _bitmap(hashes: np.ndarray) -> np.ndarray:
+def _bitmap(hashes: np.ndarray, words: int = BITMAP) -> np.ndarray:
     """Parity bitmap: each shingle flips one bit."""
-    bits = np.bincount((hashes >> np.uint64(7)) % np.uint64(BITMAP * 64), minlength=BITMAP * 64) & 1
+    bits = np.bincount((hashes >> np.uint64(7)) % np.uint64(words * 64), minlength=words * 64) & 1
     return np.packbits(bits.astype(np.uint8)).view(np.int64)
 
 
@@ -165,29 +166,39 @@ def _shared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.record_batch(list(last), names=["key", "node"])
 
 
+def _may_pass(differ: Column, percent: int) -> Column:
+    """Whether sets of ``size_a`` and ``size_b`` whose bitmaps differ in so many bits may be similar."""
+    both = F.col("size_a") + F.col("size_b")
+    # overlap <= (both - differ) / 2, and similar pairs have overlap * (100 + percent) >= percent * both.
+    return (both - differ) * (100 + percent) >= 2 * percent * both
+
+
 def _similar_pairs(docs: DataFrame, nodes: DataFrame, pairs: DataFrame, width: int, percent: int) -> DataFrame:
     """The candidate pairs (a, b) of nodes that reach the threshold."""
     one, two = (nodes.select(F.col("node").alias(x), F.col("size").alias(f"size_{x}"), F.col("bitmap").alias(f"bits_{x}"),
                              F.col("copy").alias(f"copy_{x}")) for x in "ab")
     joined = pairs.join(one, "a").join(two, "b")
     differ = sum((F.bit_count(F.get("bits_a", F.lit(k)).bitwiseXOR(F.get("bits_b", F.lit(k)))) for k in range(BITMAP)), F.lit(0))
-    both = F.col("size_a") + F.col("size_b")
-    # overlap <= (both - differ) / 2, and similar pairs have overlap * (100 + percent) >= percent * both.
-    may_pass = (both - differ) * (100 + percent) >= 2 * percent * both
-    left = _written(joined.where(may_pass).select("a", "b", "copy_a", "copy_b"), "near-pairs")
+    left = _written(joined.where(_may_pass(differ, percent)).select("a", "b", "copy_a", "copy_b"), "near-pairs")
 
     # One text of each node that a pair names; a written table tells Spark whether it can be broadcast.
     named = _written(left.select(F.explode(F.array("copy_a", "copy_b")).alias("copy")).distinct(), "near-texts")
 
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_groups(batches, 0):
-            found = {_node(s): s.tobytes() for s in shingle_sets(_texts(batch, 0), width) if len(s)}
-            yield pa.record_batch([pa.array(list(found), pa.int64()), pa.array(list(found.values()), pa.binary())],
-                                  names=["node", "hashes"])
+            found = {_node(s): s for s in shingle_sets(_texts(batch, 0), width) if len(s)}
+            yield pa.record_batch([pa.array(list(found), pa.int64()), pa.array([s.tobytes() for s in found.values()], pa.binary()),
+                                   pa.array([_bitmap(s, WIDE) for s in found.values()], pa.list_(pa.int64()))],
+                                  names=["node", "hashes", "wide"])
 
     texts = docs.select("text", _copy().alias("copy")).join(named, "copy", "left_semi")
-    arrays = map_arrow(texts.select("text"), sets, "node long, hashes binary")
-    arrays = _written(arrays.groupBy("node").agg(F.first("hashes").alias("hashes")), "near-sets")
+    arrays = map_arrow(texts.select("text"), sets, "node long, hashes binary, wide array<long>")
+    arrays = _written(arrays.groupBy("node").agg(F.first("hashes").alias("hashes"), F.first("wide").alias("wide")), "near-sets")
+    wide = _written(arrays.select("node", "wide", (F.length("hashes") / 8).alias("size")), "near-bitmaps")
+    arrays = arrays.select("node", "hashes")
+    looked_at = left.select("a", "b").join(wide.toDF("a", "wide_a", "size_a"), "a").join(wide.toDF("b", "wide_b", "size_b"), "b")
+    bits = F.zip_with("wide_a", "wide_b", lambda x, y: F.bit_count(x.bitwiseXOR(y)))
+    left = _written(looked_at.where(_may_pass(F.aggregate(bits, F.lit(0), lambda x, y: x + y), percent)).select("a", "b"), "near-pairs")
 
     def intersect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches):
@@ -198,7 +209,7 @@ def _similar_pairs(docs: DataFrame, nodes: DataFrame, pairs: DataFrame, width: i
                 keep.append(100 * overlap >= percent * (len(x) + len(y) - overlap))
             yield batch.select([0, 1]).filter(pa.array(keep, pa.bool_()))
 
-    full = left.select("a", "b").join(arrays.toDF("a", "hashes_a"), "a").join(arrays.toDF("b", "hashes_b"), "b")
+    full = left.join(arrays.toDF("a", "hashes_a"), "a").join(arrays.toDF("b", "hashes_b"), "b")
     return cut_lineage(map_arrow(full.select("a", "b", "hashes_a", "hashes_b"), intersect, "a long, b long"))
 
 
@@ -306,8 +317,9 @@ def _pairs_between_groups(tiles: DataFrame, nodes: DataFrame, percent: int, ever
             found = [np.zeros((2, 0), np.int64)]
             for k in range(batch.num_rows):
                 node, component, size, bitmap = batch.column(0)[k].values.flatten()
-                node, component, size = (x.to_numpy().copy() for x in (node, component, size))
-                bits = bitmap.flatten().to_numpy().view(np.uint64).reshape(-1, BITMAP)
+                order = np.argsort(node.to_numpy())  # the same order everywhere, so that blocks name the same pairs
+                node, component, size = (x.to_numpy()[order] for x in (node, component, size))
+                bits = bitmap.flatten().to_numpy().view(np.uint64).reshape(-1, BITMAP)[order]
                 for at in range(len(node) - 1):
                     both = size[at] + size[at + 1:]
                     differ = np.bitwise_count(bits[at] ^ bits[at + 1:]).sum(axis=1, dtype=np.int64)
