@@ -27,10 +27,17 @@ from salesmart.sources import fs, payloads
 from salesmart.sources.commit_log import CommitLog
 
 
-def read_stream(spark: SparkSession, folder: str, table: str, schema, files_per_batch: int = 1) -> DataFrame:
+BATCH_BYTES = 8 << 30
+
+
+def read_stream(spark: SparkSession, folder: str, table: str, schema, batch_bytes: int = BATCH_BYTES) -> DataFrame:
     """A stream of ``<table>.parquet`` in ``folder`` if that is a folder of part files, else of the
-    files there whose names start with ``table``."""
-    stream = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
+    files there whose names start with ``table``.
+
+    A batch takes files of about ``batch_bytes`` together: each batch saves all state partitions, whatever it holds,
+    so batches of single files would cost more the more files there are.
+    """
+    stream = spark.readStream.schema(schema).option("maxBytesPerTrigger", batch_bytes)
     path = f"{folder}/{table}.parquet"
     if fs.is_dir(spark, path):
         return stream.parquet(path)
@@ -64,9 +71,9 @@ def _ingest_batch(log: CommitLog):
 
 
 def start_feed_ingest(spark: SparkSession, landed_folder: str, log: CommitLog, *,
-                      available_now: bool = True, files_per_batch: int = 1):
+                      available_now: bool = True, batch_bytes: int = BATCH_BYTES):
     """Start the stream from the ``feed_payloads`` files of ``landed_folder`` into the tables of ``log``."""
-    stream = read_stream(spark, landed_folder, "feed_payloads", schemas.FEED_PAYLOADS, files_per_batch)
+    stream = read_stream(spark, landed_folder, "feed_payloads", schemas.FEED_PAYLOADS, batch_bytes)
     writer = (stream.writeStream.foreachBatch(_ingest_batch(log))
               .option("checkpointLocation", f"{log.root}/progress/{INGEST}"))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
@@ -98,11 +105,11 @@ def _state_on_disk(spark: SparkSession):
 
 
 def start_history_dedup(spark: SparkSession, folder: str, root: str, *, available_now: bool = True,
-                        files_per_batch: int = 1, table: str = "sales_feed"):
+                        batch_bytes: int = BATCH_BYTES, table: str = "sales_feed"):
     """Keep each distinct row of ``table`` once. State holds the hash of every row seen (no
     watermark), so a copy arriving much later is still dropped."""
     schema = schemas.TABLE_SCHEMAS[table]
-    rows = with_row_hash(read_stream(spark, folder, table, schema, files_per_batch))
+    rows = with_row_hash(read_stream(spark, folder, table, schema, batch_bytes))
     stream = rows.dropDuplicates(ROW_HASH).drop(*ROW_HASH)
     writer = (stream.writeStream.format("parquet").outputMode("append")
               .option("path", os.path.join(root, "history"))
@@ -127,10 +134,10 @@ def _totals_batch(root: str):
 
 
 def start_subject_daily_units(spark: SparkSession, folder: str, root: str, *,
-                              available_now: bool = True, files_per_batch: int = 1):
+                              available_now: bool = True, batch_bytes: int = BATCH_BYTES):
     """Running sold and returned units per subject and day. Each micro-batch emits the
     new totals of the days it touched (update mode); every row counts, however late."""
-    stream = read_stream(spark, folder, "sales_feed", schemas.SALES, files_per_batch)
+    stream = read_stream(spark, folder, "sales_feed", schemas.SALES, batch_bytes)
     q = F.col("quantity")
     totals = (stream.where(F.col("subject").isNotNull())
               .groupBy("subject", day_of("date").alias("day"))

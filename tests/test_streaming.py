@@ -96,3 +96,14 @@ def test_a_table_stored_as_a_folder_is_streamed_whole(spark, sf001, scratch):
              .option("checkpointLocation", f"{scratch}/state").trigger(availableNow=True).start())
     query.awaitTermination()
     assert spark.read.parquet(f"{scratch}/out").count() == rows.count()
+
+
+def _batches(query):
+    query.awaitTermination()
+    return sum(p["numInputRows"] > 0 for p in query.recentProgress)
+
+
+def test_waiting_files_share_a_batch_of_totals(spark, sf001, scratch):
+    split_table(sf001, "sales_feed", scratch, 5)
+    assert _batches(feeds.start_subject_daily_units(spark, scratch, os.path.join(scratch, "once"))) == 1
+    assert _batches(feeds.start_subject_daily_units(spark, scratch, os.path.join(scratch, "small"), batch_bytes=1)) == 5
