@@ -107,3 +107,8 @@ def test_waiting_files_share_a_batch_of_totals(spark, sf001, scratch):
     split_table(sf001, "sales_feed", scratch, 5)
     assert _batches(feeds.start_subject_daily_units(spark, scratch, os.path.join(scratch, "once"))) == 1
     assert _batches(feeds.start_subject_daily_units(spark, scratch, os.path.join(scratch, "small"), batch_bytes=1)) == 5
+
+
+def test_waiting_files_share_a_batch_of_deduplication(spark, sf001, scratch):
+    split_table(sf001, "sales_feed", scratch, 5)
+    assert _batches(feeds.start_history_dedup(spark, scratch, os.path.join(scratch, "once"))) == 1
