@@ -25,7 +25,7 @@ joins the universe last. Results are identical row for row, with the same
 multiplicities; the tests compare against the dense form written in SQL.
 
 Aggregation happens before any join, so a barcode holding a large share of the rows
-is folded by the map-side partial aggregate and reaches the joins as one row per day.
+reaches the joins as one row per day. Its lines are spread over tasks by their day.
 """
 
 from __future__ import annotations
@@ -33,11 +33,10 @@ from __future__ import annotations
 import datetime as dt
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from salesmart.functions.columns import day_of, plus_only
-from salesmart.sources.tables import cut_lineage
 from salesmart.schemas import DAILY_SALES_COLUMNS, SKU_KEY, STOCK_KEY
 
 ARTICLE_SIZE = ["supplierArticle", "techSize"]
@@ -210,7 +209,16 @@ def sku_calendar(keys: DataFrame, start, end) -> DataFrame:
     return keys.select(*SKU_KEY, F.explode(days).alias("day"))
 
 
-def _article_size_product(universe, a1, a2, a3, a4, keep_order_only_days, materialize):
+def _by_article_day(feed: DataFrame, ts_col: str) -> DataFrame:
+    """Lines with an article and size, those of one article, size and day together.
+
+    A line is much narrower than the sums made of it, and most keys have one line a day. So lines are moved, once, and
+    their sums and the joins on article, size and day follow where they are."""
+    known = F.col("supplierArticle").isNotNull() & F.col("techSize").isNotNull()
+    return feed.where(known).repartition(*ARTICLE_SIZE, day_of(ts_col))
+
+
+def _article_size_product(universe, a1, a2, a3, a4, keep_order_only_days):
     """Every universe key paired with every combination of its (article, size, day)
     aggregate rows, on days where a sales or stock aggregate exists.
 
@@ -224,14 +232,11 @@ def _article_size_product(universe, a1, a2, a3, a4, keep_order_only_days, materi
     orders = a2.select(*keys, "sum_q_purchased")
     if a4 is None:
         # Stock is attached twice, once for its measures and once for the supplied
-        # units, so each day pairs every matching stock row with every other. The pairs
-        # come from one stock aggregate joined to itself; it is materialized so that
-        # both sides read it instead of aggregating stock twice.
-        stock = cut_lineage(a3) if materialize else a3
-        left = stock.select(*keys, *STORAGE_MEASURES)
-        right = stock.select(*[F.col(k).alias(f"_r_{k}") for k in keys], "sum_q_supplies")
-        cond = reduce(lambda x, y: x & y, [left[k] == right[f"_r_{k}"] for k in keys])
-        facts = [left.join(right, cond, "inner").select(*keys, *STORAGE_MEASURES, "sum_q_supplies")]
+        # units, so each day pairs every matching stock row with every other.
+        supplied = F.collect_list(F.struct("sum_q_supplies")).over(Window.partitionBy(*keys))
+        pairs = a3.select(*keys, *STORAGE_MEASURES, supplied.alias("supplied"))
+        facts = [pairs.select(*keys, *STORAGE_MEASURES, F.explode("supplied").alias("s"))
+                 .select(*keys, *STORAGE_MEASURES, "s.sum_q_supplies")]
     else:
         facts = [a3.select(*keys, *STORAGE_MEASURES), a4.select(*keys, "sum_q_supplies")]
     active = sales
@@ -253,7 +258,7 @@ def _null_safe_join(left: DataFrame, right: DataFrame, keys: list[str], how: str
     return joined.drop(*[f"_j_{k}" for k in keys])
 
 
-def _full_key_product(universe, a1, a2, a3, a4, keep_order_only_days, materialize):
+def _full_key_product(universe, a1, a2, a3, a4, keep_order_only_days):
     """Universe keys on days with activity, each aggregate attached on its own full key
     (NULL equal to NULL); every key and day has at most one row.
 
@@ -298,8 +303,8 @@ def daily_sales(
 
     ``keep_order_only_days`` also keeps rows whose only activity is ordered units.
     ``supplies`` takes ``sum_q_supplies`` from the deliveries table instead of stock.
-    ``end`` defaults to today. ``materialize`` writes an aggregate that the plan reads
-    twice to the checkpoint folder first (``False`` keeps one lazy plan).
+    ``end`` defaults to today. The result is one lazy plan whatever
+    ``materialize`` says; it stays for callers that pass it.
     """
     if join_on not in ("article_size", "sku"):
         raise ValueError("join_on must be 'article_size' or 'sku'")
@@ -309,18 +314,18 @@ def daily_sales(
 
     universe = sku_universe(sales, purchases, stock)
 
-    a1 = daily_sales_returns(sales.where(_in_range("date", start, end)))
-    a2 = daily_orders(purchases.where(_in_range("date", start, end)))
-    a3 = daily_stock(stock.where(_in_range("lastChangeDate", start, end)))
-    if supplies is not None:
-        a4 = daily_deliveries(supplies.where(_in_range("lastChangeDate", start, end)))
-    else:
-        a4 = None
     sku = join_on == "sku"
-    if sku:
-        mart = _full_key_product(universe, a1, a2, a3, a4, keep_order_only_days, materialize)
-    else:
-        mart = _article_size_product(universe, a1, a2, a3, a4, keep_order_only_days, materialize)
+
+    def lines(feed: DataFrame, ts_col: str) -> DataFrame:
+        inside = feed.where(_in_range(ts_col, start, end))
+        return inside if sku else _by_article_day(inside, ts_col)
+
+    a1 = daily_sales_returns(lines(sales, "date"))
+    a2 = daily_orders(lines(purchases, "date"))
+    a3 = daily_stock(lines(stock, "lastChangeDate"))
+    a4 = None if supplies is None else daily_deliveries(lines(supplies, "lastChangeDate"))
+    product = _full_key_product if sku else _article_size_product
+    mart = product(universe, a1, a2, a3, a4, keep_order_only_days)
 
     measures = list(ACTIVITY_MEASURES)
     if keep_order_only_days:

@@ -174,3 +174,24 @@ def test_filters_reach_the_scans(spark, sf001):
     finally:
         spark.conf.set("spark.sql.maxMetadataStringLength", old)
     assert "EqualTo(barcode,2040000000017)" in drill
+
+
+def test_mart_moves_lines_and_not_their_sums(spark, sf001):
+    """Each aggregate is made where its lines are: no sums are shuffled or written to a checkpoint on the way."""
+    plan = mart.daily_sales(*feeds(spark, sf001), "2021-01-01", "2023-12-31")._jdf.queryExecution() \
+        .executedPlan().toString()
+    assert plan.count("REPARTITION_BY_COL") == 3
+    assert "ExistingRDD" not in plan
+    lines = plan.splitlines()
+    for n, line in enumerate(lines):
+        if "functions=[partial_sum" in line:  # the plan lists a step before the one it reads from
+            assert "HashAggregate" in lines[n - 1]
+
+
+def test_every_stock_row_of_a_day_meets_every_supply(spark):
+    rows = [_row(STOCK, supplierArticle="A", techSize="S", barcode=b, lastChangeDate=dt.datetime(2021, 5, 1), quantity=q,
+                 quantityFull=f) for b, q, f in (("1", 5, 1), ("2", None, 2), ("3", 7, 3))]
+    got = mart.daily_sales(spark.createDataFrame([], SALES), spark.createDataFrame([], PURCHASES),
+                           spark.createDataFrame(rows, STOCK), "2021-01-01", "2021-12-31")
+    pairs = [(r.barcode, r.sum_quantityFull_storage, r.sum_q_supplies) for r in got.collect()]
+    assert len(pairs) == 27 and set(pairs) == {(b, f, q) for b in "123" for f in (1, 2, 3) for q in (5, None, 7)}
