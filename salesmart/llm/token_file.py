@@ -47,16 +47,16 @@ def encode_ids(ids: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarr
     inner = np.arange(blocks.sum()) - np.repeat(np.cumsum(blocks) - blocks, blocks)
     begins = np.repeat(np.cumsum(sizes) - sizes, blocks) + inner * BLOCK
     values = ids.astype(np.uint64)
-    room = np.repeat(np.append(begins[1:], n), np.diff(np.append(begins, n))) - np.arange(n)
+    room = (np.repeat(np.append(begins[1:], n), np.diff(np.append(begins, n))) - np.arange(n)).astype(np.int32)
     # For each start, the selector that packs most ids: the widest id of the next ones decides.
-    best = np.full(n, len(LAYOUTS) - 1, np.int8)
+    best, wide = np.full(n, len(LAYOUTS) - 1, np.int8), np.zeros(n + 1, np.int32)
     for selector in range(len(LAYOUTS) - 2, -1, -1):
         count, bits = LAYOUTS[selector]
-        wide = np.concatenate([[0], np.cumsum(values >> np.uint64(bits) > 0)])
-        at = np.flatnonzero((wide[count:] == wide[:-count]) & (room[: max(0, n - count + 1)] >= count))
-        if not len(at):
+        np.cumsum(values >= np.uint64(1 << bits), out=wide[1:])
+        fits = (wide[count:] == wide[:-count]) & (room[: max(0, n - count + 1)] >= count)
+        if not fits.any():
             break
-        best[at] = selector
+        best[: len(fits)] -= fits  # what fits here fits all wider layouts too
     steps = np.array([c for c, _ in LAYOUTS])[best].tolist()
     starts, at = [], 0
     while at < n:

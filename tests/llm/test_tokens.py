@@ -21,7 +21,8 @@ def test_ids_survive_coding(values, cut):
 @pytest.mark.parametrize("name", NAMES)
 def test_word_tokenizer_equals_the_whole_text_tokenizer(name):
     texts = ["", "  a  b", "\n\nx \n y", "it's 's 'S don't. 're", " lead", "trail ", "x'. 's' a's.", "<|endoftext|> x", "a<|endoftext|>b c <|endoftext|>",
-             "1,234.5 (x) \"y\".", "ΣΑΣ ΣΑΣ.", "a b  c", "é ́x", "... a. . b,,c"]
+             "1,234.5 (x) \"y\".", "ΣΑΣ ΣΑΣ.", "a b  c", "é ́x", "... a. . b,,c",
+             "one.\nTwo\n's three\r\nfour\n\nfive x\n\u0301y\n1", "x one.\nTwo.\n...\n'll a\n\tb c\n(d) e,\n\nf"]
     plain = Tokenizer.from_file(tokenizer_file(name))
     for special_as_text in (False, True):
         coder = WordTokenizer(tokenizer_file(name), limit=5, special_as_text=special_as_text)
@@ -31,6 +32,20 @@ def test_word_tokenizer_equals_the_whole_text_tokenizer(name):
             assert coder.encode_batch(texts) == whole
 
 
+@pytest.mark.parametrize("name", NAMES)
+def test_words_of_letters_skip_the_steps_that_split_texts(name):
+    text = "Naïve ÉTÉ straße and ÿ don t camelCase Words again, ÀÖØöøÿ"
+    whole = Tokenizer.from_file(tokenizer_file(name)).encode(text, add_special_tokens=False).ids
+    coder = WordTokenizer(tokenizer_file(name))
+    assert np.frombuffer(coder.encode_batch([text])[0], "<u4").tolist() == whole
+    coder = WordTokenizer(tokenizer_file(name))
+    coder.encode_batch(["x ,"])
+    coder.encode_batch([", x"])
+    for part in (coder, coder.first, coder.later):
+        part.tokenizer = None
+    assert np.frombuffer(coder.encode_batch([text])[0], "<u4").tolist() == whole
+
+
 def test_token_files_give_back_every_document(spark, odd_texts, scratch):
     path, file = scratch + "/tokens", tokenizer_file(NAMES[0])
     token_file.write_token_files(odd_texts, path, file)
