@@ -41,7 +41,8 @@ def read_stream(spark: SparkSession, folder: str, table: str, schema, batch_byte
     path = f"{folder}/{table}.parquet"
     if fs.is_dir(spark, path):
         return stream.parquet(path)
-    return stream.option("pathGlobFilter", f"{table}*.parquet").parquet(folder)
+    # Named by a pattern, so that subfolders, which may hold a stream's own results, aren't searched.
+    return stream.parquet(f"{folder}/{table}*.parquet")
 
 
 def _batch_dir(root: str, name: str, batch_id: int) -> str:
