@@ -36,7 +36,8 @@ def drop_benchmark_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Pieces of documents in training sequences of 2048 ids."""
-    return packing.pack(docs, tokenizer_file("byte_bpe_50k.json"))
+    # The workers still hold memory from the stages before, so few words are kept.
+    return packing.pack(docs, tokenizer_file("byte_bpe_50k.json"), held_words=20_000)
 
 
 STAGES = [

@@ -123,9 +123,9 @@ class WordTokenizer:
 
 
 @lru_cache(maxsize=2)
-def word_tokenizer(path: str) -> WordTokenizer:
-    """One tokenizer per file and Python worker, kept between tasks."""
-    return WordTokenizer(path)
+def word_tokenizer(path: str, limit: int = 600_000) -> WordTokenizer:
+    """One tokenizer per file, limit of held words and Python worker, kept between tasks."""
+    return WordTokenizer(path, limit)
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:

@@ -78,16 +78,18 @@ class Packer:
             yield sequence
 
 
-def pack(docs: DataFrame, tokenizer: str, size: int = 2048, windows: int = 64, end_id: int = 1) -> DataFrame:
+def pack(docs: DataFrame, tokenizer: str, size: int = 2048, windows: int = 64, end_id: int = 1,
+         held_words: int = 600_000) -> DataFrame:
     """Pack ``doc_id, text`` into sequences of ``size`` ids; one row per piece, with its ids.
 
     Every document ends with ``end_id``; a null or empty text is that id alone. Each id lies
     in exactly one piece. Sequence ids are unique over all tasks. Texts of any length are packed whole; repeated rows
-    are packed each. Other columns are ignored.
+    are packed each. Other columns are ignored. Each worker keeps the ids of about ``held_words`` words, and of as many older
+    ones: fewer take less memory and more time, with the same result.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        coder, end = word_tokenizer(tokenizer), np.array([end_id], "<u4").tobytes()
+        coder, end = word_tokenizer(tokenizer, held_words), np.array([end_id], "<u4").tobytes()
         packer, number = Packer(size, windows), TaskContext.get().partitionId() << 40
 
         def rows(sequences: list[list[Piece]]) -> pa.RecordBatch:

@@ -80,3 +80,8 @@ def test_packing_places_each_id_once_without_gaps(odd_texts):
             assert start == at
             at += length
     assert len(documents) == 10
+
+
+def test_few_held_words_pack_the_same_ids(odd_texts):
+    few, many = (packing.pack(odd_texts, tokenizer_file(NAMES[1]), 64, **held).drop("sequence_id", "offset") for held in ({"held_words": 2}, {}))
+    assert sorted(map(tuple, few.collect()), key=str) == sorted(map(tuple, many.collect()), key=str)
