@@ -45,6 +45,32 @@ def mix(hashes: np.ndarray) -> np.ndarray:
     return hashes ^ hashes >> np.uint64(29)
 
 
+def sorted_order(keys: np.ndarray) -> np.ndarray:
+    """Stable order of 64-bit keys; as fast as sorting numbers, unless different keys begin with the same bits."""
+    bits = np.uint64(len(keys).bit_length())
+    both = np.sort(keys >> bits << bits | np.arange(len(keys), dtype=np.uint64))
+    order = (both & np.uint64((1 << int(bits)) - 1)).astype(np.int64)
+    found = keys[order]
+    return order if (found[1:] >= found[:-1]).all() else np.argsort(keys, kind="stable")
+
+
+def pack(columns: np.ndarray) -> bytes:
+    """Columns of 64-bit numbers, compressed; bytes of equal place stand together, as the high ones are mostly equal."""
+    planes = np.empty((len(columns), 8, columns.shape[1]), np.uint8)
+    for k in range(8):
+        planes[:, k] = np.ascontiguousarray(columns).view(np.uint8)[:, k::8]
+    return pa.compress(planes.tobytes(), "zstd", True)
+
+
+def unpack(data: bytes, columns: int, size: int) -> np.ndarray:
+    """The ``columns`` that were packed, of ``size`` numbers each."""
+    planes = np.frombuffer(pa.decompress(data, columns * size * 8, "zstd"), np.uint8).reshape(columns, 8, size)
+    found = np.empty((columns, size), np.int64)
+    for k in range(8):
+        found.view(np.uint8)[:, k::8] = planes[:, k]
+    return found
+
+
 def split_words(texts: list[bytes | None], gaps: bytes, breaks: bytes = b"", lower: bool = False) -> Words:
     """Words between ASCII characters of ``gaps`` and ``breaks``; a null text has none.
 

@@ -1,9 +1,10 @@
 from collections import Counter, defaultdict
 from math import isclose, log10
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
-from salesmart.llm import katz
+from salesmart.llm import katz, word_arrays
 
 
 def spaced_words(text: str | None) -> list[bytes]:
@@ -76,3 +77,30 @@ def test_every_history_sums_to_one():
 
 def test_an_empty_table_gives_no_rows(odd_texts):
     assert not katz.score_texts(odd_texts.limit(0), F.lit(True)).collect()
+
+
+def test_texts_are_stored_and_moved_in_few_bytes_a_word():
+    pick = np.random.default_rng(2)
+    words = np.minimum(pick.zipf(1.2, (3, 50_000)), 400_000)
+    places = np.concatenate([np.repeat(np.arange(100), 500)[None], np.zeros((1, 50_000), np.int64), words])
+    packed = word_arrays.pack(places)
+    assert len(packed) < 8 * 50_000
+    assert (word_arrays.unpack(packed, 5, 50_000) == places).all()
+
+
+@pytest.mark.parametrize("order", [2, 3])
+def test_scores_do_not_depend_on_how_places_are_dealt(spark, odd_texts, monkeypatch, order):
+    """Few words with numbers and small buckets, so that places learn counts later and frequent words' places are split."""
+    train = F.coalesce(F.col("doc_id") != 7, F.lit(True))
+    columns = ["doc_id", "n_tokens", "n_known", "base_score", "score"]
+    whole = sorted(katz.score_texts(odd_texts, train, order).select(columns).collect(), key=str)
+    monkeypatch.setattr(katz, "NUMBERED", 4)
+    monkeypatch.setattr(katz, "BUCKET", 100)
+    dealt = sorted(katz.score_texts(odd_texts, train, order).select(columns).collect(), key=str)
+    assert [r[:3] for r in whole] == [r[:3] for r in dealt]
+    assert all(isclose(x, y, rel_tol=1e-9) for a, b in zip(whole, dealt) for x, y in zip(a[3:], b[3:]))
+
+
+def test_keys_that_begin_alike_are_sorted():
+    keys = np.array([5, 3, 5, 4, 3, 1 << 40, 4], np.uint64)
+    assert (word_arrays.sorted_order(keys) == np.argsort(keys, kind="stable")).all()
